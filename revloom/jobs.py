@@ -366,3 +366,187 @@ def approx_meeting_to_close_median(spark: SparkSession, source: str) -> DataFram
 def effort_sinks(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     return meetings.effort_sinks(t.deals, t.associations, t.owners, STANDARD_SCOPE, 10)
+
+
+# ---- typed tables written by the conform jobs -----------------------------------------------
+
+def _written(spark: SparkSession, job: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+    from revloom.session import run_dir
+    from revloom.sources.sinks import write_table
+
+    return write_table(df, f"{run_dir(spark, job)}/table", sort_by=sort_by)
+
+
+def conform_deals(spark: SparkSession, source: str) -> DataFrame:
+    return _written(spark, "conform_deals", tables(spark, source).deals, ["closedate"])
+
+
+def conform_contacts(spark: SparkSession, source: str) -> DataFrame:
+    return _written(spark, "conform_contacts", tables(spark, source).contacts, ["createdate"])
+
+
+def conform_companies(spark: SparkSession, source: str) -> DataFrame:
+    return _written(spark, "conform_companies", tables(spark, source).companies, ["createdate"])
+
+
+def conform_engagements(spark: SparkSession, source: str) -> DataFrame:
+    return _written(spark, "conform_engagements", tables(spark, source).engagements, ["activity_type"])
+
+
+# ---- catalog and custom objects -------------------------------------------------------------
+
+def custom_objects(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.sources.custom import custom_objects as records_of, declared_properties
+
+    t = tables(spark, source)
+    names = declared_properties(t.raw("property_defs"), EXAMPLE_CUSTOM_TYPE)
+    return records_of(t.raw("custom_records"), EXAMPLE_CUSTOM_TYPE, names, STANDARD_SCOPE)
+
+
+def discover_properties(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.sources.catalog import discover_properties as profile
+
+    t = tables(spark, source)
+    return profile(t.raw("deals"), t.raw("contacts"), t.raw("companies"), t.raw("engagements"),
+                   t.raw("custom_records"), t.raw("property_defs"))
+
+
+def catalog_summary(spark: SparkSession, source: str, refresh: bool = True) -> DataFrame:
+    """The catalog summary over dimension tables written under the shared folder.
+
+    The owner, stage and property dimensions are (re)written when ``refresh``
+    is set or when none were written before for this source.
+    """
+    import hashlib
+
+    from pyspark.sql.utils import AnalysisException
+
+    from revloom.session import shared_dir
+    from revloom.sources.catalog import catalog_summary as summarise
+    from revloom.sources.sinks import write_table
+
+    t = tables(spark, source)
+    root = f"{shared_dir(spark)}/revloom/catalog/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    dims = {}
+    for name, build in (("owners", lambda: t.owners), ("stages", lambda: t.stages),
+                        ("properties", lambda: t.raw("property_defs"))):
+        path = f"{root}/{name}"
+        if not refresh:
+            try:
+                dims[name] = spark.read.parquet(path)
+                continue
+            except AnalysisException:
+                pass
+        dims[name] = write_table(build(), path)
+    return summarise(dims["properties"], dims["stages"], dims["owners"], t.associations)
+
+
+def data_quality_audit(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.plans.quality import data_quality_audit as audit
+
+    t = tables(spark, source)
+    return audit(t.raw("deals"), t.associations, t.owners, t.stages, STANDARD_SCOPE)
+
+
+# ---- change feed and streams ------------------------------------------------------------------
+
+def merge_deal_updates(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.session import run_dir
+    from revloom.streaming.deal_updates import merge_deal_updates as merge
+
+    t = tables(spark, source)
+    return merge(spark, t.raw("deals"), t.raw("deal_updates"), f"{run_dir(spark, 'merge_deal_updates')}/deals")
+
+
+def stream_deal_updates(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.session import run_dir
+    from revloom.streaming.deal_updates import stream_deal_updates as stream
+
+    t = tables(spark, source)
+    return stream(spark, t.raw("deals"), t.path, f"{run_dir(spark, 'stream_deal_updates')}/deals",
+                  feed_files="deal_updates.parquet")
+
+
+def streaming_activity_counts(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.session import run_dir
+    from revloom.streaming.activity_counts import streaming_activity_counts as counts
+
+    t = tables(spark, source)
+    return counts(spark, t.path, run_dir(spark, "streaming_activity_counts"), export_files="engagements.parquet")
+
+
+# ---- reports and questions --------------------------------------------------------------------
+
+def report_table_path(spark: SparkSession) -> str:
+    """The shared report table, partitioned by report."""
+    from revloom.session import shared_dir
+
+    return f"{shared_dir(spark)}/revloom/report_table"
+
+
+def run_reports(spark: SparkSession, source: str, reports: list[str] | None = None) -> DataFrame:
+    """Compute the given reports (all nine by default), write them to the report table and read them back."""
+    from revloom.plans.reports import REPORTS, all_report_rows
+    from revloom.session import run_dir
+    from revloom.sources.sinks import read_reports, write_reports
+    from revloom.sources.tables import materialize
+
+    reports = reports or REPORTS
+    typed = materialize(tables(spark, source), run_dir(spark, "report_inputs"))
+    rows = all_report_rows(typed, STANDARD_SCOPE, reports)
+    path = report_table_path(spark)
+    write_reports(rows, path)
+    return read_reports(spark, path, reports)
+
+
+def executive_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["executive"])
+
+
+def open_deals_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["pipeline"])
+
+
+def revenue_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["revenue"])
+
+
+def funnel_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["funnel"])
+
+
+def team_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["team"])
+
+
+def closed_lost_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["closed_lost"])
+
+
+def forecast_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["forecast"])
+
+
+def meetings_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["meetings"])
+
+
+def activity_report(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source, ["activity"])
+
+
+def write_reports(spark: SparkSession, source: str) -> DataFrame:
+    return run_reports(spark, source)
+
+
+def classify_questions(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.plans.questions import classify_questions as classify
+
+    return classify(tables(spark, source).raw("questions"))
+
+
+def answer_questions(spark: SparkSession, source: str) -> DataFrame:
+    from revloom.plans.questions import answer_questions as answer
+    from revloom.plans.questions import classify_questions as classify
+
+    return answer(classify(tables(spark, source).raw("questions")), run_reports(spark, source))

@@ -41,8 +41,8 @@ def latest_version(df: DataFrame, keys: list[str], version: str = "updated_at")
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def type_deals(raw: DataFrame) -> DataFrame:
-    """Type the deal properties of raw rows, one output row per input row."""
+def type_deals(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Type the deal properties of raw rows, one output row per input row (``keep`` columns pass through)."""
     out = []
     for name in DEAL_PROPERTIES:
         if name in DEAL_NUMBERS:
@@ -57,7 +57,7 @@ def type_deals(raw: DataFrame) -> DataFrame:
             out.append(currency_code(name).alias("currency"))
         else:
             out.append(F.col(name))
-    return raw.select("id", "updated_at", *out)
+    return raw.select("id", "updated_at", *out, *(keep or []))
 
 
 def conform_deals(raw: DataFrame) -> DataFrame:

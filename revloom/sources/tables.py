@@ -77,3 +77,22 @@ class CrmTables:
     @cached_property
     def associations(self) -> DataFrame:
         return self._typed("associations") if self.typed else self.raw("associations")
+
+
+def materialize(t: CrmTables, root: str) -> CrmTables:
+    """Write the conformed tables under ``root`` once and return a bundle reading them.
+
+    Jobs that run many metrics over the same tables (the reports) use this so
+    the conforming shuffle runs once; the written Parquet keeps column pruning
+    and filter pushdown for every later scan, and cuts the lineage.
+    """
+    from revloom.sources.sinks import write_table
+
+    out = CrmTables(t.spark, root, typed=True)
+    out.__dict__["deals"] = write_table(t.deals, f"{root}/deals", sort_by=["closedate"])
+    out.__dict__["contacts"] = write_table(t.contacts, f"{root}/contacts", sort_by=["createdate"])
+    out.__dict__["engagements"] = write_table(t.engagements, f"{root}/engagements")
+    out.__dict__["owners"] = write_table(t.owners, f"{root}/owners")
+    out.__dict__["stages"] = write_table(t.stages, f"{root}/stages")
+    out.__dict__["associations"] = t.associations
+    return out

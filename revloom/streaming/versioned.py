@@ -1,0 +1,61 @@
+"""A Parquet table kept as numbered versions with a commit log.
+
+Each change writes a complete new version folder ``v=<n>`` and then a
+commit record ``_commits/<n>``.  A version without its commit record (a run
+stopped between the two writes) is never read, and the next commit replaces
+it.  Readers always see the newest committed version, so a stopped job leaves
+the table as it was before the interrupted change.  Commit records carry the
+progress of the feed that produced the version (for example the last
+``synced_at`` applied or the stream batch id), which lets a restarted job
+resume where the last commit left off.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (
+                self.spark.read.schema("version long, progress string")
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.root}/_commits")
+            )
+        except AnalysisException:
+            return None
+
+    def last_commit(self) -> tuple[int, dict] | None:
+        """(version, progress) of the newest commit, or None for a new table."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None
+        return int(row[0]["version"]), json.loads(row[0]["progress"] or "{}")
+
+    def current(self) -> DataFrame | None:
+        last = self.last_commit()
+        if last is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={last[0]:06d}")
+
+    def commit(self, df: DataFrame, progress: dict) -> DataFrame:
+        """Write ``df`` as the next version, then record the commit; returns the new version."""
+        last = self.last_commit()
+        version = 1 if last is None else last[0] + 1
+        path = f"{self.root}/v={version:06d}"
+        df.write.mode("overwrite").parquet(path)
+        record = self.spark.createDataFrame([(version, json.dumps(progress))], "version long, progress string")
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:06d}")
+        return self.spark.read.parquet(path)
