@@ -10,22 +10,14 @@ from revloom.sources.raw import ACTIVITY_TYPES
 
 
 def activity_summary(activities: DataFrame) -> DataFrame:
-    """Count per activity type present, plus a 'total' row that is always there.
+    """Count per activity type present, plus a 'total' row that is always there (0 on empty input).
 
-    ``rollup`` gives the per-type rows and the grand total in one aggregation;
-    on empty input it gives no rows, so an empty total row is supplied then.
+    The per-type counts are one partial aggregation; the total is summed from
+    those few rows, and a global aggregate always yields its one row.
     """
-    rolled = activities.rollup("activity_type").agg(
-        F.count("*").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
-    )
-    rows = rolled.select(
-        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("activity_type")).alias("activity_type"),
-        "activity_count",
-    )
-    empty_total = activities.agg(F.count("*").cast("bigint").alias("activity_count")).where(
-        F.col("activity_count") == 0
-    ).select(F.lit("total").alias("activity_type"), "activity_count")
-    return rows.unionByName(empty_total)
+    per_type = activities.groupBy("activity_type").agg(F.count("*").cast("bigint").alias("activity_count"))
+    total = per_type.agg(F.coalesce(F.sum("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
+    return per_type.unionByName(total.select(F.lit("total").alias("activity_type"), "activity_count"))
 
 
 def activities_by_owner(activities: DataFrame, owners: DataFrame) -> DataFrame:

@@ -79,20 +79,29 @@ class CrmTables:
         return self._typed("associations") if self.typed else self.raw("associations")
 
 
-def materialize(t: CrmTables, root: str) -> CrmTables:
-    """Write the conformed tables under ``root`` once and return a bundle reading them.
+# Tables each report reads; owners and stages are small dimensions and are not written.
+REPORT_INPUTS = {
+    "executive": ["deals"], "pipeline": ["deals"], "revenue": ["deals"], "funnel": ["contacts"],
+    "team": ["deals"], "closed_lost": ["deals"], "forecast": ["deals"], "meetings": ["deals", "engagements"],
+    "activity": ["engagements"],
+}
+SORT_KEYS = {"deals": ["closedate"], "contacts": ["createdate"], "engagements": ["activity_type"]}
+
+
+def materialize(t: CrmTables, root: str, names: list[str]) -> CrmTables:
+    """Write the named conformed tables under ``root`` once; return a bundle reading them.
 
     Jobs that run many metrics over the same tables (the reports) use this so
     the conforming shuffle runs once; the written Parquet keeps column pruning
-    and filter pushdown for every later scan, and cuts the lineage.
+    and filter pushdown for every later scan, and cuts the lineage.  Tables
+    not named are taken from ``t`` unchanged.
     """
     from revloom.sources.sinks import write_table
 
-    out = CrmTables(t.spark, root, typed=True)
-    out.__dict__["deals"] = write_table(t.deals, f"{root}/deals", sort_by=["closedate"])
-    out.__dict__["contacts"] = write_table(t.contacts, f"{root}/contacts", sort_by=["createdate"])
-    out.__dict__["engagements"] = write_table(t.engagements, f"{root}/engagements")
-    out.__dict__["owners"] = write_table(t.owners, f"{root}/owners")
-    out.__dict__["stages"] = write_table(t.stages, f"{root}/stages")
-    out.__dict__["associations"] = t.associations
+    out = CrmTables(t.spark, t.path, typed=t.typed, fmt=t.fmt)
+    for name in ("deals", "contacts", "engagements", "owners", "stages", "associations"):
+        if name in names:
+            out.__dict__[name] = write_table(getattr(t, name), f"{root}/{name}", sort_by=SORT_KEYS.get(name))
+        else:
+            out.__dict__[name] = getattr(t, name)
     return out
