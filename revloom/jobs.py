@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revloom.operators import filters as flt
 from revloom.operators import enrich, links, search
-from revloom.operators.periods import period_bounds, tag_periods
+from revloom.operators import periods
 from revloom.operators.scope import Scope, utc
 from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, team
 from revloom.sources.tables import CrmTables
@@ -31,6 +31,8 @@ EXAMPLE_INDUSTRY = "COMPUTER_SOFTWARE"
 EXAMPLE_PIPELINE_TEXT = "partner "
 EXAMPLE_LINK_TARGET = "contacts"
 EXAMPLE_CUSTOM_TYPE = "2-4410001"
+# Declared properties of the example custom type, in output column order.
+EXAMPLE_CUSTOM_PROPERTIES = ["subscription_name", "plan", "seats", "renewal_date", "status"]
 EXAMPLE_PERIOD_NAMES = ["mtd", "last_month", "Jun", "q4", "q1-2024", "45d", "3m", "soon"]
 EXAMPLE_SEARCH = [
     [search.Filter("pipeline", "EQ", "default"), search.Filter("amount", "GTE", 10000)],
@@ -142,11 +144,11 @@ def count_objects(spark: SparkSession, source: str) -> DataFrame:
     return search.count_objects(tables(spark, source).deals, EXAMPLE_SEARCH)
 
 
-def tag_won_periods(spark: SparkSession, source: str) -> DataFrame:
+def tag_periods(spark: SparkSession, source: str) -> DataFrame:
     d = tables(spark, source).deals
     won = d.where((F.col("is_closed") == F.lit(True)) & F.col("is_won")).select("id", "closedate")
-    periods = period_bounds(spark, EXAMPLE_PERIOD_NAMES, STANDARD_SCOPE.as_of)
-    return tag_periods(won, periods).select("period_name", "period_start", "period_end", "id")
+    bounds = periods.period_bounds(spark, EXAMPLE_PERIOD_NAMES, STANDARD_SCOPE.as_of)
+    return periods.tag_periods(won, bounds).select("period_name", "period_start", "period_end", "id")
 
 
 # ---- joins and links ------------------------------------------------------------------
@@ -396,11 +398,10 @@ def conform_engagements(spark: SparkSession, source: str) -> DataFrame:
 # ---- catalog and custom objects -------------------------------------------------------------
 
 def custom_objects(spark: SparkSession, source: str) -> DataFrame:
-    from revloom.sources.custom import custom_objects as records_of, declared_properties
+    from revloom.sources.custom import custom_objects as records_of
 
     t = tables(spark, source)
-    names = declared_properties(t.raw("property_defs"), EXAMPLE_CUSTOM_TYPE)
-    return records_of(t.raw("custom_records"), EXAMPLE_CUSTOM_TYPE, names, STANDARD_SCOPE)
+    return records_of(t.raw("custom_records"), EXAMPLE_CUSTOM_TYPE, EXAMPLE_CUSTOM_PROPERTIES, STANDARD_SCOPE)
 
 
 def discover_properties(spark: SparkSession, source: str) -> DataFrame:

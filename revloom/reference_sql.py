@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file beside the query's code is a SELECT over the raw
 tables (registered as DuckDB views under their own names).  It may refer to
 the conformed tables ``current_deals``, ``current_contacts``,
-``current_engagements``, ``current_owners`` and ``stages``, whose definitions
+``current_engagements``, ``current_owners`` and ``stages``, and to the 2025
+``period_activities`` and ``closed_meetings``, whose definitions
 live in ``revloom/sources/*.sql`` and are prepended as common table
 expressions.
 """
@@ -13,8 +14,11 @@ from __future__ import annotations
 from pathlib import Path
 
 PACKAGE = Path(__file__).resolve().parent
-SHARED = ["current_deals", "current_contacts", "current_engagements", "current_owners", "stages"]
-QUERY_FOLDERS = ["operators", "plans"]
+SHARED = [
+    "current_deals", "current_contacts", "current_engagements", "current_owners", "stages",
+    "period_activities", "closed_meetings",
+]
+QUERY_FOLDERS = ["operators", "plans", "sources", "streaming"]
 
 
 def _strip_comments(text: str) -> str:
@@ -39,5 +43,8 @@ def reference_sql(name: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Every query with reference SQL, by query name."""
-    names = sorted(p.stem for folder in QUERY_FOLDERS for p in (PACKAGE / folder).glob("*.sql"))
+    names = sorted(
+        p.stem for folder in QUERY_FOLDERS for p in (PACKAGE / folder).glob("*.sql")
+        if not (folder == "sources" and p.stem in SHARED)
+    )
     return {n: reference_sql(n) for n in names}
