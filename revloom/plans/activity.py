@@ -12,12 +12,19 @@ from revloom.sources.raw import ACTIVITY_TYPES
 def activity_summary(activities: DataFrame) -> DataFrame:
     """Count per activity type present, plus a 'total' row that is always there (0 on empty input).
 
-    The per-type counts are one partial aggregation; the total is summed from
-    those few rows, and a global aggregate always yields its one row.
+    ``rollup`` gives the per-type rows and the grand total in one aggregation.
+    On empty input it gives no rows, so its result is outer-joined to a
+    one-row 'total' literal; the join touches only the aggregated rows.
     """
-    per_type = activities.groupBy("activity_type").agg(F.count("*").cast("bigint").alias("activity_count"))
-    total = per_type.agg(F.coalesce(F.sum("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
-    return per_type.unionByName(total.select(F.lit("total").alias("activity_type"), "activity_count"))
+    rolled = activities.rollup("activity_type").agg(
+        F.count("*").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
+    ).select(
+        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("activity_type")).alias("activity_type"),
+        "activity_count",
+    )
+    total = activities.sparkSession.createDataFrame([("total",)], "activity_type string")
+    joined = rolled.join(total.withColumn("_t", F.lit(True)), "activity_type", "full_outer")
+    return joined.select("activity_type", F.coalesce(F.col("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
 
 
 def activities_by_owner(activities: DataFrame, owners: DataFrame) -> DataFrame:

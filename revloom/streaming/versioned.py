@@ -23,6 +23,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: tuple[int, dict] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -35,14 +36,21 @@ class VersionedTable:
             return None
 
     def last_commit(self) -> tuple[int, dict] | None:
-        """(version, progress) of the newest commit, or None for a new table."""
+        """(version, progress) of the newest commit, or None for a new table.
+
+        The commit log is read from storage once per object; later commits made
+        through this object update the remembered value.
+        """
+        if self._last is not None:
+            return self._last
         commits = self._commits()
         if commits is None:
             return None
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
-        return int(row[0]["version"]), json.loads(row[0]["progress"] or "{}")
+        self._last = (int(row[0]["version"]), json.loads(row[0]["progress"] or "{}"))
+        return self._last
 
     def current(self) -> DataFrame | None:
         last = self.last_commit()
@@ -58,4 +66,5 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(path)
         record = self.spark.createDataFrame([(version, json.dumps(progress))], "version long, progress string")
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:06d}")
+        self._last = (version, progress)
         return self.spark.read.parquet(path)
