@@ -552,3 +552,23 @@ def answer_questions(spark: SparkSession, source: str) -> DataFrame:
     from revloom.plans.questions import classify_questions as classify
 
     return answer(classify(tables(spark, source).raw("questions")), run_reports(spark, source))
+
+
+# ---- further analyses of the same tables ------------------------------------------------------
+
+def lifecycle_stage_durations(spark: SparkSession, source: str) -> DataFrame:
+    return funnel.lifecycle_stage_durations(tables(spark, source).contacts, STANDARD_SCOPE)
+
+
+def deal_activity_counts(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return activity.deal_activity_counts(flt.closed_deals(t.deals, STANDARD_SCOPE), t.associations)
+
+
+def sales_cycle_by_rep(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return deal_metrics.sales_cycle_by_rep(t.deals, t.owners, STANDARD_SCOPE)
+
+
+def deals_created_trend(spark: SparkSession, source: str) -> DataFrame:
+    return deal_metrics.deals_created_trend(tables(spark, source).deals, STANDARD_SCOPE)

@@ -46,3 +46,21 @@ def activity_pivot(by_owner: DataFrame) -> DataFrame:
         .agg(F.avg("activity_count"))
     )
     return p.select("owner_name", *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in ACTIVITY_TYPES])
+
+
+def deal_activity_counts(deals: DataFrame, associations: DataFrame) -> DataFrame:
+    """Distinct linked activities of each type per deal, zero included, and their total.
+
+    Links are reduced to distinct (deal, type, activity) triples and counted
+    per deal with a pivot over the five known types before meeting the deals.
+    """
+    triples = (
+        associations.where((F.col("from_type") == "deals") & F.col("to_type").isin(ACTIVITY_TYPES))
+        .select("from_id", "to_type", "to_id")
+        .distinct()
+    )
+    counts = triples.groupBy(F.col("from_id").alias("_deal")).pivot("to_type", ACTIVITY_TYPES).count()
+    joined = deals.select("id").join(counts, F.col("id") == F.col("_deal"), "left")
+    cols = [F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in ACTIVITY_TYPES]
+    total = sum((F.coalesce(F.col(t), F.lit(0)) for t in ACTIVITY_TYPES), F.lit(0)).cast("bigint")
+    return joined.select("id", *cols, total.alias("total_activities"))

@@ -128,3 +128,40 @@ def sales_velocity(deals: DataFrame, scope: Scope) -> DataFrame:
         F.col("open_deals") * F.col("win_rate") / 100.0 * F.col("avg_won_deal") / F.col("avg_cycle_days"),
     )
     return out.withColumn("velocity_per_month", F.col("velocity_per_day") * 30.0)
+
+
+def sales_cycle_by_rep(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFrame:
+    """Per owner: the period's wins with both dates, mean and median floored days to close.
+
+    Days are whole numbers within the span of the data, so the exact median's
+    per-value state per owner stays small.  Null owners are dropped; the name
+    follows the 'unassigned' rule.
+    """
+    from revloom.operators.enrich import with_owner_name
+
+    days = (
+        won_deals(deals, scope)
+        .where(F.col("createdate").isNotNull() & F.col("closedate").isNotNull() & F.col("hs_owner_id").isNotNull())
+        .select("hs_owner_id", floor_days("closedate", "createdate").alias("days"))
+    )
+    agg = days.groupBy("hs_owner_id").agg(
+        F.count("*").cast("bigint").alias("deal_count"),
+        F.avg("days").alias("avg_days"),
+        F.median("days").cast("double").alias("median_days"),
+    )
+    return with_owner_name(agg, owners, "unassigned", name_col="rep_name").select(
+        "hs_owner_id", "rep_name", "deal_count", "avg_days", "median_days"
+    )
+
+
+def deals_created_trend(deals: DataFrame, scope: Scope) -> DataFrame:
+    """Deals created in the period per calendar month (UTC), pipeline and currency: count and value.
+
+    A null pipeline is kept as its own group here, so counts add up to all
+    deals created in the period.
+    """
+    return (
+        deals.where(scope.contains("createdate"))
+        .groupBy(F.date_trunc("month", "createdate").alias("create_month"), "pipeline", "currency")
+        .agg(F.count("*").cast("bigint").alias("deals_created"), money_sum("amount").alias("created_value"))
+    )

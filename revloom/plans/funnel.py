@@ -78,3 +78,38 @@ def lead_source_breakdown(contacts: DataFrame, scope: Scope) -> DataFrame:
         .groupBy("hs_analytics_source")
         .agg(F.count("*").alias("contact_count"))
     )
+
+
+def lifecycle_stage_durations(contacts: DataFrame, scope: Scope, accuracy: int = 10_000) -> DataFrame:
+    """Time between consecutive lifecycle entries of contacts created in the period.
+
+    Steps run from creation to the lead entry, then lead through customer.  A
+    contact counts in a step when both dates are set (stage dates from one
+    millisecond after the epoch).  Days are fractional elapsed time and may be
+    negative when a later stage was entered first.  Per step: ``contacts``,
+    ``avg_days`` and ``approx_median_days`` (rank error at most 1/accuracy of
+    the count), computed in one aggregation.
+    """
+    reached = ts(REACHED_FROM)
+    dates = [F.col("createdate")] + [
+        F.when(F.col(f"hs_lifecyclestage_{s}_date") >= reached, F.col(f"hs_lifecyclestage_{s}_date")) for s in LIFECYCLE_STAGES
+    ]
+    days = [
+        F.when(a.isNotNull() & b.isNotNull(), (F.unix_micros(b) - F.unix_micros(a)) / F.lit(86_400_000_000.0))
+        for a, b in zip(dates[:-1], dates[1:])
+    ]
+    steps = [f"{a}_to_{b}" for a, b in zip(FUNNEL_STAGES[:-1], FUNNEL_STAGES[1:])]
+    rows = new_contacts(contacts, scope).select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("step_order"), F.lit(name).alias("step"), d.alias("days"))
+        for i, (name, d) in enumerate(zip(steps, days))
+    ])).alias("s")).select("s.*")
+    return (
+        rows.where(F.col("days").isNotNull())
+        .groupBy("step_order", "step")
+        .agg(
+            F.count("*").cast("bigint").alias("contacts"),
+            F.avg("days").alias("avg_days"),
+            F.percentile_approx("days", 0.5, accuracy).alias("approx_median_days"),
+        )
+        .select("step", "step_order", "contacts", "avg_days", "approx_median_days")
+    )

@@ -245,3 +245,41 @@ def test_scorecard_totals_reconcile_with_revenue(spark):
     by_owner = sum(r.total_revenue for r in revenue.revenue_by_owner(d, o, YEAR).collect())
     card = sum(r.closed_won_revenue for r in team.rep_scorecard(d, o, YEAR).collect())
     assert total == by_owner == card == 36000.0
+
+
+def test_lifecycle_stage_durations_against_brute_force(spark):
+    base = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(40):
+        r = {"id": i, "createdate": (base + timedelta(hours=i)).isoformat()}
+        if i % 4 != 0:
+            r["hs_lifecyclestage_lead_date"] = (base + timedelta(hours=i, days=i % 7)).isoformat()
+        if i % 3 == 0:
+            r["hs_lifecyclestage_marketingqualifiedlead_date"] = (base + timedelta(days=10 - i % 5)).isoformat()
+        if i == 5:
+            r["hs_lifecyclestage_marketingqualifiedlead_date"] = "1970-01-01T00:00:00.000Z"
+        rows.append(r)
+    c = conform_contacts(raw(spark, "contacts", rows))
+    got = {r.step: r for r in funnel.lifecycle_stage_durations(c, YEAR).collect()}
+
+    def parse(s):
+        return None if s is None or s.startswith("1970") else datetime.fromisoformat(s)
+
+    def brute(a_key, b_key):
+        out = []
+        for r in rows:
+            a, b = parse(r.get(a_key)), parse(r.get(b_key))
+            if a is not None and b is not None:
+                out.append((b - a).total_seconds() / 86400)
+        return sorted(out)
+
+    for step, a_key, b_key in [
+        ("subscriber_to_lead", "createdate", "hs_lifecyclestage_lead_date"),
+        ("lead_to_marketingqualifiedlead", "hs_lifecyclestage_lead_date", "hs_lifecyclestage_marketingqualifiedlead_date"),
+    ]:
+        values = brute(a_key, b_key)
+        assert got[step].contacts == len(values)
+        assert got[step].avg_days == pytest.approx(sum(values) / len(values))
+        ranks = [i + 1 for i, v in enumerate(values) if v == pytest.approx(got[step].approx_median_days)]
+        assert ranks and min(abs(r - (len(values) + 1) / 2) for r in ranks) <= 0.5 + 0.01 * len(values)
+    assert set(got) == {"subscriber_to_lead", "lead_to_marketingqualifiedlead"}
