@@ -19,7 +19,7 @@ def load_owners(raw: DataFrame) -> DataFrame:
     cur = latest_version(raw, ["owner_id"])
     first = F.coalesce(F.col("first_name"), F.lit(""))
     last = F.coalesce(F.col("last_name"), F.lit(""))
-    full = F.trim(F.concat(first, F.lit(" "), last))
+    full = F.regexp_replace(F.concat(first, F.lit(" "), last), r"^\s+|\s+$", "")
     return cur.select(
         "owner_id",
         "email",

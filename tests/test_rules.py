@@ -283,3 +283,16 @@ def test_lifecycle_stage_durations_against_brute_force(spark):
         ranks = [i + 1 for i, v in enumerate(values) if v == pytest.approx(got[step].approx_median_days)]
         assert ranks and min(abs(r - (len(values) + 1) / 2) for r in ranks) <= 0.5 + 0.01 * len(values)
     assert set(got) == {"subscriber_to_lead", "lead_to_marketingqualifiedlead"}
+
+
+def test_owner_names_trim_white_space_and_fall_back_to_email(spark):
+    o = owners_of(spark, [
+        {"owner_id": 1, "first_name": "\tAnn", "last_name": "Lee\n", "email": "ann@example.com"},
+        {"owner_id": 2, "first_name": None, "last_name": None, "email": "bo@example.com"},
+        {"owner_id": 3, "first_name": "  ", "last_name": None, "email": None, "teams": ["a", "b"]},
+        {"owner_id": 4, "first_name": "Old", "last_name": "Name", "updated_at": T0},
+        {"owner_id": 4, "first_name": "New", "last_name": "Name", "updated_at": T0 + timedelta(days=1)},
+    ])
+    got = {r.owner_id: (r.first_name, r.last_name, r.full_name, r.teams) for r in o.collect()}
+    assert got == {1: ("\tAnn", "Lee\n", "Ann Lee", []), 2: ("", "", "bo@example.com", []),
+                   3: ("  ", "", None, ["a", "b"]), 4: ("New", "Name", "New Name", [])}
