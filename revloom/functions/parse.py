@@ -4,6 +4,11 @@ CRM exports deliver every property as text.  These expressions type it with
 strict patterns first, so that Spark's lenient casts (which accept leading
 spaces, a bare year, ``yes`` as true and so on) never widen what counts as a
 valid value.
+
+Each function takes a column name or a ``Column``.  For a name the
+expression is written as Spark SQL text and parsed once on the JVM side,
+which keeps plan building cheap for the wide conforming projections; for a
+``Column`` the same expression is built with the Column API.
 """
 
 from __future__ import annotations
@@ -12,13 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 # ISO-8601 date, or date and time with optional seconds, fraction and zone.
 ISO_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
+BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ZONE_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 # Epoch milliseconds as text.  Fifteen digits reach past the year 30000 and
 # stay clear of the microsecond overflow of longer values.
@@ -28,14 +35,16 @@ EPOCH_MS_PATTERN = r"^[0-9]{1,15}$"
 DECIMAL_TYPE = "decimal(28,6)"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Text to an exact decimal, or null when it is not a plain decimal number."""
-    s = _col(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(DECIMAL_TYPE))
+    if isinstance(c, str):
+        n = _name(c)
+        return F.expr(f"CASE WHEN {n} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({n} AS {DECIMAL_TYPE}) END")
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(DECIMAL_TYPE))
 
 
 def parse_optional_number(c: Column | str) -> Column:
@@ -50,12 +59,17 @@ def parse_amount(c: Column | str, default: float = 0.0) -> Column:
 
 def parse_flag(c: Column | str) -> Column:
     """True only when the text lower-cases to 'true'; null and junk are false."""
-    return F.lower(_col(c).cast("string")).eqNullSafe("true")
+    if isinstance(c, str):
+        return F.expr(f"lower(CAST({_name(c)} AS STRING)) <=> 'true'")
+    return F.lower(c.cast("string")).eqNullSafe("true")
 
 
 def parse_tristate_flag(c: Column | str) -> Column:
     """'true' or 'false' in any case to a boolean; anything else stays null."""
-    s = F.lower(_col(c).cast("string"))
+    if isinstance(c, str):
+        n = f"lower(CAST({_name(c)} AS STRING))"
+        return F.expr(f"CASE WHEN {n} = 'true' THEN true WHEN {n} = 'false' THEN false END")
+    s = F.lower(c.cast("string"))
     return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
 
 
@@ -66,19 +80,30 @@ def parse_time(c: Column | str) -> Column:
     '0000-00-00' or '' becomes null.  The session time zone does not matter:
     zone-less values get an explicit 'Z' before the cast.
     """
-    s = _col(c)
-    bare_date = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    has_zone = s.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$") & s.rlike("[T ]")
+    if isinstance(c, str):
+        n = _name(c)
+        iso_text = (
+            f"CASE WHEN {n} RLIKE '{BARE_DATE_PATTERN}' THEN concat({n}, 'T00:00:00Z') "
+            f"WHEN {n} RLIKE '{ZONE_PATTERN}' AND {n} RLIKE '[T ]' THEN {n} ELSE concat({n}, 'Z') END"
+        )
+        return F.expr(
+            f"coalesce(CASE WHEN {n} RLIKE '{ISO_PATTERN}' THEN try_cast({iso_text} AS TIMESTAMP) END, "
+            f"CASE WHEN {n} RLIKE '{EPOCH_MS_PATTERN}' THEN timestamp_millis(try_cast({n} AS BIGINT)) END)"
+        )
+    bare_date = c.rlike(BARE_DATE_PATTERN)
+    has_zone = c.rlike(ZONE_PATTERN) & c.rlike("[T ]")
     iso_text = (
-        F.when(bare_date, F.concat(s, F.lit("T00:00:00Z")))
-        .when(has_zone, s)
-        .otherwise(F.concat(s, F.lit("Z")))
+        F.when(bare_date, F.concat(c, F.lit("T00:00:00Z")))
+        .when(has_zone, c)
+        .otherwise(F.concat(c, F.lit("Z")))
     )
-    iso = F.when(s.rlike(ISO_PATTERN), iso_text.try_cast("timestamp"))
-    epoch = F.when(s.rlike(EPOCH_MS_PATTERN), F.timestamp_millis(s.try_cast("bigint")))
+    iso = F.when(c.rlike(ISO_PATTERN), iso_text.try_cast("timestamp"))
+    epoch = F.when(c.rlike(EPOCH_MS_PATTERN), F.timestamp_millis(c.try_cast("bigint")))
     return F.coalesce(iso, epoch)
 
 
 def currency_code(c: Column | str) -> Column:
     """The deal currency: null or '' means USD; case and spaces are kept."""
-    return F.coalesce(F.nullif(_col(c), F.lit("")), F.lit("USD"))
+    if isinstance(c, str):
+        return F.expr(f"coalesce(nullif({_name(c)}, ''), 'USD')")
+    return F.coalesce(F.nullif(c, F.lit("")), F.lit("USD"))

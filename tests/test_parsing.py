@@ -80,3 +80,13 @@ def test_money_text(spark):
     )
     got = [r[0] for r in df.select(format_money("v", "c")).collect()]
     assert got == ["$1.23M", "CHF 950", "$-1.50M", "$12.3K", "¥1,000", "$1.5K", "€2.00M", "£1.2K", "AUD -999"]
+
+
+def test_name_and_column_forms_agree(spark):
+    values = ["2025-03-05T14:22:11.123Z", "1741184531123", "2025-03-05", "2025-03-05T14:22:11+02:00", "0",
+              "TBD", "", None, "12.5", "-3", "n/a", "True", "false", "no", "1e5", " 1", "2025-03-05T14:22"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for fn in (parse_time, parse_amount, parse_flag, parse_tristate_flag):
+        by_name = [r[0] for r in df.select(fn("v")).collect()]
+        by_column = [r[0] for r in df.select(fn(F.col("v"))).collect()]
+        assert by_name == by_column, fn.__name__
