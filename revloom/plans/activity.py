@@ -64,3 +64,29 @@ def deal_activity_counts(deals: DataFrame, associations: DataFrame) -> DataFrame
     cols = [F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in ACTIVITY_TYPES]
     total = sum((F.coalesce(F.col(t), F.lit(0)) for t in ACTIVITY_TYPES), F.lit(0)).cast("bigint")
     return joined.select("id", *cols, total.alias("total_activities"))
+
+
+def activity_counts(activities: DataFrame) -> DataFrame:
+    """Activities per (owner, type), null owners included: the shared input of the activity sections."""
+    return activities.groupBy("hs_owner_id", "activity_type").agg(F.count("*").alias("n"))
+
+
+def activity_summary_from_counts(counts: DataFrame) -> DataFrame:
+    """``activity_summary`` from per-(owner, type) counts."""
+    rolled = counts.rollup("activity_type").agg(
+        F.sum("n").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
+    ).select(
+        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("activity_type")).alias("activity_type"),
+        "activity_count",
+    )
+    total = counts.sparkSession.createDataFrame([("total",)], "activity_type string")
+    joined = rolled.join(total.withColumn("_t", F.lit(True)), "activity_type", "full_outer")
+    return joined.select("activity_type", F.coalesce(F.col("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
+
+
+def activities_by_owner_from_counts(counts: DataFrame, owners: DataFrame) -> DataFrame:
+    """``activities_by_owner`` from per-(owner, type) counts."""
+    agg = counts.where(F.col("hs_owner_id").isNotNull()).select(
+        "hs_owner_id", "activity_type", F.col("n").cast("bigint").alias("activity_count")
+    )
+    return with_owner_name(agg, owners, "raw").select("hs_owner_id", "activity_type", "activity_count", "owner_name")

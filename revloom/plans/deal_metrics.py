@@ -89,45 +89,23 @@ def sales_cycle_length(deals: DataFrame, scope: Scope) -> DataFrame:
 def sales_velocity(deals: DataFrame, scope: Scope) -> DataFrame:
     """Velocity per day and month: open deals x win rate x primary won size / mean cycle.
 
-    One scan of the deals computes the open count, the closed and won counts
-    per currency and the cycle sums; a global aggregate then picks the
-    primary won currency's mean with ``max_by``.
+    One scan of the deals computes per-currency open, closed, won and cycle
+    figures; a global aggregate then picks the primary won currency's mean
+    with ``max_by``.
     """
-    in_period = (F.col("is_closed") == F.lit(True)) & scope.contains("closedate")
-    won = in_period & F.col("is_won")
+    is_open = F.col("is_closed") == F.lit(False)
+    closed = (F.col("is_closed") == F.lit(True)) & scope.contains("closedate")
+    won = closed & F.col("is_won")
     has_cycle = won & F.col("createdate").isNotNull() & F.col("closedate").isNotNull()
     per_currency = deals.groupBy("currency").agg(
-        F.count_if(F.col("is_closed") == F.lit(False)).alias("open_n"),
-        F.count_if(in_period).alias("closed_n"),
+        F.count_if(is_open).alias("open_n"),
+        F.count_if(closed).alias("closed_n"),
         F.count_if(won).alias("won_n"),
         F.sum(F.when(won, F.col("amount").cast("decimal(28,6)"))).alias("won_sum"),
         F.sum(F.when(has_cycle, floor_days("closedate", "createdate"))).alias("cycle_sum"),
         F.count_if(has_cycle).alias("cycle_n"),
     )
-    g = per_currency.agg(
-        F.sum("open_n").cast("bigint").alias("open_deals"),
-        F.sum("closed_n").alias("closed_n"),
-        F.sum("won_n").alias("won_n"),
-        F.max_by(
-            F.struct(F.col("currency"), (F.col("won_sum").cast("double") / F.col("won_n")).alias("mean")),
-            F.when(F.col("won_n") > 0, F.struct(F.col("won_n"), F.col("currency"))),
-        ).alias("primary"),
-        F.sum("cycle_sum").alias("cycle_sum"),
-        F.sum("cycle_n").alias("cycle_n"),
-    )
-    avg_cycle = F.col("cycle_sum") / F.col("cycle_n")
-    out = g.select(
-        F.coalesce(F.col("open_deals"), F.lit(0)).cast("bigint").alias("open_deals"),
-        ratio_percent(F.coalesce(F.col("won_n"), F.lit(0)), F.coalesce(F.col("closed_n"), F.lit(0))).alias("win_rate"),
-        F.coalesce(F.col("primary.currency"), F.lit("USD")).alias("currency"),
-        F.coalesce(F.col("primary.mean"), F.lit(0.0)).alias("avg_won_deal"),
-        F.when(avg_cycle.isNull() | (avg_cycle <= 0), F.lit(1.0)).otherwise(avg_cycle).alias("avg_cycle_days"),
-    )
-    out = out.withColumn(
-        "velocity_per_day",
-        F.col("open_deals") * F.col("win_rate") / 100.0 * F.col("avg_won_deal") / F.col("avg_cycle_days"),
-    )
-    return out.withColumn("velocity_per_month", F.col("velocity_per_day") * 30.0)
+    return velocity_from_summary(per_currency)
 
 
 def sales_cycle_by_rep(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFrame:
@@ -165,3 +143,117 @@ def deals_created_trend(deals: DataFrame, scope: Scope) -> DataFrame:
         .groupBy(F.date_trunc("month", "createdate").alias("create_month"), "pipeline", "currency")
         .agg(F.count("*").cast("bigint").alias("deals_created"), money_sum("amount").alias("created_value"))
     )
+
+
+def currency_summary(deals: DataFrame, stages: DataFrame, scope: Scope, default_probability: float = 0.5) -> DataFrame:
+    """One aggregation per currency over open deals and deals closed in the period.
+
+    Carries the exact partial figures the executive sections need (open,
+    weighted, won, closed and cycle sums and counts), so a report derives all
+    of them from a single scan of the deals.
+    """
+    from revloom.operators.enrich import with_stage_probability
+
+    is_open = F.col("is_closed") == F.lit(False)
+    closed = (F.col("is_closed") == F.lit(True)) & scope.contains("closedate")
+    won = closed & F.col("is_won")
+    has_cycle = won & F.col("createdate").isNotNull() & F.col("closedate").isNotNull()
+    money = F.col("amount").cast("decimal(28,6)")
+    relevant = deals.where(is_open | closed).select(
+        "currency", "amount", "dealstage", "is_closed", "is_won", "closedate", "createdate", "hs_mrr", "hs_arr"
+    )
+    probs = with_stage_probability(relevant, stages, default_probability)
+    return probs.groupBy("currency").agg(
+        F.count_if(is_open).alias("open_n"),
+        F.sum(F.when(is_open, money)).alias("open_sum"),
+        F.sum(F.when(is_open, money * F.col("probability").cast("decimal(10,4)"))).alias("open_weighted"),
+        F.count_if(closed).alias("closed_n"),
+        F.count_if(won).alias("won_n"),
+        F.sum(F.when(won, money)).alias("won_sum"),
+        F.max(F.when(won, F.col("amount"))).alias("won_max"),
+        F.min(F.when(won, F.col("amount"))).alias("won_min"),
+        F.sum(F.when(won, F.col("hs_mrr").cast("decimal(28,6)"))).alias("won_mrr"),
+        F.sum(F.when(won, F.col("hs_arr").cast("decimal(28,6)"))).alias("won_arr"),
+        F.sum(F.when(has_cycle, floor_days("closedate", "createdate"))).alias("cycle_sum"),
+        F.count_if(has_cycle).alias("cycle_n"),
+    )
+
+
+def _money(c: str):
+    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+
+def open_value_from_summary(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("open_n") > 0).select(
+        "currency", _money("open_sum").alias("total_value"), F.col("open_n").alias("deal_count")
+    ).withColumn("avg_deal_size", F.col("total_value") / F.col("deal_count"))
+    return mark_primary(rows).select("currency", "total_value", "deal_count", "avg_deal_size", "is_primary", "total_deals")
+
+
+def weighted_from_summary(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("open_n") > 0).select(
+        "currency", _money("open_weighted").alias("weighted_value"), _money("open_sum").alias("unweighted_value"),
+        F.col("open_n").alias("deal_count"),
+    )
+    return mark_primary(rows).select("currency", "weighted_value", "unweighted_value", "deal_count", "is_primary", "total_deals")
+
+
+def won_size_from_summary(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("won_n") > 0).select(
+        "currency", _money("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count")
+    ).withColumn("avg_deal_size", F.col("total_revenue") / F.col("deal_count"))
+    return mark_primary(rows).select("currency", "avg_deal_size", "total_revenue", "deal_count", "is_primary", "total_deals")
+
+
+def closed_revenue_from_summary(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("won_n") > 0).select(
+        "currency", _money("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count"),
+        F.col("won_max").alias("max_deal"), F.col("won_min").alias("min_deal"),
+    ).withColumn("avg_deal_size", F.col("total_revenue") / F.col("deal_count"))
+    return mark_primary(rows).select(
+        "currency", "total_revenue", "deal_count", "avg_deal_size", "max_deal", "min_deal", "is_primary", "total_deals"
+    )
+
+
+def recurring_from_summary(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("won_n") > 0).select(
+        "currency", _money("won_mrr").alias("mrr"), _money("won_arr").alias("arr"), F.col("won_n").alias("deal_count")
+    )
+    return mark_primary(rows).select("currency", "mrr", "arr", "deal_count", "is_primary", "total_deals")
+
+
+def win_rate_from_summary(summary: DataFrame) -> DataFrame:
+    g = summary.agg(F.coalesce(F.sum("won_n"), F.lit(0)).alias("won"), F.coalesce(F.sum("closed_n"), F.lit(0)).alias("total_closed"))
+    return g.select(
+        F.col("won").cast("bigint").alias("won"),
+        (F.col("total_closed") - F.col("won")).cast("bigint").alias("lost"),
+        F.col("total_closed").cast("bigint").alias("total_closed"),
+        ratio_percent("won", "total_closed").alias("win_rate"),
+    )
+
+
+def velocity_from_summary(summary: DataFrame) -> DataFrame:
+    g = summary.agg(
+        F.sum("open_n").cast("bigint").alias("open_deals"),
+        F.sum("closed_n").alias("closed_n"),
+        F.sum("won_n").alias("won_n"),
+        F.max_by(
+            F.struct(F.col("currency"), (F.col("won_sum").cast("double") / F.col("won_n")).alias("mean")),
+            F.when(F.col("won_n") > 0, F.struct(F.col("won_n"), F.col("currency"))),
+        ).alias("primary"),
+        F.sum("cycle_sum").alias("cycle_sum"),
+        F.sum("cycle_n").alias("cycle_n"),
+    )
+    avg_cycle = F.col("cycle_sum") / F.col("cycle_n")
+    out = g.select(
+        F.coalesce(F.col("open_deals"), F.lit(0)).cast("bigint").alias("open_deals"),
+        ratio_percent(F.coalesce(F.col("won_n"), F.lit(0)), F.coalesce(F.col("closed_n"), F.lit(0))).alias("win_rate"),
+        F.coalesce(F.col("primary.currency"), F.lit("USD")).alias("currency"),
+        F.coalesce(F.col("primary.mean"), F.lit(0.0)).alias("avg_won_deal"),
+        F.when(avg_cycle.isNull() | (avg_cycle <= 0), F.lit(1.0)).otherwise(avg_cycle).alias("avg_cycle_days"),
+    )
+    out = out.withColumn(
+        "velocity_per_day",
+        F.col("open_deals") * F.col("win_rate") / 100.0 * F.col("avg_won_deal") / F.col("avg_cycle_days"),
+    )
+    return out.withColumn("velocity_per_month", F.col("velocity_per_day") * 30.0)

@@ -74,3 +74,64 @@ def lost_data_quality(deals: DataFrame, associations: DataFrame, scope: Scope) -
         coverage.alias("lost_reason_coverage"),
         (coverage < 0.5).alias("coverage_warning"),
     )
+
+
+def lost_summary(deals: DataFrame, associations: DataFrame, scope: Scope) -> DataFrame:
+    """Lost deals of the period aggregated per (currency, owner, reason as written, ghost flag).
+
+    Every lost-deal section is a further aggregation of these rows, so a
+    report scans the deals and links once.
+    """
+    lost = with_ghost_flag(lost_deals(deals, scope).select("id", "currency", "hs_owner_id", "closed_lost_reason", "amount"),
+                           associations)
+    return lost.groupBy("currency", "hs_owner_id", "closed_lost_reason", "is_ghost").agg(
+        F.count("*").alias("n"), F.sum(F.col("amount").cast("decimal(28,6)")).alias("value")
+    )
+
+
+def _value() -> F.Column:
+    return F.coalesce(F.sum("value").cast("double"), F.lit(0.0))
+
+
+def lost_by_rep_from_summary(summary: DataFrame, owners: DataFrame) -> DataFrame:
+    agg = (
+        summary.where(F.col("hs_owner_id").isNotNull())
+        .groupBy("currency", "hs_owner_id")
+        .agg(F.sum("n").cast("bigint").alias("deals_lost"), _value().alias("lost_value"))
+        .withColumn("avg_lost_deal", F.col("lost_value") / F.col("deals_lost"))
+    )
+    return with_owner_name(agg, owners, "unassigned", name_col="rep_name").select(
+        "currency", "hs_owner_id", "deals_lost", "lost_value", "avg_lost_deal", "rep_name"
+    )
+
+
+def lost_by_reason_from_summary(summary: DataFrame) -> DataFrame:
+    reason = F.coalesce(F.nullif(F.col("closed_lost_reason"), F.lit("")), F.lit(NO_REASON))
+    return summary.groupBy("currency", reason.alias("reason")).agg(
+        F.sum("n").cast("bigint").alias("deals_lost"), _value().alias("lost_value")
+    )
+
+
+def lost_totals_from_summary(summary: DataFrame) -> DataFrame:
+    agg = summary.groupBy("currency").agg(
+        F.sum("n").cast("bigint").alias("total_lost_deals"), _value().alias("total_lost_value")
+    )
+    return mark_primary(agg, count_col="total_lost_deals", total_col=None).select(
+        "currency", "total_lost_deals", "total_lost_value", "is_primary"
+    )
+
+
+def lost_data_quality_from_summary(summary: DataFrame) -> DataFrame:
+    missing = F.col("closed_lost_reason").isNull() | (F.col("closed_lost_reason") == "")
+    g = summary.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_lost_deals"),
+        F.coalesce(F.sum(F.when(F.col("is_ghost"), F.col("n"))), F.lit(0)).cast("bigint").alias("ghost_deal_count"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("_missing"),
+    )
+    coverage = F.when(F.col("total_lost_deals") == 0, F.lit(1.0)).otherwise(
+        1.0 - F.col("_missing") / F.col("total_lost_deals")
+    )
+    return g.select(
+        "total_lost_deals", "ghost_deal_count", coverage.alias("lost_reason_coverage"),
+        (coverage < 0.5).alias("coverage_warning"),
+    )

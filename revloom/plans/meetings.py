@@ -100,3 +100,51 @@ def effort_sinks(deals: DataFrame, associations: DataFrame, owners: DataFrame, s
     return with_owner_name(top, owners, "unassigned", name_col="rep_name").select(
         "id", "dealname", "rep_name", "amount", "currency", "meeting_count", "closedate"
     )
+
+
+def closed_deal_meetings(deals: DataFrame, associations: DataFrame, engagements: DataFrame, scope: Scope) -> DataFrame:
+    """Closed deals of the period with owner, money, meeting count and first credited meeting.
+
+    The meeting sections of a report are all computed from this one frame.
+    """
+    closed = closed_deals(deals, scope).select("id", "is_won", "closedate", "hs_owner_id", "dealname", "amount", "currency")
+    return with_first_meeting(with_meeting_count(closed, associations), associations, engagements, scope)
+
+
+def meetings_by_rep_from_frame(frame: DataFrame, owners: DataFrame) -> DataFrame:
+    named = with_owner_name(frame, owners, "unassigned", name_col="rep_name").where(F.col("rep_name").isNotNull())
+    g = named.groupBy("rep_name").agg(
+        F.avg(F.when(F.col("is_won"), F.col("meeting_count"))).alias("avg_meetings_won"),
+        F.count_if(F.col("is_won")).cast("bigint").alias("won_deals"),
+        F.avg(F.when(~F.col("is_won"), F.col("meeting_count"))).alias("avg_meetings_lost"),
+        F.count_if(~F.col("is_won")).cast("bigint").alias("lost_deals"),
+    )
+    return g.select(
+        "rep_name",
+        F.coalesce(F.col("avg_meetings_won"), F.lit(0.0)).alias("avg_meetings_won"),
+        "won_deals",
+        F.coalesce(F.col("avg_meetings_lost"), F.lit(0.0)).alias("avg_meetings_lost"),
+        "lost_deals",
+    )
+
+
+def meeting_summary_from_frame(frame: DataFrame) -> DataFrame:
+    g = frame.agg(
+        F.median(F.when(F.col("is_won"), F.col("days_to_close"))).alias("w"),
+        F.median(F.when(~F.col("is_won"), F.col("days_to_close"))).alias("l"),
+        F.coalesce(F.sum("meeting_count"), F.lit(0)).cast("bigint").alias("total_meetings"),
+        F.count("*").cast("bigint").alias("closed_deals_analyzed"),
+    )
+    return g.select(
+        F.coalesce(F.col("w").cast("double"), F.lit(0.0)).alias("median_days_won"),
+        F.coalesce(F.col("l").cast("double"), F.lit(0.0)).alias("median_days_lost"),
+        "total_meetings",
+        "closed_deals_analyzed",
+    )
+
+
+def effort_sinks_from_frame(frame: DataFrame, owners: DataFrame, n: int = 10) -> DataFrame:
+    top = frame.where(~F.col("is_won")).orderBy(F.col("meeting_count").desc(), F.col("id")).limit(n)
+    return with_owner_name(top, owners, "unassigned", name_col="rep_name").select(
+        "id", "dealname", "rep_name", "amount", "currency", "meeting_count", "closedate"
+    )

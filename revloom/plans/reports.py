@@ -20,6 +20,7 @@ from revloom.functions.money import format_money
 from revloom.operators.filters import activities_in_period
 from revloom.operators.scope import Scope
 from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, team
+from revloom.session import shared_dir
 from revloom.sources.sinks import REPORT_COLUMNS
 from revloom.sources.tables import CrmTables
 
@@ -85,36 +86,56 @@ def long_rows(report: str, section: Section) -> DataFrame:
     )
 
 
+def _shared_summary(t: CrmTables, scope: Scope) -> DataFrame:
+    """The per-currency deal summary, computed once and checkpointed.
+
+    Several sections read it; each would otherwise prune it differently and
+    rescan the deals.  It holds one row per currency, and the reliable
+    checkpoint under ``spark.checkpoint.dir`` cuts its lineage.
+    """
+    shared_dir(t.spark)
+    return deal_metrics.currency_summary(t.deals, t.stages, scope).checkpoint()
+
+
 def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
-    """The sections of one report, each a metric query over the same tables."""
+    """The sections of one report, each a metric query over the same tables.
+
+    Where several sections share an input, that input is aggregated once and
+    checkpointed, so each report scans each fact table once.
+    """
+    shared_dir(t.spark)
     d, o, s, a = t.deals, t.owners, t.stages, t.associations
     if report == "executive":
+        # All six sections come from one per-currency aggregation of the deals.
+        summary = _shared_summary(t, scope)
         return [
-            Section("open_deal_value", deal_metrics.open_deal_value(d), ["currency"]),
-            Section("win_rate", deal_metrics.win_rate(d, scope), []),
-            Section("avg_deal_size", deal_metrics.avg_deal_size(d, scope), ["currency"]),
-            Section("sales_velocity", deal_metrics.sales_velocity(d, scope), []),
-            Section("closed_revenue", revenue.closed_revenue(d, scope), ["currency"]),
-            Section("weighted_open_value", forecast.weighted_open_value(d, s), ["currency"]),
+            Section("open_deal_value", deal_metrics.open_value_from_summary(summary), ["currency"]),
+            Section("win_rate", deal_metrics.win_rate_from_summary(summary), []),
+            Section("avg_deal_size", deal_metrics.won_size_from_summary(summary), ["currency"]),
+            Section("sales_velocity", deal_metrics.velocity_from_summary(summary), []),
+            Section("closed_revenue", deal_metrics.closed_revenue_from_summary(summary), ["currency"]),
+            Section("weighted_open_value", deal_metrics.weighted_from_summary(summary), ["currency"]),
         ]
     if report == "pipeline":
+        summary = _shared_summary(t, scope)
         return [
-            Section("open_deal_value", deal_metrics.open_deal_value(d), ["currency"]),
+            Section("open_deal_value", deal_metrics.open_value_from_summary(summary), ["currency"]),
             Section("open_value_by_stage", deal_metrics.open_value_by_stage(d, s), ["pipeline", "dealstage", "currency"]),
-            Section("win_rate", deal_metrics.win_rate(d, scope), []),
+            Section("win_rate", deal_metrics.win_rate_from_summary(summary), []),
             Section("sales_cycle_length", deal_metrics.sales_cycle_length(d, scope), []),
-            Section("sales_velocity", deal_metrics.sales_velocity(d, scope), []),
+            Section("sales_velocity", deal_metrics.velocity_from_summary(summary), []),
         ]
     if report == "revenue":
-        recurring = revenue.recurring_revenue(d, scope)
+        summary = _shared_summary(t, scope)
+        recurring = deal_metrics.recurring_from_summary(summary)
         any_recurring = recurring.agg(F.max(F.greatest(F.col("mrr"), F.col("arr"))).alias("_m")).scalar()
         return [
-            Section("closed_revenue", revenue.closed_revenue(d, scope), ["currency"]),
+            Section("closed_revenue", deal_metrics.closed_revenue_from_summary(summary), ["currency"]),
             Section("revenue_by_owner", revenue.revenue_by_owner(d, o, scope), ["hs_owner_id", "currency"]),
             Section("recurring_revenue", recurring.where(F.coalesce(any_recurring > 0, F.lit(False))), ["currency"]),
         ]
     if report == "funnel":
-        counts = funnel.funnel_stage_counts(t.contacts, scope)
+        counts = funnel.funnel_stage_counts(t.contacts, scope).checkpoint()
         return [
             Section("funnel_stage_counts", counts, ["stage"]),
             Section("funnel_conversion_rates", funnel.funnel_conversion_rates(counts), ["step"]),
@@ -123,30 +144,33 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
     if report == "team":
         return [Section("rep_scorecard", team.rep_scorecard(d, o, scope), ["hs_owner_id", "currency"])]
     if report == "closed_lost":
+        summary = lost.lost_summary(d, a, scope).checkpoint()
         return [
-            Section("lost_by_rep", lost.lost_by_rep(d, o, scope), ["currency", "hs_owner_id"]),
-            Section("lost_by_reason", lost.lost_by_reason(d, scope), ["currency", "reason"]),
-            Section("lost_totals", lost.lost_totals(d, scope), ["currency"]),
-            Section("lost_data_quality", lost.lost_data_quality(d, a, scope), []),
+            Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, o), ["currency", "hs_owner_id"]),
+            Section("lost_by_reason", lost.lost_by_reason_from_summary(summary), ["currency", "reason"]),
+            Section("lost_totals", lost.lost_totals_from_summary(summary), ["currency"]),
+            Section("lost_data_quality", lost.lost_data_quality_from_summary(summary), []),
         ]
     if report == "forecast":
-        buckets = forecast.assign_forecast_buckets(d, s, o, scope)
+        buckets = forecast.assign_forecast_buckets(d, s, o, scope).checkpoint()
         return [
             Section("forecast_bucket_totals", forecast.forecast_bucket_totals(buckets), ["bucket", "currency"]),
             Section("forecast_pivot", forecast.forecast_pivot(forecast.forecast_buckets_by_rep(buckets)),
                     ["currency", "rep_name"]),
         ]
     if report == "meetings":
+        frame = meetings.closed_deal_meetings(d, a, t.engagements, scope).checkpoint()
         return [
-            Section("meetings_by_rep", meetings.meetings_by_rep(d, a, o, scope), ["rep_name"]),
-            Section("meeting_summary", meetings.meeting_summary(d, a, t.engagements, scope), []),
-            Section("effort_sinks", meetings.effort_sinks(d, a, o, scope), ["id"]),
+            Section("meetings_by_rep", meetings.meetings_by_rep_from_frame(frame, o), ["rep_name"]),
+            Section("meeting_summary", meetings.meeting_summary_from_frame(frame), []),
+            Section("effort_sinks", meetings.effort_sinks_from_frame(frame, o), ["id"]),
         ]
     if report == "activity":
-        acts = activities_in_period(t.engagements, scope)
+        counts = activity.activity_counts(activities_in_period(t.engagements, scope)).checkpoint()
         return [
-            Section("activity_summary", activity.activity_summary(acts), ["activity_type"]),
-            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner(acts, o)), ["owner_name"]),
+            Section("activity_summary", activity.activity_summary_from_counts(counts), ["activity_type"]),
+            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner_from_counts(counts, o)),
+                    ["owner_name"]),
         ]
     raise ValueError(f"unknown report: {report}")
 

@@ -30,6 +30,23 @@ def test_all_reports_written_with_unique_keys(report_rows):
 @pytest.mark.parametrize("report, section, key", [
     ("executive", "closed_revenue", ["currency"]),
     ("executive", "win_rate", []),
+    ("executive", "open_deal_value", ["currency"]),
+    ("executive", "avg_deal_size", ["currency"]),
+    ("executive", "sales_velocity", []),
+    ("executive", "weighted_open_value", ["currency"]),
+    ("pipeline", "sales_cycle_length", []),
+    ("revenue", "revenue_by_owner", ["hs_owner_id", "currency"]),
+    ("revenue", "closed_revenue", ["currency"]),
+    ("closed_lost", "lost_by_rep", ["currency", "hs_owner_id"]),
+    ("closed_lost", "lost_totals", ["currency"]),
+    ("closed_lost", "lost_data_quality", []),
+    ("forecast", "forecast_bucket_totals", ["bucket", "currency"]),
+    ("forecast", "forecast_pivot", ["currency", "rep_name"]),
+    ("meetings", "meetings_by_rep", ["rep_name"]),
+    ("meetings", "meeting_summary", []),
+    ("activity", "activity_summary", ["activity_type"]),
+    ("funnel", "funnel_stage_counts", ["stage"]),
+    ("funnel", "lead_source_breakdown", ["hs_analytics_source"]),
     ("pipeline", "open_value_by_stage", ["pipeline", "dealstage", "currency"]),
     ("team", "rep_scorecard", ["hs_owner_id", "currency"]),
     ("closed_lost", "lost_by_reason", ["currency", "reason"]),
