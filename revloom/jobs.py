@@ -490,11 +490,10 @@ def run_reports(spark: SparkSession, source: str, reports: list[str] | None = No
     from revloom.plans.reports import REPORTS, all_report_rows
     from revloom.session import run_dir
     from revloom.sources.sinks import read_reports, write_reports
-    from revloom.sources.tables import REPORT_INPUTS, materialize
+    from revloom.sources.tables import materialize, tables_to_write
 
     reports = reports or REPORTS
-    needed = sorted({n for r in reports for n in REPORT_INPUTS[r]})
-    typed = materialize(tables(spark, source), run_dir(spark, "report_inputs"), needed)
+    typed = materialize(tables(spark, source), run_dir(spark, "report_inputs"), tables_to_write(reports))
     rows = all_report_rows(typed, STANDARD_SCOPE, reports)
     path = report_table_path(spark)
     write_reports(rows, path)

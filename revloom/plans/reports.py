@@ -20,8 +20,8 @@ from revloom.functions.money import format_money
 from revloom.operators.filters import activities_in_period
 from revloom.operators.scope import Scope
 from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, team
-from revloom.session import shared_dir
-from revloom.sources.sinks import REPORT_COLUMNS
+from revloom.session import run_dir
+from revloom.sources.sinks import REPORT_COLUMNS, write_table
 from revloom.sources.tables import CrmTables
 
 REPORTS = [
@@ -86,24 +86,28 @@ def long_rows(report: str, section: Section) -> DataFrame:
     )
 
 
-def _shared_summary(t: CrmTables, scope: Scope) -> DataFrame:
-    """The per-currency deal summary, computed once and checkpointed.
+def _written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written as a table in a new folder under the shared folder.
 
-    Several sections read it; each would otherwise prune it differently and
-    rescan the deals.  It holds one row per currency, and the reliable
-    checkpoint under ``spark.checkpoint.dir`` cuts its lineage.
+    Several sections read such a frame; each would otherwise prune it
+    differently and rescan the facts.  Writing it cuts its lineage, runs it
+    exactly once (an eager checkpoint of an unpersisted frame runs it twice)
+    and keeps column pruning for the readers.
     """
-    shared_dir(t.spark)
-    return deal_metrics.currency_summary(t.deals, t.stages, scope).checkpoint()
+    return write_table(df, f"{run_dir(df.sparkSession, 'report_' + name)}/table")
+
+
+def _shared_summary(t: CrmTables, scope: Scope) -> DataFrame:
+    """The per-currency deal summary shared by the deal sections (one row per currency)."""
+    return _written_once(deal_metrics.currency_summary(t.deals, t.stages, scope), "deal_summary")
 
 
 def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
     """The sections of one report, each a metric query over the same tables.
 
     Where several sections share an input, that input is aggregated once and
-    checkpointed, so each report scans each fact table once.
+    written, so each report scans each fact table once.
     """
-    shared_dir(t.spark)
     d, o, s, a = t.deals, t.owners, t.stages, t.associations
     if report == "executive":
         # All six sections come from one per-currency aggregation of the deals.
@@ -135,7 +139,7 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
             Section("recurring_revenue", recurring.where(F.coalesce(any_recurring > 0, F.lit(False))), ["currency"]),
         ]
     if report == "funnel":
-        counts = funnel.funnel_stage_counts(t.contacts, scope).checkpoint()
+        counts = _written_once(funnel.funnel_stage_counts(t.contacts, scope), "funnel_counts")
         return [
             Section("funnel_stage_counts", counts, ["stage"]),
             Section("funnel_conversion_rates", funnel.funnel_conversion_rates(counts), ["step"]),
@@ -144,7 +148,7 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
     if report == "team":
         return [Section("rep_scorecard", team.rep_scorecard(d, o, scope), ["hs_owner_id", "currency"])]
     if report == "closed_lost":
-        summary = lost.lost_summary(d, a, scope).checkpoint()
+        summary = _written_once(lost.lost_summary(d, a, scope), "lost_summary")
         return [
             Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, o), ["currency", "hs_owner_id"]),
             Section("lost_by_reason", lost.lost_by_reason_from_summary(summary), ["currency", "reason"]),
@@ -152,21 +156,21 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
             Section("lost_data_quality", lost.lost_data_quality_from_summary(summary), []),
         ]
     if report == "forecast":
-        buckets = forecast.assign_forecast_buckets(d, s, o, scope).checkpoint()
+        buckets = _written_once(forecast.assign_forecast_buckets(d, s, o, scope), "forecast_buckets")
         return [
             Section("forecast_bucket_totals", forecast.forecast_bucket_totals(buckets), ["bucket", "currency"]),
             Section("forecast_pivot", forecast.forecast_pivot(forecast.forecast_buckets_by_rep(buckets)),
                     ["currency", "rep_name"]),
         ]
     if report == "meetings":
-        frame = meetings.closed_deal_meetings(d, a, t.engagements, scope).checkpoint()
+        frame = _written_once(meetings.closed_deal_meetings(d, a, t.engagements, scope), "deal_meetings")
         return [
             Section("meetings_by_rep", meetings.meetings_by_rep_from_frame(frame, o), ["rep_name"]),
             Section("meeting_summary", meetings.meeting_summary_from_frame(frame), []),
             Section("effort_sinks", meetings.effort_sinks_from_frame(frame, o), ["id"]),
         ]
     if report == "activity":
-        counts = activity.activity_counts(activities_in_period(t.engagements, scope)).checkpoint()
+        counts = _written_once(activity.activity_counts(activities_in_period(t.engagements, scope)), "activity_counts")
         return [
             Section("activity_summary", activity.activity_summary_from_counts(counts), ["activity_type"]),
             Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner_from_counts(counts, o)),

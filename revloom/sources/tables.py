@@ -79,12 +79,21 @@ class CrmTables:
         return self._typed("associations") if self.typed else self.raw("associations")
 
 
-# Tables each report reads; owners and stages are small dimensions and are not written.
-REPORT_INPUTS = {
-    "executive": ["deals"], "pipeline": ["deals"], "revenue": ["deals"], "funnel": ["contacts"],
-    "team": ["deals"], "closed_lost": ["deals"], "forecast": ["deals"], "meetings": ["deals", "engagements"],
-    "activity": ["engagements"],
+# How many times each report scans each fact table; owners and stages are small dimensions.
+REPORT_SCANS = {
+    "executive": {"deals": 1}, "pipeline": {"deals": 3}, "revenue": {"deals": 2}, "funnel": {"contacts": 2},
+    "team": {"deals": 1}, "closed_lost": {"deals": 1}, "forecast": {"deals": 1},
+    "meetings": {"deals": 1, "engagements": 1}, "activity": {"engagements": 1},
 }
+
+
+def tables_to_write(reports: list[str]) -> list[str]:
+    """Fact tables the given reports scan more than once: worth conforming and writing first."""
+    scans: dict[str, int] = {}
+    for r in reports:
+        for name, n in REPORT_SCANS[r].items():
+            scans[name] = scans.get(name, 0) + n
+    return sorted(name for name, n in scans.items() if n > 1)
 SORT_KEYS = {"deals": ["closedate"], "contacts": ["createdate"], "engagements": ["activity_type"]}
 
 
