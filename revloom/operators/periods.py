@@ -30,13 +30,8 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 DEFAULT_DAYS = 90
 
 
-def _month_start(year: Column, month: Column) -> Column:
-    return F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-
-
-def _month_end_second(start: Column) -> Column:
-    """23:59:59 on the last day of the month starting at ``start``."""
-    return start + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 SECOND")
+def _sql_list(values: list[str]) -> str:
+    return "array(" + ", ".join("'" + v + "'" for v in values) + ")"
 
 
 def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> DataFrame:
@@ -49,81 +44,61 @@ def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> Dat
     23:59:59.999999, not capped; 'Nd' is the last N days and 'Nm' the last
     30N days; anything else is the last 90 days.  A name ending in 'd' or 'm'
     whose rest is not a whole number, or a quarter outside 1 to 4, fails the
-    job with an error naming it.
+    job with an error naming it.  The rules are one SQL projection over the
+    table of names.
     """
     names_df = spark.createDataFrame([(n,) for n in names], "period_name string")
-    n = F.regexp_replace(F.lower(F.trim(F.col("period_name"))), "_", "-")
     now = ts(as_of)
-    year_now = F.year(now)
-    month_now = F.month(now)
-    this_month = _month_start(year_now, month_now)
-    prev_start = this_month - F.expr("INTERVAL 1 MONTH")
-
-    month_index = F.coalesce(
-        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), n), F.lit(0)),
-        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), n), F.lit(0)),
+    base = names_df.select(
+        "period_name",
+        F.regexp_replace(F.lower(F.trim(F.col("period_name"))), "_", "-").alias("x"),
+        now.alias("now"),
     )
-    named_start = _month_start(year_now, month_index.cast("int"))
-
-    quarter = F.regexp_extract(n, r"^q([0-9]+)(-([0-9]+))?$", 1)
-    q_year_text = F.regexp_extract(n, r"^q([0-9]+)(-([0-9]+))?$", 3)
-    is_quarter = n.rlike(r"^q[0-9]+(-[0-9]+)?$")
-    q = quarter.try_cast("int")
-    q_year = F.when(q_year_text == "", year_now).otherwise(q_year_text.try_cast("int"))
-    q_start = _month_start(q_year, F.when(q.between(1, 4), (q - 1) * 3 + 1))
-    q_end = q_start + F.expr("INTERVAL 3 MONTH") - F.expr("INTERVAL 1 MICROSECOND")
-
-    return (
-        names_df.withColumn("x", n)
-        .withColumn("_rest", F.expr("substr(x, 1, length(x) - 1)"))
-        .withColumn("_last", F.substring("x", -1, 1))
-        .withColumn(
-            "_kind",
-            F.when(F.col("x").isin(MONTH_TO_DATE_NAMES), "mtd")
-            .when(F.col("x").isin(LAST_MONTH_NAMES), "last_month")
-            .when(month_index.isNotNull(), "month")
-            .when(is_quarter, "quarter")
-            .when(F.col("_last").isin("d", "m"), "rolling")
-            .otherwise("default"),
-        )
-        .withColumn(
-            "_check",
-            F.when(
-                (F.col("_kind") == "quarter") & ~q.between(1, 4),
-                F.raise_error(F.concat(F.lit("unknown quarter in period name: "), F.col("period_name"))),
-            ).when(
-                (F.col("_kind") == "rolling") & ~F.col("_rest").rlike("^[0-9]+$"),
-                F.raise_error(F.concat(F.lit("malformed period name: "), F.col("period_name"))),
-            ),
-        )
-        .withColumn(
-            "_days",
-            F.when(F.col("_kind") == "rolling",
-                   F.col("_rest").try_cast("bigint") * F.when(F.col("_last") == "m", 30).otherwise(1))
-            .otherwise(F.lit(DEFAULT_DAYS)),
-        )
-        .select(
-            "period_name",
-            F.when(F.col("_kind") == "mtd", this_month)
-            .when(F.col("_kind") == "last_month", prev_start)
-            .when(F.col("_kind") == "month", named_start)
-            .when(F.col("_kind") == "quarter", q_start)
-            .otherwise(now - F.make_dt_interval(F.col("_days").cast("int")))
-            .alias("_start"),
-            F.when(F.col("_kind") == "mtd", now)
-            .when(F.col("_kind") == "last_month", _month_end_second(prev_start))
-            .when(F.col("_kind") == "month", F.least(_month_end_second(named_start), now))
-            .when(F.col("_kind") == "quarter", q_end)
-            .otherwise(now)
-            .alias("period_end"),
-            "_check",
-        )
+    month_index = (
+        f"coalesce(nullif(array_position({_sql_list(MONTH_NAMES)}, x), 0), "
+        f"nullif(array_position({_sql_list(MONTH_ABBREVIATIONS)}, x), 0))"
+    )
+    kinds = base.selectExpr(
+        "period_name", "x", "now",
+        "make_timestamp(year(now), month(now), 1, 0, 0, 0, 'UTC') AS this_month",
+        f"{month_index} AS month_index",
+        "try_cast(regexp_extract(x, '^q([0-9]+)(-([0-9]+))?$', 1) AS INT) AS q",
+        "regexp_extract(x, '^q([0-9]+)(-([0-9]+))?$', 3) AS q_year_text",
+        "substr(x, 1, length(x) - 1) AS rest",
+        "substring(x, -1, 1) AS last",
+    ).selectExpr(
+        "*",
+        f"""CASE WHEN x IN ({", ".join("'" + v + "'" for v in MONTH_TO_DATE_NAMES)}) THEN 'mtd'
+             WHEN x IN ({", ".join("'" + v + "'" for v in LAST_MONTH_NAMES)}) THEN 'last_month'
+             WHEN month_index IS NOT NULL THEN 'month'
+             WHEN x RLIKE '^q[0-9]+(-[0-9]+)?$' THEN 'quarter'
+             WHEN last IN ('d', 'm') THEN 'rolling'
+             ELSE 'default' END AS kind""",
+    )
+    return kinds.selectExpr(
+        "period_name",
         # A malformed name raises here: the check is evaluated before the start.
-        .select(
-            "period_name",
-            F.coalesce(F.col("_check").cast("timestamp"), F.col("_start")).alias("period_start"),
-            "period_end",
-        )
+        f"""coalesce(
+          CASE WHEN kind = 'quarter' AND NOT q BETWEEN 1 AND 4
+                 THEN CAST(raise_error(concat('unknown quarter in period name: ', period_name)) AS TIMESTAMP)
+               WHEN kind = 'rolling' AND NOT rest RLIKE '^[0-9]+$'
+                 THEN CAST(raise_error(concat('malformed period name: ', period_name)) AS TIMESTAMP) END,
+          CASE kind
+            WHEN 'mtd' THEN this_month
+            WHEN 'last_month' THEN this_month - INTERVAL 1 MONTH
+            WHEN 'month' THEN make_timestamp(year(now), month_index, 1, 0, 0, 0, 'UTC')
+            WHEN 'quarter' THEN make_timestamp(
+              CASE WHEN q_year_text = '' THEN year(now) ELSE try_cast(q_year_text AS INT) END, (q - 1) * 3 + 1, 1, 0, 0, 0, 'UTC')
+            WHEN 'rolling' THEN now - make_dt_interval(CAST(try_cast(rest AS BIGINT) * CASE WHEN last = 'm' THEN 30 ELSE 1 END AS INT))
+            ELSE now - make_dt_interval({DEFAULT_DAYS}) END) AS period_start""",
+        """CASE kind
+            WHEN 'mtd' THEN now
+            WHEN 'last_month' THEN this_month - INTERVAL 1 SECOND
+            WHEN 'month' THEN least(make_timestamp(year(now), month_index, 1, 0, 0, 0, 'UTC') + INTERVAL 1 MONTH - INTERVAL 1 SECOND, now)
+            WHEN 'quarter' THEN CASE WHEN q BETWEEN 1 AND 4 THEN make_timestamp(
+              CASE WHEN q_year_text = '' THEN year(now) ELSE try_cast(q_year_text AS INT) END, (q - 1) * 3 + 1, 1, 0, 0, 0, 'UTC')
+              + INTERVAL 3 MONTH - INTERVAL 1 MICROSECOND END
+            ELSE now END AS period_end""",
     )
 
 
