@@ -8,6 +8,7 @@ inference and keeps a missing property column as typed nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEAL_PROPERTIES = [
@@ -134,16 +135,42 @@ SCHEMAS: dict[str, T.StructType] = {
 def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one export with its declared schema.
 
-    Parquet, JSON lines and CSV with a header are accepted.  Columns the file
-    lacks come back as typed nulls and undeclared columns are not read, so
-    the scan never infers a schema.
+    Parquet, JSON lines and CSV with a header are accepted; in CSV, list and
+    struct columns are JSON text.  Columns the file lacks come back as typed
+    nulls and undeclared columns are not read, so the scan never infers a
+    schema.
     """
     schema = SCHEMAS[table]
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    if fmt not in ("json", "csv"):
+        raise ValueError(f"unsupported export format: {fmt}")
+    # Text exports carry times as text in any ISO-8601 or epoch-millisecond form;
+    # they are parsed by the same rule as date properties.
+    from revloom.functions.parse import parse_time, parse_tristate_flag
+
     if fmt == "json":
-        return reader.json(path)
-    if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    raise ValueError(f"unsupported export format: {fmt}")
+        times = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+        flat = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
+        df = spark.read.schema(flat).json(path)
+        cols = [parse_time(c).alias(c) if c in times else F.col(c) for c in df.columns]
+        return df.select(*cols)
+    # CSV columns are matched by header name (a declared schema would be applied
+    # by position) and every value is text; lists and structs are JSON text.
+    df = spark.read.option("header", "true").option("multiLine", "true").csv(path)
+    present = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
+            cols.append(parse_time(f.name).alias(f.name))
+        elif isinstance(f.dataType, (T.ArrayType, T.StructType)):
+            cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.BooleanType):
+            cols.append(parse_tristate_flag(f.name).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
