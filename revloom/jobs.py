@@ -356,8 +356,10 @@ def meetings_by_rep(spark: SparkSession, source: str) -> DataFrame:
 
 
 def meeting_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The per-deal meeting frame is written once, since the exact medians read it twice."""
     t = tables(spark, source)
-    return meetings.meeting_summary(t.deals, t.associations, t.engagements, STANDARD_SCOPE)
+    frame = meetings.closed_deal_meetings(t.deals, t.associations, t.engagements, STANDARD_SCOPE)
+    return meetings.meeting_summary_from_frame(_written(spark, "meeting_summary", frame))
 
 
 def approx_meeting_to_close_median(spark: SparkSession, source: str) -> DataFrame:

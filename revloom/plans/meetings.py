@@ -9,6 +9,7 @@ from revloom.operators.enrich import with_owner_name
 from revloom.operators.filters import closed_deals, lost_deals
 from revloom.operators.links import with_first_meeting, with_meeting_count
 from revloom.operators.scope import Scope
+from revloom.operators.stats import exact_median
 
 
 def deal_meeting_counts(deals: DataFrame, associations: DataFrame, scope: Scope) -> DataFrame:
@@ -45,27 +46,9 @@ def meetings_by_rep(deals: DataFrame, associations: DataFrame, owners: DataFrame
     )
 
 
-def _deal_meeting_frame(deals: DataFrame, associations: DataFrame, engagements: DataFrame, scope: Scope) -> DataFrame:
-    closed = closed_deals(deals, scope).select("id", "is_won", "closedate")
-    with_count = with_meeting_count(closed, associations)
-    return with_first_meeting(with_count, associations, engagements, scope)
-
-
 def meeting_summary(deals: DataFrame, associations: DataFrame, engagements: DataFrame, scope: Scope) -> DataFrame:
     """Exact medians of first-meeting-to-close days (won, lost), total meetings and deals analysed."""
-    frame = _deal_meeting_frame(deals, associations, engagements, scope)
-    g = frame.agg(
-        F.median(F.when(F.col("is_won"), F.col("days_to_close"))).alias("w"),
-        F.median(F.when(~F.col("is_won"), F.col("days_to_close"))).alias("l"),
-        F.coalesce(F.sum("meeting_count"), F.lit(0)).cast("bigint").alias("total_meetings"),
-        F.count("*").cast("bigint").alias("closed_deals_analyzed"),
-    )
-    return g.select(
-        F.coalesce(F.col("w").cast("double"), F.lit(0.0)).alias("median_days_won"),
-        F.coalesce(F.col("l").cast("double"), F.lit(0.0)).alias("median_days_lost"),
-        "total_meetings",
-        "closed_deals_analyzed",
-    )
+    return meeting_summary_from_frame(closed_deal_meetings(deals, associations, engagements, scope))
 
 
 def approx_meeting_to_close_median(
@@ -129,15 +112,26 @@ def meetings_by_rep_from_frame(frame: DataFrame, owners: DataFrame) -> DataFrame
 
 
 def meeting_summary_from_frame(frame: DataFrame) -> DataFrame:
-    g = frame.agg(
-        F.median(F.when(F.col("is_won"), F.col("days_to_close"))).alias("w"),
-        F.median(F.when(~F.col("is_won"), F.col("days_to_close"))).alias("l"),
+    """Exact medians of ``days_to_close`` for won and lost deals, total meetings and deals analysed.
+
+    The medians come from ``exact_median``, which ranks values only inside
+    the buckets holding the middle ranks, so no task gathers all values.  Its
+    rows and the deal rows meet in one global aggregate.
+    """
+    medians = exact_median(frame, "days_to_close", ["is_won"]).select(
+        "is_won", F.col("median").cast("double").alias("_median"),
+        F.lit(None).cast("bigint").alias("meeting_count"), F.lit(0).alias("_deal"),
+    )
+    deals = frame.select("is_won", F.lit(None).cast("double").alias("_median"), "meeting_count", F.lit(1).alias("_deal"))
+    g = deals.unionByName(medians).agg(
+        F.max(F.when(F.col("is_won"), F.col("_median"))).alias("w"),
+        F.max(F.when(~F.col("is_won"), F.col("_median"))).alias("l"),
         F.coalesce(F.sum("meeting_count"), F.lit(0)).cast("bigint").alias("total_meetings"),
-        F.count("*").cast("bigint").alias("closed_deals_analyzed"),
+        F.coalesce(F.sum("_deal"), F.lit(0)).cast("bigint").alias("closed_deals_analyzed"),
     )
     return g.select(
-        F.coalesce(F.col("w").cast("double"), F.lit(0.0)).alias("median_days_won"),
-        F.coalesce(F.col("l").cast("double"), F.lit(0.0)).alias("median_days_lost"),
+        F.coalesce(F.col("w"), F.lit(0.0)).alias("median_days_won"),
+        F.coalesce(F.col("l"), F.lit(0.0)).alias("median_days_lost"),
         "total_meetings",
         "closed_deals_analyzed",
     )
