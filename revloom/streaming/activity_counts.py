@@ -1,11 +1,12 @@
 """Daily activity counts per type, maintained from the activity export read as a stream.
 
-Each micro-batch is merged into a state table holding every activity's
-current version (greatest ``updated_at`` per (activity_type, id)); the counts
-table is then rebuilt from that state, so a later version that moves an
-activity's date moves its count, repeated rows count once and late rows are
-included.  Both tables are versioned, and a batch id already committed is
-skipped after a restart.
+The state table holds every activity's current version (greatest
+``updated_at`` per (activity_type, id)), bucketed by key.  Each micro-batch
+rewrites only the state buckets its keys fall in, and moves the counts by the
+difference between those buckets' counts after and before the batch.  So a
+later version that moves an activity's date moves its count, repeated rows
+count once and late rows are included.  Both tables are versioned, and a
+batch id already committed is skipped after a restart.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from revloom.sources.raw import SCHEMAS
 from revloom.streaming.versioned import VersionedTable
 
 STATE_COLUMNS = ["activity_type", "id", "updated_at", "hs_timestamp", "hs_meeting_start_time"]
+COUNT_KEYS = ["activity_type", "activity_day"]
 
 
 def merge_activity_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -41,27 +43,49 @@ def daily_counts(state: DataFrame) -> DataFrame:
     )
 
 
+def moved_counts(counts: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """``counts`` plus the counts of ``after`` minus those of ``before``; zero rows dropped."""
+    parts = [daily_counts(after)]
+    if before is not None:
+        parts.append(daily_counts(before).withColumn("activity_count", -F.col("activity_count")))
+    if counts is not None:
+        parts.append(counts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return (
+        out.groupBy(*COUNT_KEYS)
+        .agg(F.sum("activity_count").cast("bigint").alias("activity_count"))
+        .where(F.col("activity_count") != 0)
+    )
+
+
 def streaming_activity_counts(spark: SparkSession, export_dir: str, root: str, export_files: str = "*",
-                              fmt: str = "parquet") -> DataFrame:
+                              fmt: str = "parquet", buckets: int = 64) -> DataFrame:
     """Run the stream over the activity export until it is caught up; returns the counts table.
 
     The export is the files of ``export_dir`` matching the glob ``export_files``.
     """
-    state = VersionedTable(spark, f"{root}/state")
-    counts = VersionedTable(spark, f"{root}/counts")
+    state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], buckets)
+    counts = VersionedTable(spark, f"{root}/counts", COUNT_KEYS, 1)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        last = counts.last_commit()
-        if last is not None and last[1].get("batch_id", -1) >= batch_id:
+        if counts.progress().get("batch_id", -1) >= batch_id:
+            return
+        progress = {"batch_id": batch_id}
+        if state.progress().get("batch_id", -1) >= batch_id:
+            # The state took this batch before a stop; the counts are rebuilt from it.
+            counts.commit(daily_counts(state.current()), None, progress)
             return
-        s_last = state.last_commit()
-        if s_last is None or s_last[1].get("batch_id", -1) < batch_id:
-            state.commit(merge_activity_state(state.current(), batch), {"batch_id": batch_id})
-        counts.commit(daily_counts(state.current()), {"batch_id": batch_id})
+        touched = state.touched_buckets(batch)
+        before = state.rows_in(touched)
+        state.commit(merge_activity_state(before, batch), touched, progress)
+        counts.commit(moved_counts(counts.current(), before, state.rows_in(touched)), None, progress)
 
     stream = (
         spark.readStream.schema(SCHEMAS["engagements"]).format(fmt)
         .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", export_files)
         .load(export_dir)
     )

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revloom.sources.raw import DEAL_PROPERTIES, read_export
+from revloom.sources.raw import DEAL_PROPERTIES, SCHEMAS
 from revloom.streaming.versioned import VersionedTable
 
 CURRENT_COLUMNS = ["id", "updated_at"] + DEAL_PROPERTIES
@@ -26,7 +26,8 @@ def merge_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
     Stored rows are never archived.  One shuffle by id; the window keeps the
     best candidate per id.
     """
-    candidates = stored.select(*CURRENT_COLUMNS, F.lit(False).alias("archived"), F.lit(0).alias("_source")).unionByName(
+    stored_rows = stored if stored is not None else feed.sparkSession.createDataFrame([], feed.select(*CURRENT_COLUMNS).schema)
+    candidates = stored_rows.select(*CURRENT_COLUMNS, F.lit(False).alias("archived"), F.lit(0).alias("_source")).unionByName(
         feed.select(*CURRENT_COLUMNS, F.coalesce(F.col("archived"), F.lit(False)).alias("archived"),
                     F.lit(1).alias("_source"))
     )
@@ -41,20 +42,27 @@ def snapshot_current(deals_raw: DataFrame) -> DataFrame:
     return deals_raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*CURRENT_COLUMNS)
 
 
+def _apply(table: VersionedTable, feed: DataFrame, progress: dict) -> None:
+    """Merge ``feed`` into the buckets it touches and commit them."""
+    touched = table.touched_buckets(feed)
+    stored = table.rows_in(touched)
+    table.commit(merge_versions(stored, feed), touched, progress)
+
+
 def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFrame, root: str,
-                       batches: int = 1) -> DataFrame:
+                       batches: int = 1, buckets: int = 64) -> DataFrame:
     """Merge the change feed into the deals table kept at ``root``; returns the current table.
 
     A new table starts from the snapshot.  The feed is applied in
-    ``batches`` slices of ``synced_at``; each slice is one committed version
-    recording the last ``synced_at`` applied, so a rerun after a stop skips
-    the slices already committed and applies the rest.
+    ``batches`` slices of ``synced_at``; each slice rewrites only the id
+    buckets it touches and is one committed version recording the last
+    ``synced_at`` applied, so a rerun after a stop skips the slices already
+    committed and applies the rest.
     """
-    table = VersionedTable(spark, root)
+    table = VersionedTable(spark, root, ["id"], buckets)
     if table.last_commit() is None:
-        table.commit(snapshot_current(deals_raw), {"synced_through": None})
-    last = table.last_commit()
-    done = last[1].get("synced_through") if last else None
+        table.commit(snapshot_current(deals_raw), None, {"synced_through": None})
+    done = table.progress().get("synced_through")
     pending = feed if done is None else feed.where(F.col("synced_at") > F.lit(done).cast("timestamp"))
     bounds = ([] if batches <= 1 else _slice_bounds(pending, batches)) + [None]
     lower = None
@@ -65,8 +73,7 @@ def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFram
         if upper is not None:
             part = part.where(F.col("synced_at") <= F.lit(upper).cast("timestamp"))
         through = upper or pending.agg(F.max("synced_at").cast("string")).collect()[0][0] or done
-        merged = merge_versions(table.current(), part)
-        table.commit(merged, {"synced_through": through})
+        _apply(table, part, {"synced_through": through})
         lower = upper
     return table.current()
 
@@ -82,31 +89,29 @@ def _slice_bounds(feed: DataFrame, batches: int) -> list[str]:
 
 
 def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed_dir: str, root: str,
-                        feed_files: str = "*", fmt: str = "parquet") -> DataFrame:
+                        feed_files: str = "*", fmt: str = "parquet", buckets: int = 64) -> DataFrame:
     """Keep the deals table at ``root`` current from the change feed read as a stream.
 
     The feed is the files of ``feed_dir`` matching the glob ``feed_files``.
     Stream progress lives in ``root/_checkpoint``; each micro-batch is merged
-    and committed with its batch id, and a batch id already committed is
-    skipped, so a restart at any point neither loses nor re-applies rows.
-    Late rows are never dropped: there is no watermark, and a row takes effect
-    only when its ``updated_at`` is newer.
+    into the id buckets it touches and committed with its batch id, and a
+    batch id already committed is skipped, so a restart at any point neither
+    loses nor re-applies rows.  Late rows are never dropped: there is no
+    watermark, and a row takes effect only when its ``updated_at`` is newer.
     """
-    from revloom.sources.raw import SCHEMAS
-
-    table = VersionedTable(spark, root)
+    table = VersionedTable(spark, f"{root}/table", ["id"], buckets)
     if table.last_commit() is None:
-        table.commit(snapshot_current(deals_raw), {"batch_id": -1})
+        table.commit(snapshot_current(deals_raw), None, {"batch_id": -1})
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_commit()
-        if last is not None and last[1].get("batch_id", -1) >= batch_id:
+        if table.progress().get("batch_id", -1) >= batch_id:
             return
-        table.commit(merge_versions(table.current(), batch), {"batch_id": batch_id})
+        _apply(table, batch, {"batch_id": batch_id})
 
     stream = (
         spark.readStream.schema(SCHEMAS["deal_updates"]).format(fmt)
         .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", feed_files)
         .load(feed_dir)
     )

@@ -1,70 +1,117 @@
-"""A Parquet table kept as numbered versions with a commit log.
-
-Each change writes a complete new version folder ``v=<n>`` and then a
-commit record ``_commits/<n>``.  A version without its commit record (a run
-stopped between the two writes) is never read, and the next commit replaces
-it.  Readers always see the newest committed version, so a stopped job leaves
-the table as it was before the interrupted change.  Commit records carry the
-progress of the feed that produced the version (for example the last
-``synced_at`` applied or the stream batch id), which lets a restarted job
-resume where the last commit left off.
+"""A Parquet table kept as numbered versions of hash buckets, with a commit log.
+
+Rows are spread over ``buckets`` buckets by a hash of the key columns.  A
+change rewrites only the buckets it touches: it writes them as version
+folder ``v=<n>/_bucket=<k>`` and then a commit record ``_commits/<n>``
+whose manifest says, for every bucket, which version holds it.  A version
+without its commit record (a run stopped between the two writes) is never
+read, and the next commit replaces it, so a stopped job leaves the table as
+it was before the interrupted change.  Commit records also carry the
+progress of the feed that produced the version (the last ``synced_at``
+applied, or the stream batch id), which lets a restarted job resume where
+the last commit left off.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+BUCKET = "_bucket"
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._last: tuple[int, dict] | None = None
+        self.keys = keys
+        self.buckets = buckets
+        self._last: dict | None = None
+
+    def bucket_of(self) -> Column:
+        """The bucket of a row, from its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _commits(self) -> DataFrame | None:
+    def _read_last(self) -> dict | None:
         try:
-            return (
-                self.spark.read.schema("version long, progress string")
+            commits = (
+                self.spark.read.schema("version long, record string")
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_commits")
             )
         except AnalysisException:
             return None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return json.loads(row[0]["record"]) if row else None
 
-    def last_commit(self) -> tuple[int, dict] | None:
-        """(version, progress) of the newest commit, or None for a new table.
+    def last_commit(self) -> dict | None:
+        """The newest commit record (version, manifest, schema, progress), or None for a new table.
 
-        The commit log is read from storage once per object; later commits made
-        through this object update the remembered value.
+        The commit log is read from storage once per object; commits made
+        through this object update the remembered record.
         """
-        if self._last is not None:
-            return self._last
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
-            return None
-        self._last = (int(row[0]["version"]), json.loads(row[0]["progress"] or "{}"))
+        if self._last is None:
+            self._last = self._read_last()
         return self._last
 
-    def current(self) -> DataFrame | None:
+    def progress(self) -> dict:
+        last = self.last_commit()
+        return last["progress"] if last else {}
+
+    def _read(self, buckets: list[int] | None) -> DataFrame | None:
         last = self.last_commit()
         if last is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={last[0]:06d}")
+        schema = T.StructType.fromJson(json.loads(last["schema"]))
+        manifest = {int(k): v for k, v in last["manifest"].items()}
+        wanted = manifest if buckets is None else {k: v for k, v in manifest.items() if k in set(buckets)}
+        paths = [f"{self.root}/v={v:06d}/{BUCKET}={k}" for k, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def current(self) -> DataFrame | None:
+        """The whole current table, or None for a new table."""
+        return self._read(None)
+
+    def rows_in(self, buckets: list[int]) -> DataFrame | None:
+        """Current rows of the given buckets only (only their folders are read)."""
+        return self._read(buckets)
+
+    def commit(self, rows: DataFrame, touched: list[int] | None, progress: dict) -> None:
+        """Replace the ``touched`` buckets (all when None) with ``rows`` and record the commit.
 
-    def commit(self, df: DataFrame, progress: dict) -> DataFrame:
-        """Write ``df`` as the next version, then record the commit; returns the new version."""
+        ``rows`` must hold every row those buckets should contain and no row
+        of another bucket.
+        """
         last = self.last_commit()
-        version = 1 if last is None else last[0] + 1
+        version = 1 if last is None else last["version"] + 1
         path = f"{self.root}/v={version:06d}"
-        df.write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(version, json.dumps(progress))], "version long, progress string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:06d}")
-        self._last = (version, progress)
-        return self.spark.read.parquet(path)
+        out = rows.withColumn(BUCKET, self.bucket_of())
+        out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        try:
+            present = [r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()]
+        except AnalysisException:
+            present = []
+        manifest = {} if last is None else {int(k): v for k, v in last["manifest"].items()}
+        touched_set = set(range(self.buckets)) if touched is None else set(touched)
+        manifest = {k: v for k, v in manifest.items() if k not in touched_set}
+        manifest.update({int(k): version for k in present})
+        record = {
+            "version": version,
+            "manifest": {str(k): v for k, v in sorted(manifest.items())},
+            "schema": rows.schema.json(),
+            "progress": progress,
+        }
+        self.spark.createDataFrame([(version, json.dumps(record))], "version long, record string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.root}/_commits/{version:06d}")
+        self._last = record
+
+    def touched_buckets(self, batch: DataFrame) -> list[int]:
+        """Buckets of the keys in ``batch`` (at most ``buckets`` values, collected)."""
+        return sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())

@@ -89,3 +89,54 @@ def test_long_layout_labels_and_values(spark):
     assert got == {"n": ("p / (none)", "USD", 2.0), "v": ("p / (none)", "USD", 10.5), "flag": ("p / (none)", "USD", 1.0)}
     keyless = long_rows("x", Section("w", df.select("n").withColumn("n", F.col("n")), [])).collect()
     assert [(r.label, r.currency) for r in keyless] == [("", "")]
+
+
+def test_commits_rewrite_only_touched_buckets(spark):
+    from revloom.streaming.versioned import VersionedTable
+
+    snap = raw(spark, "deals", [deal(i) for i in range(200)])
+    root = f"{run_dir(spark, 'test_buckets')}/deals"
+    feed = _feed(spark, [deal(7, amount="77", updated_at=T0 + timedelta(days=1))])
+    merged = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, root, buckets=16).collect()}
+    assert len(merged) == 200 and merged[7] == "77"
+    table = VersionedTable(spark, root, ["id"], 16)
+    manifest = table.last_commit()["manifest"]
+    assert sorted(set(manifest.values())) == [1, 2]
+    assert list(manifest.values()).count(2) == 1
+
+
+def _write_batches(spark, folder, batches):
+    for i, rows in enumerate(batches):
+        raw(spark, "engagements", rows).coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_activity_stream_moves_counts_across_batches(spark):
+    from revloom.streaming.activity_counts import streaming_activity_counts
+
+    folder = run_dir(spark, "test_activity_stream_input")
+    _write_batches(spark, folder, [
+        [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-01-01T10:00:00Z"},
+         {"id": 2, "activity_type": "calls", "hs_timestamp": "2025-01-01T11:00:00Z"}],
+        [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-01-03T10:00:00Z", "updated_at": T0 + timedelta(days=2)},
+         {"id": 2, "activity_type": "calls", "hs_timestamp": "2025-01-01T11:00:00Z"},
+         {"id": 3, "activity_type": "meetings", "hs_meeting_start_time": "2025-01-01"}],
+    ])
+    out = streaming_activity_counts(spark, folder, run_dir(spark, "test_activity_stream"), export_files="*.parquet")
+    got = sorted((r.activity_type, str(r.activity_day), r.activity_count) for r in out.collect())
+    assert got == [("calls", "2025-01-01", 1), ("calls", "2025-01-03", 1), ("meetings", "2025-01-01", 1)]
+
+
+def test_counts_rebuilt_when_stopped_between_commits(spark):
+    from revloom.streaming.activity_counts import daily_counts, merge_activity_state, streaming_activity_counts
+    from revloom.streaming.versioned import VersionedTable
+
+    folder = run_dir(spark, "test_restart_input")
+    rows = [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-02-01T00:00:00Z"}]
+    _write_batches(spark, folder, [rows])
+    root = run_dir(spark, "test_restart")
+    # The state took batch 0 but the counts were never written: a stop between the two commits.
+    state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], 64)
+    state.commit(merge_activity_state(None, raw(spark, "engagements", rows)), None, {"batch_id": 0})
+    out = streaming_activity_counts(spark, folder, root, export_files="*.parquet")
+    assert [(r.activity_type, str(r.activity_day), r.activity_count) for r in out.collect()] == [("calls", "2025-02-01", 1)]
+    assert daily_counts(state.current()).count() == 1
