@@ -573,3 +573,8 @@ def sales_cycle_by_rep(spark: SparkSession, source: str) -> DataFrame:
 
 def deals_created_trend(spark: SparkSession, source: str) -> DataFrame:
     return deal_metrics.deals_created_trend(tables(spark, source).deals, STANDARD_SCOPE)
+
+
+def revenue_by_lead_source(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return revenue.revenue_by_lead_source(t.deals, t.associations, t.contacts, STANDARD_SCOPE)

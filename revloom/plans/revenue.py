@@ -84,3 +84,39 @@ def period_revenue(spark: SparkSession, deals: DataFrame, names: list[str], as_o
     return mark_primary(agg, by=["period_name"], total_col=None).select(
         "period_name", "currency", "total_revenue", "deal_count", "avg_deal_size", "is_primary"
     )
+
+
+NO_SOURCE = "(no source)"
+
+
+def revenue_by_lead_source(deals: DataFrame, associations: DataFrame, contacts: DataFrame, scope: Scope) -> DataFrame:
+    """Won revenue of the period per (lead source, currency), credited by first touch.
+
+    Each won deal is credited to the ``hs_analytics_source`` of its linked
+    contact created first (ties to the smaller contact id; contacts without a
+    creation date come last).  Deals with no linked current contact, or
+    whose first contact has no source, are credited to '(no source)'.  Links
+    are reduced to distinct pairs and to one row per deal before meeting the
+    deals, and every won deal is counted exactly once.
+    """
+    won = won_deals(deals, scope).select("id", "currency", "amount")
+    pairs = (
+        associations.where((F.col("from_type") == "deals") & (F.col("to_type") == "contacts"))
+        .select(F.col("from_id").alias("_deal"), F.col("to_id").alias("_contact"))
+        .distinct()
+        .join(won.select(F.col("id").alias("_deal")), "_deal", "left_semi")
+    )
+    people = contacts.select(F.col("id").alias("_contact"), "createdate", "hs_analytics_source")
+    first = (
+        pairs.join(people, "_contact", "inner")
+        .groupBy("_deal")
+        .agg(F.min_by("hs_analytics_source", F.struct(
+            F.col("createdate").isNull().alias("_undated"), F.col("createdate"), F.col("_contact")
+        )).alias("_source"))
+    )
+    credited = won.join(first, F.col("id") == F.col("_deal"), "left").withColumn(
+        "lead_source", F.coalesce(F.col("_source"), F.lit(NO_SOURCE))
+    )
+    return credited.groupBy("lead_source", "currency").agg(
+        money_sum("amount").alias("total_revenue"), F.count("*").cast("bigint").alias("deal_count")
+    )
