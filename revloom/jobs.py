@@ -549,10 +549,18 @@ def classify_questions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, source: str) -> DataFrame:
+    """Only the reports some question routes to are computed (at most nine names are collected)."""
     from revloom.plans.questions import answer_questions as answer
     from revloom.plans.questions import classify_questions as classify
 
-    return answer(classify(tables(spark, source).raw("questions")), run_reports(spark, source))
+    classified = classify(tables(spark, source).raw("questions"))
+    routed = sorted(r[0] for r in classified.select("report_type").where(F.col("report_type").isNotNull())
+                    .distinct().collect())
+    if not routed:
+        empty = spark.createDataFrame([], "report string, section string, label string, currency string, "
+                                          "metric string, value double, display string")
+        return answer(classified, empty)
+    return answer(classified, run_reports(spark, source, routed))
 
 
 # ---- further analyses of the same tables ------------------------------------------------------
