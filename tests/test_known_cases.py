@@ -149,3 +149,25 @@ def test_text_exports_give_the_same_metrics(spark, data_root, fmt):
     y = [tuple(r) for r in team.rep_scorecard(base.deals, base.owners, YEAR).collect()]
     ok, why = same_rows(x, y)
     assert ok, why
+
+
+def test_result_pages_give_the_same_typed_deals(spark, data_root):
+    from revloom.sources.pages import read_record_pages
+    from revloom.sources.raw import DEAL_PROPERTIES
+
+    source = f"{data_root}/sf0.001"
+    deals = spark.read.parquet(f"{source}/deals.parquet")
+    records = deals.select(F.struct(
+        F.col("id").cast("string").alias("id"),
+        F.map_from_arrays(F.array(*[F.lit(p) for p in DEAL_PROPERTIES]), F.array(*[F.col(p) for p in DEAL_PROPERTIES]))
+        .alias("properties"),
+        F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("updatedAt"),
+        F.lit(False).alias("archived"),
+    ).alias("r"))
+    pages = records.withColumn("page", F.floor(F.rand(3) * 20)).groupBy("page").agg(F.collect_list("r").alias("results"))
+    out = run_dir(spark, "test_pages")
+    pages.select("results").write.json(out)
+    a = [tuple(r) for r in conform_deals(read_record_pages(spark, out, "deals")).collect()]
+    b = [tuple(r) for r in conform_deals(read_export(spark, f"{source}/deals.parquet", "deals")).collect()]
+    ok, why = same_rows(a, b)
+    assert ok, why
