@@ -21,8 +21,8 @@ def data_quality_audit(
     Checks over current deals: stale open deals, lost deals without links
     to engagement or without a reason, missing or unknown owners, unknown
     stages, unreadable amount and close-date text, and unknown closed flags;
-    plus repeated raw rows.  Most checks share one aggregation over the
-    current deals.
+    plus repeated raw rows.  All checks come from one aggregation over the
+    current deals; only the raw row count is a separate (count-only) scan.
     """
     current_raw = latest_version(raw_deals, ["id"]).select(
         "*", F.col("amount").alias("_raw_amount"), F.col("closedate").alias("_raw_closedate")
@@ -53,20 +53,17 @@ def data_quality_audit(
         F.count_if(raw_close.isNotNull() & parse_time(raw_close).isNull()).alias("unreadable_closedate"),
         F.count_if(F.col("is_closed").isNull()).alias("unknown_closed_flag"),
     )
-    raw_rows = raw_deals.agg(F.count("*").alias("raw_rows"))
-    repeated = raw_rows.select(
-        F.lit("repeated_rows").alias("check_name"),
-        (F.col("raw_rows") - g.select("deals").scalar()).cast("bigint").alias("affected"),
-        F.col("raw_rows").cast("bigint").alias("checked"),
-    )
+    raw_rows = raw_deals.agg(F.count("*")).scalar()
     checks = [
         ("stale_open", "deals"), ("ghost_lost", "lost"), ("missing_lost_reason", "lost"), ("no_owner", "deals"),
         ("unknown_owner", "deals"), ("unknown_stage", "deals"), ("unreadable_amount", "deals"),
         ("unreadable_closedate", "deals"), ("unknown_closed_flag", "deals"),
     ]
-    stacked = g.select(F.explode(F.array(*[
+    rows = [F.struct(F.lit("repeated_rows").alias("check_name"), (raw_rows - F.col("deals")).cast("bigint").alias("affected"),
+                     raw_rows.cast("bigint").alias("checked"))]
+    rows += [
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("affected"),
                  F.col(base).cast("bigint").alias("checked"))
         for name, base in checks
-    ])).alias("c")).select("c.*")
-    return repeated.unionByName(stacked)
+    ]
+    return g.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
