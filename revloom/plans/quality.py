@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revloom.functions.parse import DECIMAL_PATTERN, parse_time
 from revloom.operators.enrich import with_stage_outcome
-from revloom.operators.filters import lost_deals, stale_open_deals
 from revloom.operators.links import with_ghost_flag
 from revloom.operators.scope import Scope
 from revloom.sources.conform import latest_version, type_deals
