@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.numeric import MONEY, ratio_percent
 from revloom.operators.enrich import with_owner_name
-from revloom.operators.periods import period_bounds, tag_periods
+from revloom.operators.periods import period_bounds
 from revloom.operators.scope import Scope
 
 SCORECARD_COLUMNS = [
@@ -17,8 +17,6 @@ SCORECARD_COLUMNS = [
     "lost_revenue", "deals_won", "deals_lost", "deals_closed", "win_rate", "loss_rate", "avg_deal_size",
 ]
 
-_PARTS = ["open_sum", "open_n", "won_sum", "lost_sum", "won_n", "lost_n"]
-
 
 def _partial(df: DataFrame, keys: list[str], is_open: Column, in_period: Column) -> DataFrame:
     """Exact partial sums and counts per (keys, owner, currency); null owners count nowhere."""
@@ -79,22 +77,23 @@ def rep_scorecard(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFram
 def period_scorecard(
     spark: SparkSession, deals: DataFrame, owners: DataFrame, names: list[str], as_of: datetime
 ) -> DataFrame:
-    """The scorecard for every named period in one job.
+    """The scorecard for every named period in one job and one scan of the deals.
 
-    Closed deals are tagged with the periods containing their close date and
-    aggregated per period.  Open deals, the same snapshot in every period, are
-    aggregated once per (owner, currency) and those rows are repeated for each
-    period name; the two partial results are then added per key.
+    The period table has one row per name, so it travels as a scalar
+    subquery: an array of (name, start, end).  Each deal keeps the periods it
+    counts in (an open deal every period, a closed deal those containing its
+    close date), is exploded over them, and one aggregation per (period,
+    owner, currency) follows.
     """
-    names = list(dict.fromkeys(names))
-    slim = deals.select("id", "hs_owner_id", "currency", "amount", "is_closed", "is_won", "closedate")
+    bounds = period_bounds(spark, list(dict.fromkeys(names)), as_of)
+    periods = bounds.agg(F.collect_list(F.struct("period_name", "period_start", "period_end"))).scalar()
     is_open = F.col("is_closed") == F.lit(False)
-    open_parts = _partial(slim.where(is_open), [], is_open, F.lit(False)).withColumn(
-        "period_name", F.explode(F.array(*[F.lit(n) for n in names]))
+    is_closed = F.col("is_closed") == F.lit(True)
+    slim = deals.where(is_open | (is_closed & F.col("closedate").isNotNull())).select(
+        "hs_owner_id", "currency", "amount", "is_closed", "is_won", "closedate", periods.alias("_periods")
+    )
+    counts_in = F.filter(
+        "_periods", lambda p: is_open | F.col("closedate").between(p["period_start"], p["period_end"])
     )
-    tagged = tag_periods(slim.where(F.col("is_closed") == F.lit(True)), period_bounds(spark, names, as_of))
-    closed_parts = _partial(tagged, ["period_name"], F.lit(False), F.lit(True))
-    keys = ["period_name", "hs_owner_id", "currency"]
-    both = open_parts.unionByName(closed_parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _PARTS])
-    both = both.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c.endswith("_n") else F.col(c) for c in _PARTS])
-    return _finish(both, ["period_name"], owners)
+    tagged = slim.select("*", F.explode(counts_in).alias("_p")).withColumn("period_name", F.col("_p.period_name"))
+    return _finish(_partial(tagged, ["period_name"], is_open, is_closed), ["period_name"], owners)
