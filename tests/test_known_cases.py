@@ -171,3 +171,12 @@ def test_result_pages_give_the_same_typed_deals(spark, data_root):
     b = [tuple(r) for r in conform_deals(read_export(spark, f"{source}/deals.parquet", "deals")).collect()]
     ok, why = same_rows(a, b)
     assert ok, why
+
+
+def test_catalog_reuses_dimensions_unless_refreshed(spark, data_root):
+    from revloom import jobs
+
+    source = f"{data_root}/sf0.001"
+    first = sorted(tuple(r) for r in jobs.catalog_summary(spark, source, refresh=True).select("object_type", "property_count").collect())
+    again = sorted(tuple(r) for r in jobs.catalog_summary(spark, source, refresh=False).select("object_type", "property_count").collect())
+    assert first == again and len(first) > 0
