@@ -1,10 +1,9 @@
 """Named reporting periods: parse names into bounds and tag facts with them.
 
 Period names are job parameters; they become a small table whose bounds are
-computed with Spark expressions relative to ``as_of``.  Facts are matched to
-periods through an equi-join on calendar month (each period is expanded to
-the months it spans), followed by the exact inclusive bound check, so many
-periods over many facts never become a nested-loop join.
+computed with Spark expressions relative to ``as_of``.  That table has one
+row per name, so facts are matched to periods by filtering an array of the
+bounds on each fact row: one pass over the facts, no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -105,21 +104,16 @@ def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> Dat
 def tag_periods(facts: DataFrame, periods: DataFrame, date_col: str = "closedate") -> DataFrame:
     """Pair each fact with every period whose inclusive bounds contain ``date_col``.
 
-    The period table is expanded to one row per calendar month it touches and
-    joined on the fact's month, then the exact bounds are checked.
+    The period table holds one row per period name, a job parameter, so it
+    travels as a scalar subquery: one array of (name, start, end) bound to a
+    column.  Each fact keeps the periods containing its date and is exploded
+    over them, in one pass with no join.
     """
-    months = periods.withColumn(
-        "_month",
-        F.explode(
-            F.sequence(
-                F.date_trunc("month", "period_start"),
-                F.date_trunc("month", "period_end"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ),
-    )
-    keyed = facts.withColumn("_fact_month", F.date_trunc("month", F.col(date_col)))
-    joined = keyed.join(months, F.col("_fact_month") == F.col("_month"), "inner")
-    return joined.where(F.col(date_col).between(F.col("period_start"), F.col("period_end"))).drop(
-        "_month", "_fact_month"
+    bounds = periods.agg(F.collect_list(F.struct("period_name", "period_start", "period_end"))).scalar()
+    d = F.col(date_col)
+    keyed = facts.select("*", bounds.alias("_periods"))
+    matched = F.filter("_periods", lambda p: d.between(p["period_start"], p["period_end"]))
+    return (
+        keyed.select("*", F.explode(matched).alias("_p"))
+        .select(*facts.columns, "_p.period_name", "_p.period_start", "_p.period_end")
     )
