@@ -97,18 +97,23 @@ def tables_to_write(reports: list[str]) -> list[str]:
 SORT_KEYS = {"deals": ["closedate"], "contacts": ["createdate"], "engagements": ["activity_type"]}
 
 
-def materialize(t: CrmTables, root: str, names: list[str]) -> CrmTables:
+TABLES = ["deals", "contacts", "companies", "engagements", "owners", "stages", "associations"]
+
+
+def materialize(t: CrmTables, root: str, names: list[str] | None = None) -> CrmTables:
     """Write the named conformed tables under ``root`` once; return a bundle reading them.
 
     Jobs that run many metrics over the same tables (the reports) use this so
     the conforming shuffle runs once; the written Parquet keeps column pruning
     and filter pushdown for every later scan, and cuts the lineage.  Tables
-    not named are taken from ``t`` unchanged.
+    not named are taken from ``t`` unchanged; by default all are written, in
+    the layout ``CrmTables.from_typed(spark, root)`` reads later.
     """
     from revloom.sources.sinks import write_table
 
     out = CrmTables(t.spark, t.path, typed=t.typed, fmt=t.fmt)
-    for name in ("deals", "contacts", "engagements", "owners", "stages", "associations"):
+    names = TABLES if names is None else names
+    for name in TABLES:
         if name in names:
             out.__dict__[name] = write_table(getattr(t, name), f"{root}/{name}", sort_by=SORT_KEYS.get(name))
         else:

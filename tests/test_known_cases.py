@@ -180,3 +180,16 @@ def test_catalog_reuses_dimensions_unless_refreshed(spark, data_root):
     first = sorted(tuple(r) for r in jobs.catalog_summary(spark, source, refresh=True).select("object_type", "property_count").collect())
     again = sorted(tuple(r) for r in jobs.catalog_summary(spark, source, refresh=False).select("object_type", "property_count").collect())
     assert first == again and len(first) > 0
+
+
+def test_typed_tables_give_the_same_metrics(spark, data_root):
+    from revloom.sources.tables import materialize
+
+    exports = CrmTables.from_exports(spark, f"{data_root}/sf0.001")
+    root = run_dir(spark, "test_typed")
+    materialize(exports, root)
+    typed = CrmTables.from_typed(spark, root)
+    a = [tuple(r) for r in team.rep_scorecard(typed.deals, typed.owners, YEAR).collect()]
+    b = [tuple(r) for r in team.rep_scorecard(exports.deals, exports.owners, YEAR).collect()]
+    ok, why = same_rows(a, b)
+    assert ok and len(a) > 0, why
