@@ -27,9 +27,13 @@ ISO_PATTERN = (
 BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ZONE_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-# Epoch milliseconds as text.  Fifteen digits reach past the year 30000 and
-# stay clear of the microsecond overflow of longer values.
+# Epoch milliseconds as text, up to the last millisecond of the year 9999 (the
+# range of four-digit ISO years); longer digit strings are junk.
 EPOCH_MS_PATTERN = r"^[0-9]{1,15}$"
+MAX_EPOCH_MS = 253402300799999
+
+# A time given to the minute, with or without a zone: seconds are added before the cast.
+NO_SECONDS_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
 # Internal exact type for money and other decimal properties.
 DECIMAL_TYPE = "decimal(28,6)"
@@ -82,23 +86,27 @@ def parse_time(c: Column | str) -> Column:
     """
     if isinstance(c, str):
         n = _name(c)
+        m = f"regexp_replace({n}, '{NO_SECONDS_PATTERN}', '$1:00$2')"
         iso_text = (
             f"CASE WHEN {n} RLIKE '{BARE_DATE_PATTERN}' THEN concat({n}, 'T00:00:00Z') "
-            f"WHEN {n} RLIKE '{ZONE_PATTERN}' AND {n} RLIKE '[T ]' THEN {n} ELSE concat({n}, 'Z') END"
+            f"WHEN {n} RLIKE '{ZONE_PATTERN}' AND {n} RLIKE '[T ]' THEN {m} ELSE concat({m}, 'Z') END"
         )
         return F.expr(
             f"coalesce(CASE WHEN {n} RLIKE '{ISO_PATTERN}' THEN try_cast({iso_text} AS TIMESTAMP) END, "
-            f"CASE WHEN {n} RLIKE '{EPOCH_MS_PATTERN}' THEN timestamp_millis(try_cast({n} AS BIGINT)) END)"
+            f"CASE WHEN {n} RLIKE '{EPOCH_MS_PATTERN}' AND try_cast({n} AS BIGINT) <= {MAX_EPOCH_MS} "
+            f"THEN timestamp_millis(try_cast({n} AS BIGINT)) END)"
         )
     bare_date = c.rlike(BARE_DATE_PATTERN)
     has_zone = c.rlike(ZONE_PATTERN) & c.rlike("[T ]")
+    m = F.regexp_replace(c, NO_SECONDS_PATTERN, "$1:00$2")
     iso_text = (
         F.when(bare_date, F.concat(c, F.lit("T00:00:00Z")))
-        .when(has_zone, c)
-        .otherwise(F.concat(c, F.lit("Z")))
+        .when(has_zone, m)
+        .otherwise(F.concat(m, F.lit("Z")))
     )
     iso = F.when(c.rlike(ISO_PATTERN), iso_text.try_cast("timestamp"))
-    epoch = F.when(c.rlike(EPOCH_MS_PATTERN), F.timestamp_millis(c.try_cast("bigint")))
+    millis = c.try_cast("bigint")
+    epoch = F.when(c.rlike(EPOCH_MS_PATTERN) & (millis <= MAX_EPOCH_MS), F.timestamp_millis(millis))
     return F.coalesce(iso, epoch)
 
 
