@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revloom.llm.html_text import with_main_text
 from revloom.llm.merkle import fingerprint_edits
 from revloom.llm.mixing import fair_mix
+from revloom.llm.neighbours import nearest
 from revloom.llm.packing import pack_texts
 from revloom.llm.sharding import shard_texts
 
@@ -42,6 +43,12 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
 def tokenizer_ranks() -> str:
     """The rank file of the 50k byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
