@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.llm.html_text import with_main_text
+from revloom.llm.language import fit_tagger, labelled_words, with_language
 from revloom.llm.merkle import fingerprint_edits
 from revloom.llm.mixing import fair_mix
 from revloom.llm.neighbours import nearest
@@ -34,6 +35,20 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return fingerprint_edits(_documents(spark, source_dir)).withColumnRenamed("key", "doc_id")
 
 
+def _fold(key: Column, folds: int) -> Column:
+    """Number of the fold a document belongs to, from its id's text."""
+    return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(folds))
+
+
+def predict_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document's whole text; one fold in three is held out from training."""
+    docs = _documents(spark, source_dir)
+    held_out = _fold(F.col("doc_id"), 3) == 1
+    known = docs.filter(~held_out).select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("label"))
+    tagged = with_language(docs.select("doc_id", "text"), fit_tagger(labelled_words(known)))
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes from each document, in mix order."""
     plan = fair_mix(_documents(spark, source_dir), MIX_WEIGHTS, MIX_SHARE)
