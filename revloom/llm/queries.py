@@ -14,6 +14,7 @@ from revloom.llm.mixing import fair_mix
 from revloom.llm.neighbours import nearest
 from revloom.llm.packing import pack_texts
 from revloom.llm.sharding import shard_texts
+from revloom.llm.toxicity import fit_scorer, sampled_windows, with_toxicity
 
 
 #: Relative weights of the sources, in turn, and the size of the mix as a share of all words.
@@ -49,6 +50,18 @@ def predict_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document's whole text; one fold in four is held out from training."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    held_out = _fold(F.col("doc_id"), 4) == 2
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    known = docs.filter(~held_out).join(labels.na.drop(), "doc_id").withColumnRenamed("doc_id", "key")
+    scored = with_toxicity(docs, fit_scorer(sampled_windows(known)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes from each document, in mix order."""
     plan = fair_mix(_documents(spark, source_dir), MIX_WEIGHTS, MIX_SHARE)

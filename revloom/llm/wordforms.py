@@ -13,7 +13,7 @@ FEATURES = 1 << 18
 GRAMS = (1, 2, 3, 4)
 MARK = "\x02"
 #: Words that one worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
