@@ -1,12 +1,13 @@
 """Toxicity of whole texts, with a small bidirectional gated recurrent network trained in numpy.
 
 Each word enters as two vectors: one of the word itself and one of its character n-grams, both looked up by
-hash.  Recurrent units read a window of words in both directions, attention pools their states, and a
-logistic unit gives the window's score.  Windows overlap by half and cover the whole text; the highest one
+hash.  Gated units read a window of words in both directions, attention pools their states, and a
+logistic unit gives the window's score.  Windows overlap and cover the whole text; the highest one
 decides, so a long text is judged by its worst passage.
 
-The network is fitted on a bounded sample of labelled texts.  Since words enter only through their input to
-the units, each worker computes that input once per word.
+The units are minimal: gate and candidate depend on the word alone, and only the state carries
+context.  So a worker computes both once per word, and a step of the recurrence is one weighted mean.
+The network is fitted on a bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -21,59 +22,22 @@ from pyspark.sql import functions as F
 
 from revloom.llm.wordforms import FEATURES, WordTable, text_groups, word_features
 
-WINDOW, STRIDE = 96, 48
-#: Most labelled texts per class that training takes, each by one window's words.
-SAMPLE_PER_CLASS = 2500
-#: Steps over the sample; a small sample is gone through more often.
-STEPS, BATCH, RATE = 300, 128, 0.02
-UNITS, WORD_SIZE, GRAM_SIZE = 8, 4, 8
-REMEMBERED = 250_000
-BATCH_WORDS = 200_000
+WINDOW, STRIDE = 64, 48
+#: Most labelled texts per class that training takes, and words of each.
+SAMPLE_PER_CLASS, SAMPLE_WORDS = 2500, 384
+#: Training rounds, and steps of each.
+ROUNDS, STEPS, BATCH, RATE = 3, 120, 128, 0.05
+#: Words and n-grams learn more slowly than the network, since most are rare.
+RARE_RATE, PRIOR = 0.01, 10
+UNITS, WORD_SIZE, GRAM_SIZE = 8, 4, 4
+#: Lengths of character n-grams.
+GRAMS = (3, 5, 8)
+REMEMBERED = 400_000
+BATCH_WORDS = 300_000
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
-
-
-class Gru:
-    """One direction of gated recurrent units; inputs are already projected to the three gates."""
-
-    def __init__(self, recurrent: np.ndarray):
-        self.recurrent = recurrent  # units x (update, reset, candidate)
-
-    def run(self, inputs: np.ndarray, present: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States (time, row, unit) of ``inputs`` (time, row, 3 x units); absent words leave the state as it is."""
-        units = len(self.recurrent)
-        states = np.zeros((len(inputs) + 1, inputs.shape[1], units), dtype=inputs.dtype)
-        trace = []
-        for t, x in enumerate(inputs):
-            state = states[t]
-            pull = state @ self.recurrent
-            gates = _squash(x[:, : 2 * units] + pull[:, : 2 * units])
-            update, reset = gates[:, :units] * present[t], gates[:, units:]
-            fresh = np.tanh(x[:, 2 * units :] + reset * pull[:, 2 * units :])
-            states[t + 1] = state + update * (fresh - state)
-            if keep:
-                trace.append((gates[:, :units], reset, fresh, pull[:, 2 * units :]))
-        return states, trace
-
-    def slopes(self, states: np.ndarray, trace: list, present: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients for the inputs and the recurrent weights, from those for the states."""
-        units = len(self.recurrent)
-        by_input, by_weight = np.zeros((*wanted.shape[:2], 3 * units)), np.zeros_like(self.recurrent)
-        behind = np.zeros(wanted.shape[1:])
-        for t in range(len(wanted) - 1, -1, -1):
-            behind = behind + wanted[t]
-            raw, reset, fresh, pull = trace[t]
-            update = raw * present[t]
-            d_fresh = behind * update * (1 - fresh**2)
-            d_update = behind * (fresh - states[t]) * present[t] * raw * (1 - raw)
-            d_reset = d_fresh * pull * reset * (1 - reset)
-            by_input[t] = np.concatenate([d_update, d_reset, d_fresh], axis=1)
-            by_pull = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
-            by_weight += states[t].T @ by_pull
-            behind = behind * (1 - update) + by_pull @ self.recurrent.T
-        return by_input, by_weight
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 @dataclass
@@ -83,139 +47,165 @@ class WindowScorer:
     weights: dict[str, np.ndarray]
 
     def word_vectors(self, owner: np.ndarray, feature: np.ndarray, count: int) -> np.ndarray:
-        """The word's own vector, then the mean vector of its n-grams."""
-        grams = np.maximum(np.bincount(owner, minlength=count) - 1, 1)
-        own, rest = feature[:count], slice(count, None)
-        table = self.weights["grams"]
-        means = [np.bincount(owner[rest], weights=table[feature[rest], i], minlength=count) / grams for i in range(table.shape[1])]
-        return np.concatenate([self.weights["words"][own], np.stack(means, axis=1)], axis=1)
-
-    def gate_inputs(self, words: list[str]) -> np.ndarray:
-        """Inputs of both directions' gates for each word."""
-        vectors = self.word_vectors(*word_features(words), len(words))
-        return (vectors @ self.weights["inputs"] + self.weights["bias"]).astype(np.float32)
-
-    def pooled(self, inputs: np.ndarray, present: np.ndarray, keep: bool = False) -> tuple:
-        """Attention-pooled states of windows (time, row, gates of both directions)."""
-        half = inputs.shape[2] // 2
-        onward, there = Gru(self.weights["onward"]).run(inputs[:, :, :half], present, keep)
-        backward, back = Gru(self.weights["backward"]).run(inputs[::-1, :, half:], present[::-1], keep)
-        both = np.concatenate([onward[1:], backward[:0:-1]], axis=2)
-        focus = both @ self.weights["focus"]
-        focus = np.exp(focus - focus.max(axis=0)) * present[:, :, 0]
+        """Vectors of ``count`` words: the word's own, then the mean of its n-grams'."""
+        share = 1 / np.maximum(np.bincount(owner, minlength=count) - 1, 1)
+        near = self.weights["grams"][feature[count:]]
+        means = [np.bincount(owner[count:], weights=column, minlength=count) * share for column in near.T]
+        return np.concatenate([self.weights["words"][feature[:count]], np.stack(means, axis=1)], axis=1)
+
+    def units(self, vectors: np.ndarray) -> np.ndarray:
+        """Gates, then candidates, of both directions' units for words with these vectors."""
+        gates = _squash(vectors @ self.weights["gate"] + self.weights["gate_bias"])
+        return np.concatenate([gates, np.tanh(vectors @ self.weights["fresh"] + self.weights["fresh_bias"])], axis=1)
+
+    def word_units(self, words: list[str]) -> np.ndarray:
+        if not words:
+            return np.empty((0, 4 * UNITS), dtype=np.float32)
+        return self.units(self.word_vectors(*word_features(words, GRAMS), len(words))).astype(np.float32)
+
+    def states(self, units: np.ndarray) -> np.ndarray:
+        """States (time, window, unit of both directions) for ``units`` (time, window, gates and candidates).
+
+        A gate of 0, as in places past a window's end, leaves the state as it is.
+        """
+        gates, fresh = units[:, :, : 2 * UNITS], units[:, :, 2 * UNITS :]
+        states = np.empty_like(gates)
+        onward, backward = slice(None, UNITS), slice(UNITS, None)
+        for part, times in ((onward, range(len(units))), (backward, range(len(units) - 1, -1, -1))):
+            state = np.zeros_like(gates[0, :, part])
+            for t in times:
+                state = state + gates[t, :, part] * (fresh[t, :, part] - state)
+                states[t, :, part] = state
+        return states
+
+    def pool(self, states: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's mean state by attention, and the attention."""
+        focus = np.exp(np.clip(states @ self.weights["focus"], -30, 30)) * present
         focus /= np.maximum(focus.sum(axis=0), 1e-9)
-        return (focus[:, :, None] * both).sum(axis=0), focus, both, onward, backward, there, back
+        return np.einsum("tw,twu->wu", focus, states), focus
 
-    def score(self, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
-        pooled = self.pooled(inputs, present)[0]
-        return _squash(pooled @ self.weights["out"] + self.weights["out_bias"][0])
+    def score(self, units: np.ndarray, present: np.ndarray) -> np.ndarray:
+        return _squash(self.pool(self.states(units), present)[0] @ self.weights["out"] + self.weights["out_bias"][0])
 
 
 def fit_scorer(texts: list[tuple[int, list[str]]], seed: int = 11) -> WindowScorer:
-    """Fit on ``(label, words)`` pairs, one window each, both labels weighted as they occur in ``texts``.
+    """Fit on ``(label, words)`` pairs.
 
-    The first component of word and n-gram vectors starts from how much more often texts of label 1 hold the feature, which
-    spares most of the training.
+    The label of a text says nothing about most of its windows.  So the first round learns from any window of each text,
+    and later ones from the window that scored highest, which is the one that decides.
+    The first component of word and n-gram vectors starts from how much more often texts of label 1 hold the
+    feature, which spares most of the training.
     """
     draw = np.random.default_rng(seed)
-    texts = [(int(label), words[:WINDOW]) for label, words in texts if words]
+    texts = [(int(label), words) for label, words in texts if words]
     size = WORD_SIZE + GRAM_SIZE
     weights = {
         "words": draw.normal(0, 0.05, (FEATURES, WORD_SIZE)),
         "grams": draw.normal(0, 0.05, (FEATURES, GRAM_SIZE)),
-        "inputs": draw.normal(0, size**-0.5, (size, 6 * UNITS)),
-        "bias": np.zeros(6 * UNITS),
-        "onward": draw.normal(0, UNITS**-0.5, (UNITS, 3 * UNITS)),
-        "backward": draw.normal(0, UNITS**-0.5, (UNITS, 3 * UNITS)),
+        "gate": draw.normal(0, size**-0.5, (size, 2 * UNITS)),
+        "gate_bias": np.zeros(2 * UNITS),
+        "fresh": draw.normal(0, size**-0.5, (size, 2 * UNITS)),
+        "fresh_bias": np.zeros(2 * UNITS),
         "focus": draw.normal(0, 0.3, 2 * UNITS),
         "out": draw.normal(0, 0.3, 2 * UNITS),
         "out_bias": np.array([-2.0]),
     }
     scorer = WindowScorer(weights)
-    if not texts:
-        return scorer
-    features = [word_features(words) for _, words in texts]
-    held = np.zeros((2, FEATURES))
-    for (label, _), (_, feature) in zip(texts, features, strict=True):
-        held[label, np.unique(feature)] += 1
-    known = np.bincount([label for label, _ in texts], minlength=2)
-    lift = np.log((held[1] + 0.5) / (known[1] + 1)) - np.log((held[0] + 0.5) / (known[0] + 1))
-    weights["words"][:, 0] = weights["grams"][:, 0] = np.where(held.sum(axis=0) > 1, lift, 0)
-    first = {name: np.zeros_like(w) for name, w in weights.items()}
-    second = {name: np.zeros_like(w) for name, w in weights.items()}
-    for step in range(1, STEPS + 1):
-        picked = draw.integers(len(texts), size=BATCH)
-        slopes = _slopes(scorer, [texts[i] for i in picked])
-        for name, slope in slopes.items():  # Adam
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope**2 - second[name])
-            move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
-            weights[name] -= RATE * (1 - step / (STEPS + 1)) * move
+    if texts:
+        features = [np.unique(word_features(words, GRAMS)[1]) for _, words in texts]
+        held = np.stack([np.bincount(np.concatenate([f for (l, _), f in zip(texts, features, strict=True) if l == label] or [[]]).astype(int), minlength=FEATURES) for label in (0, 1)])
+        known = np.bincount([label for label, _ in texts], minlength=2)
+        # Each feature counts as seen PRIOR times more, in both labels alike, so that rare ones start near 0.
+        share = (held + PRIOR * (known / known.sum())[:, None]) / np.maximum(known, 1)[:, None]
+        lift = np.log(share[1] / share[0]) if known.all() else np.zeros(FEATURES)
+        weights["words"][:, 0] = weights["grams"][:, 0] = lift
+        seen = {name: np.full_like(w, 1e-4) for name, w in weights.items()}
+        starts = np.array([draw.integers(max(1, len(words) - WINDOW + 1)) for _, words in texts])
+        for step in range(ROUNDS * STEPS):
+            if step and step % STEPS == 0:
+                scores, text_of, at = score_windows(scorer, WordTable(scorer.word_units), [words for _, words in texts])
+                order = np.lexsort((scores, text_of))
+                starts = at[order[np.cumsum(np.bincount(text_of)) - 1]]
+            batch = [(texts[i][0], texts[i][1][starts[i] : starts[i] + WINDOW]) for i in draw.integers(len(texts), size=BATCH)]
+            for name, (at, slope) in slopes(scorer, batch).items():
+                seen[name][at] += slope**2
+                weights[name][at] -= (RARE_RATE if name in ("words", "grams") else RATE) * slope / np.sqrt(seen[name][at])
     return WindowScorer({name: w.astype(np.float32) for name, w in weights.items()})
 
 
-def _slopes(scorer: WindowScorer, texts: list[tuple[int, list[str]]]) -> dict[str, np.ndarray]:
-    """Gradient of the mean log loss of a batch."""
+def slopes(scorer: WindowScorer, texts: list[tuple[int, list[str]]]) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    """Gradient of a batch's mean log loss: for each of the weights, the rows that it touches and their slopes."""
     weights = scorer.weights
     lengths = np.array([len(words) for _, words in texts])
     words = [w for _, words in texts for w in words]
-    row = np.repeat(np.arange(len(texts)), lengths)
-    time = np.arange(len(words)) - (np.cumsum(lengths) - lengths)[row]
-    owner, feature = word_features(words)
-    vectors = scorer.word_vectors(owner, feature, len(words))
-    inputs = np.zeros((lengths.max(), len(texts), 6 * UNITS))
-    inputs[time, row] = vectors @ weights["inputs"] + weights["bias"]
-    present = (np.arange(lengths.max())[:, None] < lengths)[:, :, None].astype(float)
-    pooled, focus, both, onward, backward, there, back = scorer.pooled(inputs, present, keep=True)
+    count = len(words)
+    window = np.repeat(np.arange(len(texts)), lengths)
+    time = np.arange(count) - (np.cumsum(lengths) - lengths)[window]
+    owner, feature = word_features(words, GRAMS)
+    vectors = scorer.word_vectors(owner, feature, count)
+    units = np.zeros((lengths.max(), len(texts), 4 * UNITS))
+    units[time, window] = scorer.units(vectors)
+    gates, fresh = units[:, :, : 2 * UNITS], units[:, :, 2 * UNITS :]
+    states = scorer.states(units)
+    pooled, focus = scorer.pool(states, np.arange(lengths.max())[:, None] < lengths)
     miss = (_squash(pooled @ weights["out"] + weights["out_bias"][0]) - np.array([label for label, _ in texts])) / len(texts)
     by_pooled = miss[:, None] * weights["out"]
-    by_focus = focus * ((both * by_pooled).sum(axis=2) - (pooled * by_pooled).sum(axis=1))
-    by_both = focus[:, :, None] * by_pooled + by_focus[:, :, None] * weights["focus"]
-    in_onward, d_onward = Gru(weights["onward"]).slopes(onward, there, present, by_both[:, :, :UNITS])
-    in_backward, d_backward = Gru(weights["backward"]).slopes(backward, back, present[::-1], by_both[::-1, :, UNITS:])
-    by_input = np.concatenate([in_onward, in_backward[::-1]], axis=2)[time, row]
-    by_vector = by_input @ weights["inputs"].T
-    count = len(words)
+    by_focus = focus * ((states * by_pooled).sum(axis=2) - (pooled * by_pooled).sum(axis=1))
+    by_state = focus[:, :, None] * by_pooled + by_focus[:, :, None] * weights["focus"]
+    by_gate, by_fresh = np.empty_like(gates), np.empty_like(gates)
+    last = len(units) - 1
+    for part, times, step in ((slice(None, UNITS), range(last, -1, -1), 1), (slice(UNITS, None), range(last + 1), -1)):
+        carried = np.zeros_like(by_state[0, :, part])
+        for t in times:
+            carried = carried + by_state[t, :, part]
+            before = states[t - step, :, part] if 0 <= t - step <= last else 0.0
+            by_gate[t, :, part] = carried * (fresh[t, :, part] - before)
+            by_fresh[t, :, part] = carried * gates[t, :, part]
+            carried = carried * (1 - gates[t, :, part])
+    by_gate = (by_gate * gates * (1 - gates))[time, window]
+    by_fresh = (by_fresh * (1 - fresh**2))[time, window]
+    by_vector = by_gate @ weights["gate"].T + by_fresh @ weights["fresh"].T
     share = 1 / np.maximum(np.bincount(owner, minlength=count) - 1, 1)
-    by_gram = (by_vector[:, WORD_SIZE:] * share[:, None])[owner[count:]]
-
-    def gathered(at: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(at, weights=column, minlength=FEATURES) for column in slope.T], axis=1)
-
-    return {
-        "words": gathered(feature[:count], by_vector[:, :WORD_SIZE]),
-        "grams": gathered(feature[count:], by_gram),
-        "inputs": vectors.T @ by_input,
-        "bias": by_input.sum(axis=0),
-        "onward": d_onward,
-        "backward": d_backward,
-        "focus": (by_focus[:, :, None] * both).sum(axis=(0, 1)),
+
+    def rows(features: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        touched, at = np.unique(features, return_inverse=True)
+        return touched, np.stack([np.bincount(at, weights=column, minlength=len(touched)) for column in slope.T], axis=1)
+
+    dense = {
+        "gate": vectors.T @ by_gate,
+        "gate_bias": by_gate.sum(axis=0),
+        "fresh": vectors.T @ by_fresh,
+        "fresh_bias": by_fresh.sum(axis=0),
+        "focus": (by_focus[:, :, None] * states).sum(axis=(0, 1)),
         "out": pooled.T @ miss,
         "out_bias": np.array([miss.sum()]),
     }
+    return {name: (slice(None), slope) for name, slope in dense.items()} | {
+        "words": rows(feature[:count], by_vector[:, :WORD_SIZE]),
+        "grams": rows(feature[count:], (by_vector[:, WORD_SIZE:] * share[:, None])[owner[count:]]),
+    }
 
 
 def sampled_windows(docs: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[tuple[int, list[str]]]:
-    """A bounded sample of ``key``, ``text``, ``label``: texts of each label by hash of the key, a window from a hashed place of each."""
+    """A bounded sample of ``key``, ``text``, ``label``: texts of each label by hash of the key, ``SAMPLE_WORDS`` words from a hashed place of each."""
     mixed = F.xxhash64("key", F.lit("sample"))
     words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    place = F.pmod(mixed, F.greatest(F.lit(1), F.size("words") - WINDOW + 1)).cast("int") + 1
+    place = F.pmod(mixed, F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS + 1)).cast("int") + 1
     known = docs.filter(F.col("text").isNotNull())
     found = []
     for label in (0, 1):
         sample = known.filter(F.col("label") == label).orderBy(mixed, "key").limit(per_class)
-        rows = sample.select("key", words.alias("words")).select(F.slice("words", place, WINDOW).alias("words")).collect()
+        rows = sample.select("key", words.alias("words")).select(F.slice("words", place, SAMPLE_WORDS).alias("words")).collect()
         found += [(label, [w for w in row.words if w]) for row in rows]
     return found
 
 
-def score_texts(scorer: WindowScorer, table: WordTable, texts: list[str | None]) -> np.ndarray:
-    """The highest window score of each text; texts without words are scored as an empty window."""
-    split = [(text or "").split() for text in texts]
+def score_windows(scorer: WindowScorer, table: WordTable, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score, text and first word of every window of the texts' words; a text without words is one empty window."""
     lengths = np.array([len(words) for words in split])
     rows = table.rows_of([w for words in split for w in words])
     windows = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
-    text_of = np.repeat(np.arange(len(texts)), windows)
+    text_of = np.repeat(np.arange(len(split)), windows)
     starts = (np.arange(windows.sum()) - (np.cumsum(windows) - windows)[text_of]) * STRIDE
     sizes = np.minimum(lengths[text_of] - starts, WINDOW)
     order = np.argsort(sizes, kind="stable")
@@ -225,8 +215,16 @@ def score_texts(scorer: WindowScorer, table: WordTable, texts: list[str | None])
         group = order[at : at + 2048]
         time = np.arange(max(1, sizes[group].max()))[:, None]
         present = time < sizes[group]
-        inputs = rows[np.where(present, first[group] + time, 0)] if len(rows) else np.zeros((1, len(group), 6 * UNITS), np.float32)
-        scores[group] = scorer.score(inputs, present[:, :, None].astype(np.float32))
+        units = rows[np.where(present, first[group] + time, 0)] if len(rows) else np.zeros((1, len(group), 4 * UNITS), np.float32)
+        if not present.all():
+            units[~present] = 0
+        scores[group] = scorer.score(units, present)
+    return scores, text_of, starts
+
+
+def score_texts(scorer: WindowScorer, table: WordTable, texts: list[str | None]) -> np.ndarray:
+    """The highest window score of each text."""
+    scores, text_of, _ = score_windows(scorer, table, [(text or "").split() for text in texts])
     best = np.zeros(len(texts))
     np.maximum.at(best, text_of, scores)
     return best
@@ -241,7 +239,7 @@ def with_toxicity(docs: DataFrame, scorer: WindowScorer, text: str = "text") ->
 
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = shared.value
-        table = WordTable(scorer.gate_inputs, REMEMBERED)
+        table = WordTable(scorer.word_units, REMEMBERED)
         for part in parts:
             groups = [score_texts(scorer, table, group) for group in text_groups(part, BATCH_WORDS)]
             yield pd.Series(np.concatenate(groups) if groups else np.empty(0))

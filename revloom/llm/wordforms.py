@@ -16,7 +16,7 @@ MARK = "\x02"
 REMEMBERED = 800_000
 
 
-def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_features(words: list[str], grams: tuple[int, ...] = GRAMS) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of (position of a word, number of a feature that it has).
 
     A word has a feature for itself and one for each of its n-grams, ends marked, in lower case.
@@ -28,11 +28,11 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     owners = [np.arange(len(words))]
     hashes = [np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) for w in lower), dtype=np.uint32, count=len(words))]
     mixed = np.zeros(len(points), dtype=np.uint32)
-    for size in GRAMS:
+    for size in range(1, min(max(grams), len(points)) + 1):
         count = len(points) - size + 1
-        if count <= 0:
-            break
         mixed = mixed[:count] * np.uint32(2654435761) + points[size - 1 :]
+        if size not in grams:
+            continue
         valid = ~marks if size == 1 else before[size - 1 : size - 1 + count] == before[1 : 1 + count]
         if size == 2:
             valid &= ~(marks[:count] & marks[1:])
