@@ -14,6 +14,7 @@ from revloom.llm.mixing import fair_mix
 from revloom.llm.neighbours import nearest
 from revloom.llm.packing import pack_texts
 from revloom.llm.sharding import shard_texts
+from revloom.llm.similar import near_duplicates
 from revloom.llm.toxicity import fit_scorer, sampled_windows, with_toxicity
 
 
@@ -77,6 +78,11 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and number of links of every document among texts that share 0.8 of their five-word shingles."""
+    return near_duplicates(_documents(spark, source_dir)).withColumnRenamed("key", "doc_id")
+
+
 def tokenizer_ranks() -> str:
     """The rank file of the 50k byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

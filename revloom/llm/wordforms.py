@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 #: Size of the feature space.
 FEATURES = 1 << 18
@@ -89,3 +90,24 @@ def text_groups(texts: Iterable[str | None], words: int) -> Iterator[list[str |
         size += length
     if group:
         yield group
+
+
+class WordHashes(dict):
+    """64-bit hashes of words as they are written, the same on every machine."""
+
+    def __missing__(self, word: str | bytes) -> int:
+        value = xxh3_64_intdigest(word)
+        if len(self) < REMEMBERED:
+            self[word] = value
+        return value
+
+    def of(self, words: list[str] | list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
+    """An even, one-to-one spread of 64-bit numbers, another one for each seed."""
+    x = values ^ np.uint64(seed * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
