@@ -14,6 +14,8 @@ one source may hold most of all documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
-def source_targets(sizes: DataFrame, weights: list[float], share: float) -> DataFrame:
+def source_targets(sizes: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
     """Words that each source should give: ``source``, ``source_size``, ``target``.
 
     ``sizes`` has ``source`` and ``source_size``, one row per source (a small table, ranked in one task).
@@ -59,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float) -> Data
 
 def fair_mix(
     docs: DataFrame,
-    weights: list[float],
+    weights: Sequence[float],
     share: float,
     key: str = "doc_id",
     text: str = "text",
@@ -106,7 +108,7 @@ def fair_mix(
     )
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], share: float) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
     """The mix itself: rows of ``docs``, sorted by virtual finish time, taken twice where a source needs it.
 
     Texts stay whole: the document at a source's cut is in if at least half of its words are.

@@ -13,13 +13,13 @@ from revloom.llm.merkle import fingerprint_edits
 from revloom.llm.mixing import fair_mix
 from revloom.llm.neighbours import nearest
 from revloom.llm.packing import pack_texts
+from revloom.llm.repeats import without_repeats
 from revloom.llm.sharding import shard_texts
 from revloom.llm.similar import near_duplicates
 from revloom.llm.toxicity import fit_scorer, sampled_windows, with_toxicity
 
-
 #: Relative weights of the sources, in turn, and the size of the mix as a share of all words.
-MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
+MIX_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,6 +83,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, source_dir)).withColumnRenamed("key", "doc_id")
 
 
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 50 words or more that an earlier document has, and a digest of the others."""
+    kept = without_repeats(_documents(spark, source_dir))
+    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
 def tokenizer_ranks() -> str:
     """The rank file of the 50k byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
