@@ -2,7 +2,6 @@
 
 from revloom.functions.parse import (
     parse_amount,
-    parse_decimal,
     parse_flag,
     parse_optional_number,
     parse_time,
@@ -21,7 +20,6 @@ from revloom.functions.money import format_money
 
 __all__ = [
     "parse_amount",
-    "parse_decimal",
     "parse_flag",
     "parse_optional_number",
     "parse_time",

@@ -27,33 +27,24 @@ ISO_PATTERN = (
 BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ZONE_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-# Epoch milliseconds as text, up to the last millisecond of the year 9999 (the
-# range of four-digit ISO years); longer digit strings are junk.
-EPOCH_MS_PATTERN = r"^[0-9]{1,15}$"
-MAX_EPOCH_MS = 253402300799999
+# Epoch milliseconds as text, up to the last one that a timestamp (64-bit microseconds) can hold.
+EPOCH_MS_PATTERN = r"^[0-9]+$"
+MAX_EPOCH_MS = 9223372036854775
 
 # A time given to the minute, with or without a zone: seconds are added before the cast.
 NO_SECONDS_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
-# Internal exact type for money and other decimal properties.
-DECIMAL_TYPE = "decimal(28,6)"
-
 
 def _name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
-def parse_decimal(c: Column | str) -> Column:
-    """Text to an exact decimal, or null when it is not a plain decimal number."""
+def parse_optional_number(c: Column | str) -> Column:
+    """Text to the nearest double, or null when it is not a plain decimal number."""
     if isinstance(c, str):
         n = _name(c)
-        return F.expr(f"CASE WHEN {n} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({n} AS {DECIMAL_TYPE}) END")
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(DECIMAL_TYPE))
-
-
-def parse_optional_number(c: Column | str) -> Column:
-    """Text to a double, or null when it is not a plain decimal number."""
-    return parse_decimal(c).cast("double")
+        return F.expr(f"CASE WHEN {n} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({n} AS DOUBLE) END")
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def parse_amount(c: Column | str, default: float = 0.0) -> Column:

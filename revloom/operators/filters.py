@@ -120,13 +120,14 @@ def activities_in_period(engagements: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def scope_to_pipeline(deals: DataFrame, stages: DataFrame, name_or_id: str | None) -> DataFrame:
+def scope_to_pipeline(deals: DataFrame, stages: DataFrame, name_or_id: str | None, strict: bool = False) -> DataFrame:
     """Keep one pipeline's deals, the pipeline given by id or name.
 
     The trimmed text matches a pipeline id exactly, else a label ignoring
     case, else a label containing it ignoring case; within a tier the smallest
     ``pipeline_order`` wins.  Blank text, 'all' or no match keeps every deal.
-    The resolution runs as a scalar subquery over the stage dimension.
+    The resolution runs as a scalar subquery over the stage dimension.  With ``strict``, a name
+    that matches no pipeline is an error at once.
     """
     text = (name_or_id or "").strip()
     if text == "" or text.lower() == "all":
@@ -141,6 +142,8 @@ def scope_to_pipeline(deals: DataFrame, stages: DataFrame, name_or_id: str | Non
         .when(label == needle, 2)
         .when(label.contains(needle), 3)
     )
+    if strict and pipelines.where(tier.isNotNull()).isEmpty():
+        raise ValueError(f"no pipeline is named {text!r}")
     resolved = (
         pipelines.where(tier.isNotNull())
         .agg(F.min_by("pipeline_id", F.struct(tier, F.col("pipeline_order"), F.col("pipeline_id"))).alias("p"))

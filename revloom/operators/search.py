@@ -70,7 +70,7 @@ def filter_column(f: Filter, schema: T.StructType) -> Column:
     if op == "NOT_HAS_PROPERTY":
         return text.isNull() | (text == "")
     # Whole-word match, ignoring case: the value bounded by non-word characters.
-    pattern = r"(?i)(^|[^\p{L}\p{N}_])" + re.escape(str(f.value)) + r"($|[^\p{L}\p{N}_])"
+    pattern = r"(?iu)(^|[^\p{L}\p{N}_])" + re.escape(str(f.value)) + r"($|[^\p{L}\p{N}_])"
     found = text.rlike(pattern)
     if op == "CONTAINS_TOKEN":
         return F.coalesce(found, F.lit(False))

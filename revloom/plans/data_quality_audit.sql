@@ -14,7 +14,7 @@ SELECT name, affected, checked FROM (
     count_if(NOT (d.hs_owner_id IS NULL OR d.hs_owner_id = '') AND d.hs_owner_id NOT IN (SELECT CAST(owner_id AS VARCHAR) FROM owners)) AS unknown_owner,
     count_if(NOT EXISTS (SELECT 1 FROM stages s WHERE s.object_type = 'deals' AND s.pipeline_id = d.pipeline AND s.stage_id = d.dealstage)) AS unknown_stage,
     count_if(r.amount IS NOT NULL AND NOT regexp_full_match(r.amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) AS unreadable_amount,
-    count_if(r.closedate IS NOT NULL AND (CASE WHEN regexp_full_match(r.closedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN timezone('UTC', try_cast(r.closedate || 'T00:00:00Z' AS TIMESTAMPTZ)) WHEN regexp_full_match(r.closedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(r.closedate, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN r.closedate ELSE r.closedate || 'Z' END AS TIMESTAMPTZ)) WHEN regexp_full_match(r.closedate, '[0-9]{1,15}') AND r.closedate::BIGINT <= 253402300799999 THEN make_timestamp(r.closedate::BIGINT * 1000) END) IS NULL) AS unreadable_closedate,
+    count_if(r.closedate IS NOT NULL AND (CASE WHEN regexp_full_match(r.closedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN timezone('UTC', try_cast(r.closedate || 'T00:00:00Z' AS TIMESTAMPTZ)) WHEN regexp_full_match(r.closedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(r.closedate, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN r.closedate ELSE r.closedate || 'Z' END AS TIMESTAMPTZ)) WHEN regexp_full_match(r.closedate, '[0-9]+') AND r.closedate::BIGINT <= 9223372036854775 THEN make_timestamp(r.closedate::BIGINT * 1000) END) IS NULL) AS unreadable_closedate,
     count_if(d.is_closed IS NULL) AS unknown_closed_flag
   FROM (SELECT *, is_closed = true AND NOT is_won AND closedate BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-31 23:59:59.999999' AS lost FROM current_deals) d
   JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn FROM deals) WHERE rn = 1) r ON d.id = r.id

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal, InvalidOperation
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,12 +17,11 @@ ISO = re.compile(
 
 
 def python_time(s):
+    """Microseconds since 1970, which also hold times that Python's datetime can't."""
     if s is None:
         return None
-    if re.fullmatch(r"[0-9]{1,15}", s):
-        if int(s) > 253402300799999:
-            return None
-        return datetime(1970, 1, 1) + timedelta(milliseconds=int(s))
+    if re.fullmatch(r"[0-9]+", s):
+        return int(s) * 1000 if int(s) <= 9223372036854775 else None
     if not ISO.fullmatch(s):
         return None
     text = s
@@ -42,18 +40,13 @@ def python_time(s):
         value = datetime.fromisoformat(text)
     except ValueError:
         return None
-    if value.tzinfo is None:
-        return value
-    return value.astimezone(timezone.utc).replace(tzinfo=None)
+    return (value.replace(tzinfo=value.tzinfo or timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
 def python_amount(s):
     if s is None or not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", s):
         return 0.0
-    try:
-        return float(round(Decimal(s), 6))
-    except InvalidOperation:
-        return 0.0
+    return float(s)
 
 
 digits = st.text("0123456789", min_size=1, max_size=2)
@@ -65,7 +58,7 @@ dates = st.builds(
     st.sampled_from(["", ".1", ".123", ".123456"]), st.sampled_from(["", "Z", "+02:00", "-0530", "+01"]),
 )
 texts = st.one_of(
-    dates, st.text("0123456789", min_size=1, max_size=15), st.sampled_from(["", "TBD", "not set", "31/12/2024", "0000-00-00"]),
+    dates, st.text("0123456789", min_size=1, max_size=22), st.sampled_from(["", "TBD", "not set", "31/12/2024", "0000-00-00"]),
     st.text(max_size=12), st.none(),
 )
 
@@ -74,13 +67,13 @@ texts = st.one_of(
 @given(st.lists(texts, min_size=1, max_size=40))
 def test_parse_time_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r[0] for r in df.select(parse_time("v")).collect()]
+    got = [r[0] for r in df.select(F.unix_micros(parse_time("v"))).collect()]
     assert got == [python_time(v) for v in values]
 
 
 numbers = st.one_of(
     st.decimals(allow_nan=False, allow_infinity=False, places=4, min_value=-10**9, max_value=10**9).map(str),
-    st.sampled_from(["", "n/a", "0", "-3.5", ".5", "5.", "1e5", " 1", "1,200", "+7"]), st.text(max_size=6), st.none(),
+    st.sampled_from(["", "n/a", "0", "-3.5", ".5", "5.", "1e5", " 1", "1,200", "+7", "0.12345678", "123456789012345678901234567890.5"]), st.text(max_size=6), st.none(),
 )
 
 
