@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.parse import parse_time
 from revloom.sources.raw import SCHEMAS
+from revloom.streaming.source import FILES_PER_BATCH, read_as_stream
 from revloom.streaming.versioned import VersionedTable
 
 STATE_COLUMNS = ["activity_type", "id", "updated_at", "hs_timestamp", "hs_meeting_start_time"]
@@ -60,11 +61,11 @@ def moved_counts(counts: DataFrame | None, before: DataFrame | None, after: Data
     )
 
 
-def streaming_activity_counts(spark: SparkSession, export_dir: str, root: str, export_files: str = "*",
-                              fmt: str = "parquet", buckets: int = 64) -> DataFrame:
+def streaming_activity_counts(spark: SparkSession, export: str, root: str, fmt: str = "parquet",
+                              buckets: int = 64, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream over the activity export until it is caught up; returns the counts table.
 
-    The export is the files of ``export_dir`` matching the glob ``export_files``.
+    ``export`` is the path of a file, or of a folder of files, of which each micro-batch takes up to ``files_per_batch``.
     """
     state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], buckets)
     counts = VersionedTable(spark, f"{root}/counts", COUNT_KEYS, 1)
@@ -82,13 +83,7 @@ def streaming_activity_counts(spark: SparkSession, export_dir: str, root: str, e
         state.commit(merge_activity_state(before, batch), touched, progress)
         counts.commit(moved_counts(counts.current(), before, state.rows_in(touched)), None, progress)
 
-    stream = (
-        spark.readStream.schema(SCHEMAS["engagements"]).format(fmt)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", export_files)
-        .load(export_dir)
-    )
+    stream = read_as_stream(spark, export, "engagements", fmt, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{root}/_checkpoint")

@@ -1,8 +1,9 @@
 """Apply the deal change feed to the current deals table, in batch or as a stream.
 
 The current version of a deal is the candidate with the greatest
-``updated_at``; on a tie a feed row beats a stored row.  Archived versions
-delete the deal.  The merge is idempotent and order-free: re-applying rows,
+``updated_at``; on a tie a feed row beats a stored row.  A deal whose current
+version is archived is deleted.  The table keeps that version, so an older one that arrives later
+does not bring the deal back.  The merge is idempotent and order-free: re-applying rows,
 receiving them late or in any batch order gives the same table, so a
 restarted job can never double-apply a row.
 """
@@ -14,39 +15,41 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revloom.sources.raw import DEAL_PROPERTIES, SCHEMAS
+from revloom.sources.raw import DEAL_PROPERTIES
+from revloom.streaming.source import FILES_PER_BATCH, read_as_stream
 from revloom.streaming.versioned import VersionedTable
 
 CURRENT_COLUMNS = ["id", "updated_at"] + DEAL_PROPERTIES
 
 
-def merge_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert ``feed`` into ``stored`` by id: newest ``updated_at`` wins, feed wins ties, archived deletes.
+def newest_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest version per id of both, archived ones included; a feed row wins a tie.
 
-    Stored rows are never archived.  One shuffle by id; the window keeps the
-    best candidate per id.
+    One shuffle by id; the window keeps the best candidate per id.
     """
-    stored_rows = stored if stored is not None else feed.sparkSession.createDataFrame([], feed.select(*CURRENT_COLUMNS).schema)
-    candidates = stored_rows.select(*CURRENT_COLUMNS, F.lit(False).alias("archived"), F.lit(0).alias("_source")).unionByName(
-        feed.select(*CURRENT_COLUMNS, F.coalesce(F.col("archived"), F.lit(False)).alias("archived"),
-                    F.lit(1).alias("_source"))
-    )
+    columns = [*CURRENT_COLUMNS, F.coalesce("archived", F.lit(False)).alias("archived")]
+    candidates = stored.select(*columns, F.lit(0).alias("_source")).unionByName(feed.select(*columns, F.lit(1).alias("_source")))
     w = Window.partitionBy("id").orderBy(F.col("updated_at").desc(), F.col("_source").desc())
-    best = candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return best.where(~F.col("archived")).select(*CURRENT_COLUMNS)
+    return candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_source")
+
+
+def without_deleted(versions: DataFrame) -> DataFrame:
+    """The current deals among the newest versions."""
+    return versions.where(~F.col("archived")).select(*CURRENT_COLUMNS)
 
 
 def snapshot_current(deals_raw: DataFrame) -> DataFrame:
     """The snapshot's current version per deal, as raw text."""
     w = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
-    return deals_raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*CURRENT_COLUMNS)
+    return deals_raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(
+        *CURRENT_COLUMNS, F.lit(False).alias("archived")
+    )
 
 
 def _apply(table: VersionedTable, feed: DataFrame, progress: dict) -> None:
     """Merge ``feed`` into the buckets it touches and commit them."""
     touched = table.touched_buckets(feed)
-    stored = table.rows_in(touched)
-    table.commit(merge_versions(stored, feed), touched, progress)
+    table.commit(newest_versions(table.rows_in(touched), feed), touched, progress)
 
 
 def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFrame, root: str,
@@ -56,14 +59,14 @@ def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFram
     A new table starts from the snapshot.  The feed is applied in
     ``batches`` slices of ``synced_at``; each slice rewrites only the id
     buckets it touches and is one committed version recording the last
-    ``synced_at`` applied, so a rerun after a stop skips the slices already
-    committed and applies the rest.
+    ``synced_at`` applied, so a rerun after a stop goes on from there.  Rows of that very time are applied again, which
+    changes nothing, since more of them may have arrived meanwhile; so are rows without a time.
     """
     table = VersionedTable(spark, root, ["id"], buckets)
     if table.last_commit() is None:
         table.commit(snapshot_current(deals_raw), None, {"synced_through": None})
     done = table.progress().get("synced_through")
-    pending = feed if done is None else feed.where(F.col("synced_at") > F.lit(done).cast("timestamp"))
+    pending = feed if done is None else feed.where(F.coalesce(F.col("synced_at") >= F.lit(done).cast("timestamp"), F.lit(True)))
     bounds = ([] if batches <= 1 else _slice_bounds(pending, batches)) + [None]
     lower = None
     for upper in bounds:
@@ -71,11 +74,11 @@ def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFram
         if lower is not None:
             part = part.where(F.col("synced_at") > F.lit(lower).cast("timestamp"))
         if upper is not None:
-            part = part.where(F.col("synced_at") <= F.lit(upper).cast("timestamp"))
+            part = part.where(F.coalesce(F.col("synced_at") <= F.lit(upper).cast("timestamp"), F.lit(lower is None)))
         through = upper or pending.agg(F.max("synced_at").cast("string")).collect()[0][0] or done
         _apply(table, part, {"synced_through": through})
         lower = upper
-    return table.current()
+    return without_deleted(table.current())
 
 
 def _slice_bounds(feed: DataFrame, batches: int) -> list[str]:
@@ -88,11 +91,11 @@ def _slice_bounds(feed: DataFrame, batches: int) -> list[str]:
     ]
 
 
-def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed_dir: str, root: str,
-                        feed_files: str = "*", fmt: str = "parquet", buckets: int = 64) -> DataFrame:
+def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: str, root: str,
+                        fmt: str = "parquet", buckets: int = 64, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the deals table at ``root`` current from the change feed read as a stream.
 
-    The feed is the files of ``feed_dir`` matching the glob ``feed_files``.
+    ``feed`` is the path of a file, or of a folder of files, of which each micro-batch takes up to ``files_per_batch``.
     Stream progress lives in ``root/_checkpoint``; each micro-batch is merged
     into the id buckets it touches and committed with its batch id, and a
     batch id already committed is skipped, so a restart at any point neither
@@ -108,13 +111,7 @@ def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed_dir: str
             return
         _apply(table, batch, {"batch_id": batch_id})
 
-    stream = (
-        spark.readStream.schema(SCHEMAS["deal_updates"]).format(fmt)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", feed_files)
-        .load(feed_dir)
-    )
+    stream = read_as_stream(spark, feed, "deal_updates", fmt, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{root}/_checkpoint")
@@ -122,4 +119,4 @@ def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed_dir: str
         .start()
     )
     query.awaitTermination()
-    return table.current()
+    return without_deleted(table.current())

@@ -29,8 +29,10 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
-        self.buckets = buckets
         self._last: dict | None = None
+        # A table keeps the number of buckets that it was made with.
+        last = self.last_commit()
+        self.buckets = last["buckets"] if last else buckets
 
     def bucket_of(self) -> Column:
         """The bucket of a row, from its key columns."""
@@ -43,7 +45,9 @@ class VersionedTable:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_commits")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         return json.loads(row[0]["record"]) if row else None
@@ -92,11 +96,10 @@ class VersionedTable:
         version = 1 if last is None else last["version"] + 1
         path = f"{self.root}/v={version:06d}"
         out = rows.withColumn(BUCKET, self.bucket_of())
-        out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        try:
-            present = [r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()]
-        except AnalysisException:
-            present = []
+        # Rebalancing splits large buckets over several tasks and files.
+        out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        written = self.spark.read.schema(f"{BUCKET} int").parquet(path)
+        present = [r[0] for r in written.select(BUCKET).distinct().collect()]
         manifest = {} if last is None else {int(k): v for k, v in last["manifest"].items()}
         touched_set = set(range(self.buckets)) if touched is None else set(touched)
         manifest = {k: v for k, v in manifest.items() if k not in touched_set}
@@ -105,6 +108,7 @@ class VersionedTable:
             "version": version,
             "manifest": {str(k): v for k, v in sorted(manifest.items())},
             "schema": rows.schema.json(),
+            "buckets": self.buckets,
             "progress": progress,
         }
         self.spark.createDataFrame([(version, json.dumps(record))], "version long, record string").coalesce(1).write.mode(

@@ -10,8 +10,8 @@ from revloom.operators.scope import Scope
 from revloom.plans.reports import Section, long_rows
 from revloom.session import run_dir
 from revloom.sources.custom import custom_objects
-from revloom.streaming.activity_counts import daily_counts, merge_activity_state
-from revloom.streaming.deal_updates import merge_deal_updates, merge_versions, stream_deal_updates
+from revloom.streaming.activity_counts import daily_counts, merge_activity_state, streaming_activity_counts
+from revloom.streaming.deal_updates import merge_deal_updates, newest_versions, snapshot_current, stream_deal_updates, without_deleted
 from tests.rows import T0, deal, raw
 
 
@@ -33,7 +33,7 @@ def test_merge_rules(spark):
     root = f"{run_dir(spark, 'test_merge')}/deals"
     got = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, root).collect()}
     assert got == {1: "10", 3: "30", 4: "4", 5: "50"}
-    again = {r.id: r.amount for r in merge_versions(merge_versions(snap, feed), feed).collect()}
+    again = {r.id: r.amount for r in without_deleted(newest_versions(newest_versions(snapshot_current(snap), feed), feed)).collect()}
     assert again == got
     batched = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, f"{root}-b", batches=3).collect()}
     assert batched == got
@@ -46,13 +46,40 @@ def test_stream_matches_batch_merge_and_restarts(spark, data_root):
     snap = spark.read.parquet(f"{source}/deals.parquet")
     feed = spark.read.parquet(f"{source}/deal_updates.parquet")
     root = f"{run_dir(spark, 'test_stream')}/deals"
-    streamed = stream_deal_updates(spark, snap, source, root, feed_files="deal_updates.parquet")
+    streamed = stream_deal_updates(spark, snap, f"{source}/deal_updates.parquet", root)
     batch = merge_deal_updates(spark, snap, feed, f"{run_dir(spark, 'test_stream_batch')}/deals")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-    restarted = stream_deal_updates(spark, snap, source, root, feed_files="deal_updates.parquet")
+    restarted = stream_deal_updates(spark, snap, f"{source}/deal_updates.parquet", root)
     assert restarted.count() == batch.count()
 
 
+def test_deleted_deals_stay_deleted(spark):
+    snap = raw(spark, "deals", [deal(1, amount="1"), deal(2, amount="2")])
+    gone = _feed(spark, [deal(1, updated_at=T0 + timedelta(days=9), archived=True)])
+    # An older version that arrives later, and a row of the very time that was applied last.
+    late = _feed(spark, [deal(1, amount="5", updated_at=T0 + timedelta(days=3), synced_at=T0 + timedelta(days=60)),
+                         deal(2, amount="7", updated_at=T0 + timedelta(days=1))])
+    root = run_dir(spark, "test_deleted")
+    assert [r.id for r in merge_deal_updates(spark, snap, gone, f"{root}/a", buckets=4).collect()] == [2]
+    # The table keeps its own number of buckets.
+    again = merge_deal_updates(spark, snap, gone.unionByName(late), f"{root}/a", buckets=16)
+    assert [(r.id, r.amount) for r in again.collect()] == [(2, "7")]
+    for part in (gone, late):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/feed.parquet")
+        streamed = stream_deal_updates(spark, snap, f"{root}/feed.parquet", f"{root}/s", buckets=4)
+    assert [(r.id, r.amount) for r in streamed.collect()] == [(2, "7")]
+
+
+def test_streams_read_folders_many_files_at_a_time(spark):
+    root = run_dir(spark, "test_folders")
+    rows = raw(spark, "engagements", [{"id": i, "activity_type": "calls", "hs_timestamp": "2025-01-01"} for i in range(12)])
+    rows.repartition(6).write.parquet(f"{root}/engagements.parquet")
+    counts = streaming_activity_counts(spark, f"{root}/engagements.parquet", f"{root}/out", buckets=2).collect()
+    assert [(r.activity_type, r.activity_count) for r in counts] == [("calls", 12)]
+    commits = spark.read.option("recursiveFileLookup", "true").json(f"{root}/out/counts/_commits")
+    assert commits.count() == 1
+
+
 def test_activity_state_moves_counts(spark):
     first = raw(spark, "engagements", [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-01-01T10:00:00Z"},
                                        {"id": 2, "activity_type": "meetings", "hs_meeting_start_time": "2025-01-01"}])
@@ -121,7 +148,7 @@ def test_activity_stream_moves_counts_across_batches(spark):
          {"id": 2, "activity_type": "calls", "hs_timestamp": "2025-01-01T11:00:00Z"},
          {"id": 3, "activity_type": "meetings", "hs_meeting_start_time": "2025-01-01"}],
     ])
-    out = streaming_activity_counts(spark, folder, run_dir(spark, "test_activity_stream"), export_files="*.parquet")
+    out = streaming_activity_counts(spark, folder, run_dir(spark, "test_activity_stream"), files_per_batch=1)
     got = sorted((r.activity_type, str(r.activity_day), r.activity_count) for r in out.collect())
     assert got == [("calls", "2025-01-01", 1), ("calls", "2025-01-03", 1), ("meetings", "2025-01-01", 1)]
 
@@ -137,6 +164,6 @@ def test_counts_rebuilt_when_stopped_between_commits(spark):
     # The state took batch 0 but the counts were never written: a stop between the two commits.
     state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], 64)
     state.commit(merge_activity_state(None, raw(spark, "engagements", rows)), None, {"batch_id": 0})
-    out = streaming_activity_counts(spark, folder, root, export_files="*.parquet")
+    out = streaming_activity_counts(spark, folder, root)
     assert [(r.activity_type, str(r.activity_day), r.activity_count) for r in out.collect()] == [("calls", "2025-02-01", 1)]
     assert daily_counts(state.current()).count() == 1
