@@ -10,6 +10,8 @@ other scopes and parameters.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from revloom.operators import filters as flt
 from revloom.operators import enrich, links, search
 from revloom.operators import periods
 from revloom.operators.scope import Scope, utc
-from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, team
+from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, targets, team
 from revloom.sources.tables import CrmTables
 
 STANDARD_SCOPE = Scope.calendar_year(2025, as_of=utc(2025, 12, 15))
@@ -466,8 +468,7 @@ def stream_deal_updates(spark: SparkSession, source: str) -> DataFrame:
     from revloom.streaming.deal_updates import stream_deal_updates as stream
 
     t = tables(spark, source)
-    return stream(spark, t.raw("deals"), t.path, f"{run_dir(spark, 'stream_deal_updates')}/deals",
-                  feed_files="deal_updates.parquet")
+    return stream(spark, t.raw("deals"), f"{t.path}/deal_updates.parquet", f"{run_dir(spark, 'stream_deal_updates')}/deals")
 
 
 def streaming_activity_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -475,30 +476,37 @@ def streaming_activity_counts(spark: SparkSession, source: str) -> DataFrame:
     from revloom.streaming.activity_counts import streaming_activity_counts as counts
 
     t = tables(spark, source)
-    return counts(spark, t.path, run_dir(spark, "streaming_activity_counts"), export_files="engagements.parquet")
+    return counts(spark, f"{t.path}/engagements.parquet", run_dir(spark, "streaming_activity_counts"))
 
 
 # ---- reports and questions --------------------------------------------------------------------
 
-def report_table_path(spark: SparkSession) -> str:
-    """The shared report table, partitioned by report."""
+def report_table_path(spark: SparkSession, source: str, scope: Scope = STANDARD_SCOPE, pipeline: str | None = None) -> str:
+    """The shared report table of one source, period and pipeline, partitioned by report."""
     from revloom.session import shared_dir
 
-    return f"{shared_dir(spark)}/revloom/report_table"
+    named = hashlib.sha256(repr((source.rstrip("/"), scope, pipeline)).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/revloom/report_table/{named}"
+
 
+def run_reports(spark: SparkSession, source: str, reports: list[str] | None = None, scope: Scope = STANDARD_SCOPE,
+                pipeline: str | None = None) -> DataFrame:
+    """Compute the given reports (all nine by default), write them to the report table and read them back.
 
-def run_reports(spark: SparkSession, source: str, reports: list[str] | None = None) -> DataFrame:
-    """Compute the given reports (all nine by default), write them to the report table and read them back."""
+    ``pipeline`` limits all deals to one sales process by its name; a name that none has is an error.
+    """
     from revloom.plans.reports import REPORTS, all_report_rows
     from revloom.session import run_dir
     from revloom.sources.sinks import read_reports, write_reports
     from revloom.sources.tables import materialize, tables_to_write
 
     reports = reports or REPORTS
-    typed = materialize(tables(spark, source), run_dir(spark, "report_inputs"), tables_to_write(reports))
-    rows = all_report_rows(typed, STANDARD_SCOPE, reports)
-    path = report_table_path(spark)
-    write_reports(rows, path)
+    t = tables(spark, source)
+    if pipeline:
+        t.deals = flt.scope_to_pipeline(t.deals, t.stages, pipeline, strict=True)
+    typed = materialize(t, run_dir(spark, "report_inputs"), tables_to_write(reports))
+    path = report_table_path(spark, source, scope, pipeline)
+    write_reports(all_report_rows(typed, scope, reports), path, reports)
     return read_reports(spark, path, reports)
 
 
@@ -545,22 +553,20 @@ def write_reports(spark: SparkSession, source: str) -> DataFrame:
 def classify_questions(spark: SparkSession, source: str) -> DataFrame:
     from revloom.plans.questions import classify_questions as classify
 
-    return classify(tables(spark, source).raw("questions"))
+    t = tables(spark, source)
+    return classify(t.raw("questions"), t.raw("question_terms"))
 
 
 def answer_questions(spark: SparkSession, source: str) -> DataFrame:
-    """Only the reports some question routes to are computed (at most nine names are collected)."""
+    """One answer per question.  Only the reports that some question needs are computed (at most nine names are collected)."""
     from revloom.plans.questions import answer_questions as answer
-    from revloom.plans.questions import classify_questions as classify
+    from revloom.plans.questions import with_headline
+    from revloom.sources.sinks import REPORT_SCHEMA
 
-    classified = classify(tables(spark, source).raw("questions"))
-    routed = sorted(r[0] for r in classified.select("report_type").where(F.col("report_type").isNotNull())
-                    .distinct().collect())
-    if not routed:
-        empty = spark.createDataFrame([], "report string, section string, label string, currency string, "
-                                          "metric string, value double, display string")
-        return answer(classified, empty)
-    return answer(classified, run_reports(spark, source, routed))
+    classified = classify_questions(spark, source)
+    needed = with_headline(classified).select("headline.report").na.drop().distinct().collect()
+    rows = run_reports(spark, source, sorted(r.report for r in needed)) if needed else spark.createDataFrame([], REPORT_SCHEMA)
+    return answer(classified, rows)
 
 
 # ---- further analyses of the same tables ------------------------------------------------------
@@ -586,3 +592,12 @@ def deals_created_trend(spark: SparkSession, source: str) -> DataFrame:
 def revenue_by_lead_source(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     return revenue.revenue_by_lead_source(t.deals, t.associations, t.contacts, STANDARD_SCOPE)
+
+
+def quota_attainment(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return targets.quota_attainment(t.raw("quotas"), t.deals, t.owners)
+
+
+def net_revenue_retention(spark: SparkSession, source: str) -> DataFrame:
+    return targets.net_revenue_retention(tables(spark, source).raw("account_mrr"), 2025)

@@ -108,7 +108,6 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
     Where several sections share an input, that input is aggregated once and
     written, so each report scans each fact table once.
     """
-    d, o, s, a = t.deals, t.owners, t.stages, t.associations
     if report == "executive":
         # All six sections come from one per-currency aggregation of the deals.
         summary = _shared_summary(t, scope)
@@ -124,9 +123,9 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
         summary = _shared_summary(t, scope)
         return [
             Section("open_deal_value", deal_metrics.open_value_from_summary(summary), ["currency"]),
-            Section("open_value_by_stage", deal_metrics.open_value_by_stage(d, s), ["pipeline", "dealstage", "currency"]),
+            Section("open_value_by_stage", deal_metrics.open_value_by_stage(t.deals, t.stages), ["pipeline", "dealstage", "currency"]),
             Section("win_rate", deal_metrics.win_rate_from_summary(summary), []),
-            Section("sales_cycle_length", deal_metrics.sales_cycle_length(d, scope), []),
+            Section("sales_cycle_length", deal_metrics.sales_cycle_length(t.deals, scope), []),
             Section("sales_velocity", deal_metrics.velocity_from_summary(summary), []),
         ]
     if report == "revenue":
@@ -135,7 +134,7 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
         any_recurring = recurring.agg(F.max(F.greatest(F.col("mrr"), F.col("arr"))).alias("_m")).scalar()
         return [
             Section("closed_revenue", deal_metrics.closed_revenue_from_summary(summary), ["currency"]),
-            Section("revenue_by_owner", revenue.revenue_by_owner(d, o, scope), ["hs_owner_id", "currency"]),
+            Section("revenue_by_owner", revenue.revenue_by_owner(t.deals, t.owners, scope), ["hs_owner_id", "currency"]),
             Section("recurring_revenue", recurring.where(F.coalesce(any_recurring > 0, F.lit(False))), ["currency"]),
         ]
     if report == "funnel":
@@ -146,34 +145,34 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
             Section("lead_source_breakdown", funnel.lead_source_breakdown(t.contacts, scope), ["hs_analytics_source"]),
         ]
     if report == "team":
-        return [Section("rep_scorecard", team.rep_scorecard(d, o, scope), ["hs_owner_id", "currency"])]
+        return [Section("rep_scorecard", team.rep_scorecard(t.deals, t.owners, scope), ["hs_owner_id", "currency"])]
     if report == "closed_lost":
-        summary = _written_once(lost.lost_summary(d, a, scope), "lost_summary")
+        summary = _written_once(lost.lost_summary(t.deals, t.associations, scope), "lost_summary")
         return [
-            Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, o), ["currency", "hs_owner_id"]),
+            Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, t.owners), ["currency", "hs_owner_id"]),
             Section("lost_by_reason", lost.lost_by_reason_from_summary(summary), ["currency", "reason"]),
             Section("lost_totals", lost.lost_totals_from_summary(summary), ["currency"]),
             Section("lost_data_quality", lost.lost_data_quality_from_summary(summary), []),
         ]
     if report == "forecast":
-        buckets = _written_once(forecast.assign_forecast_buckets(d, s, o, scope), "forecast_buckets")
+        buckets = _written_once(forecast.assign_forecast_buckets(t.deals, t.stages, t.owners, scope), "forecast_buckets")
         return [
             Section("forecast_bucket_totals", forecast.forecast_bucket_totals(buckets), ["bucket", "currency"]),
             Section("forecast_pivot", forecast.forecast_pivot(forecast.forecast_buckets_by_rep(buckets)),
                     ["currency", "rep_name"]),
         ]
     if report == "meetings":
-        frame = _written_once(meetings.closed_deal_meetings(d, a, t.engagements, scope), "deal_meetings")
+        frame = _written_once(meetings.closed_deal_meetings(t.deals, t.associations, t.engagements, scope), "deal_meetings")
         return [
-            Section("meetings_by_rep", meetings.meetings_by_rep_from_frame(frame, o), ["rep_name"]),
+            Section("meetings_by_rep", meetings.meetings_by_rep_from_frame(frame, t.owners), ["rep_name"]),
             Section("meeting_summary", meetings.meeting_summary_from_frame(frame), []),
-            Section("effort_sinks", meetings.effort_sinks_from_frame(frame, o), ["id"]),
+            Section("effort_sinks", meetings.effort_sinks_from_frame(frame, t.owners), ["id"]),
         ]
     if report == "activity":
         counts = _written_once(activity.activity_counts(activities_in_period(t.engagements, scope)), "activity_counts")
         return [
             Section("activity_summary", activity.activity_summary_from_counts(counts), ["activity_type"]),
-            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner_from_counts(counts, o)),
+            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner_from_counts(counts, t.owners)),
                     ["owner_name"]),
         ]
     raise ValueError(f"unknown report: {report}")

@@ -129,6 +129,26 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("asked_by", T.StringType()),
         T.StructField("text", T.StringType()),
     ]),
+    "question_terms": T.StructType([
+        T.StructField("term_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("term", T.StringType()),
+    ]),
+    "quotas": T.StructType([
+        T.StructField("owner_id", T.LongType()),
+        T.StructField("period_start", T.TimestampType()),
+        T.StructField("period_end", T.TimestampType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]),
+    "account_mrr": T.StructType([
+        T.StructField("company_id", T.LongType()),
+        T.StructField("taken_at", T.TimestampType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("mrr", T.StringType()),
+    ]),
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["report", "section", "label", "currency", "metric", "value", "display"]
+REPORT_SCHEMA = "report string, section string, label string, currency string, metric string, value double, display string"
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
@@ -20,14 +21,16 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, fmt:
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def write_reports(rows: DataFrame, path: str) -> None:
-    """Write report rows into the report table at ``path``, partitioned by report.
+def write_reports(rows: DataFrame, path: str, reports: list[str]) -> None:
+    """Write the rows of ``reports`` into the report table at ``path``, partitioned by report.
 
-    Only the partitions of the reports present in ``rows`` are replaced, so
-    rerunning one report leaves the others as they were.
+    Exactly the partitions of ``reports`` are replaced, also where a report has no rows now, so rerunning one leaves
+    the others as they were.  Each partition holds one row without a section, which marks it as written.
     """
+    rows = rows.select(*REPORT_COLUMNS)
+    marks = rows.sparkSession.createDataFrame([(r, *[None] * (len(REPORT_COLUMNS) - 1)) for r in reports], REPORT_SCHEMA)
     (
-        rows.select(*REPORT_COLUMNS)
+        rows.unionByName(marks)
         .repartition("report")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -38,7 +41,7 @@ def write_reports(rows: DataFrame, path: str) -> None:
 
 def read_reports(spark: SparkSession, path: str, reports: list[str] | None = None) -> DataFrame:
     """The report table, optionally only some reports (read by partition)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(REPORT_SCHEMA).parquet(path).where(F.col("section").isNotNull())
     if reports is not None:
         df = df.where(F.col("report").isin(reports))
     return df.select(*REPORT_COLUMNS)

@@ -94,9 +94,9 @@ def tables_to_write(reports: list[str]) -> list[str]:
         for name, n in REPORT_SCANS[r].items():
             scans[name] = scans.get(name, 0) + n
     return sorted(name for name, n in scans.items() if n > 1)
-SORT_KEYS = {"deals": ["closedate"], "contacts": ["createdate"], "engagements": ["activity_type"]}
 
 
+SORT_KEYS = {"deals": ["closedate"], "contacts": ["createdate"], "engagements": ["activity_type"]}
 TABLES = ["deals", "contacts", "companies", "engagements", "owners", "stages", "associations"]
 
 
@@ -106,16 +106,14 @@ def materialize(t: CrmTables, root: str, names: list[str] | None = None) -> CrmT
     Jobs that run many metrics over the same tables (the reports) use this so
     the conforming shuffle runs once; the written Parquet keeps column pruning
     and filter pushdown for every later scan, and cuts the lineage.  Tables
-    not named are taken from ``t`` unchanged; by default all are written, in
+    not named are read as ``t`` reads them, once they are asked for; by default all are written, in
     the layout ``CrmTables.from_typed(spark, root)`` reads later.
     """
     from revloom.sources.sinks import write_table
 
     out = CrmTables(t.spark, t.path, typed=t.typed, fmt=t.fmt)
     names = TABLES if names is None else names
-    for name in TABLES:
-        if name in names:
-            out.__dict__[name] = write_table(getattr(t, name), f"{root}/{name}", sort_by=SORT_KEYS.get(name))
-        else:
-            out.__dict__[name] = getattr(t, name)
+    out.__dict__.update({name: t.__dict__[name] for name in TABLES if name in t.__dict__})
+    for name in names:
+        out.__dict__[name] = write_table(getattr(t, name), f"{root}/{name}", sort_by=SORT_KEYS.get(name))
     return out

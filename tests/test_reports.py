@@ -8,7 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from revloom import jobs
+from revloom.operators.scope import Scope, utc
 from revloom.plans.reports import REPORTS
+from revloom.session import run_dir
+from revloom.sources.sinks import read_reports
+from tests.rows import deal, raw
 
 
 @pytest.fixture(scope="module")
@@ -74,11 +78,28 @@ def test_section_values_match_their_query(spark, source, report_rows, report, se
 
 def test_rerunning_one_report_keeps_the_others(spark, source, report_rows):
     jobs.team_report(spark, source)
-    table = spark.read.parquet(jobs.report_table_path(spark))
+    table = read_reports(spark, jobs.report_table_path(spark, source))
     assert {r.report for r in table.select("report").distinct().collect()} == set(REPORTS)
     assert table.where(F.col("report") == "team").count() == sum(1 for r in report_rows if r["report"] == "team")
 
 
+def test_reports_of_one_pipeline_and_quarter(spark):
+    source = run_dir(spark, "test_scoped_reports")
+    raw(spark, "stage_defs", [{"object_type": "deals", "pipeline_id": p, "pipeline_label": f"{p} sales", "stage_id": "won", "pipeline_order": 1} for p in ("a", "b")]).write.parquet(f"{source}/stage_defs.parquet")
+    raw(spark, "owners", []).write.parquet(f"{source}/owners.parquet")
+    deals = [deal(1, pipeline="a", amount="10"), deal(2, pipeline="b", amount="20"), deal(3, pipeline="a", amount="40", closedate="2025-09-01")]
+    raw(spark, "deals", deals).write.parquet(f"{source}/deals.parquet")
+    quarter = Scope(utc(2025, 4, 1), utc(2025, 6, 30, 23, 59, 59), as_of=utc(2025, 7, 1))
+    rows = jobs.run_reports(spark, source, ["revenue"], quarter, "A Sales").where("metric = 'total_revenue' AND section = 'closed_revenue'")
+    assert [r.value for r in rows.collect()] == [10.0]
+    with pytest.raises(ValueError, match="no pipeline"):
+        jobs.run_reports(spark, source, ["revenue"], quarter, "c")
+    # A report that is empty now leaves nothing of its earlier rows.
+    assert jobs.team_report(spark, source).count() > 0
+    raw(spark, "deals", []).write.mode("overwrite").parquet(f"{source}/deals.parquet")
+    assert jobs.team_report(spark, source).count() == 0
+
+
 def test_approximate_median_within_rank_bound(spark, source):
     exact = jobs.first_meeting_to_close(spark, source).where(F.col("days_to_close").isNotNull()).collect()
     approx = jobs.approx_meeting_to_close_median(spark, source).collect()[0]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from revloom.operators.search import Filter, count_objects, search_objects
+from revloom.operators.search import Filter, count_objects, search_objects, search_predicate
 from revloom.plans.questions import answer_questions, classify_questions
 from revloom.sources.conform import conform_deals
+from revloom.sources.sinks import REPORT_SCHEMA
 from tests.rows import deal, raw
 
 
@@ -56,28 +57,45 @@ def test_unknown_operator_or_property_fails(deals):
         search_objects(deals, [[Filter("nope", "EQ", 1)]])
 
 
-def test_question_routing(spark):
-    # Made-up questions typed by users.
-    q = raw(spark, "questions", [
-        {"question_id": 1, "text": "How many calls did the team make?"},
-        {"question_id": 2, "text": "What's our win rate?"},
-        {"question_id": 3, "text": "show office party for last quarter"},
-        {"question_id": 4, "text": None},
-        {"question_id": 5, "text": "  FORECAST commit vs best case  "},
-        {"question_id": 6, "text": "pipeline revenue"},
-    ])
-    got = {r.question_id: r for r in classify_questions(q).collect()}
-    assert (got[1].report_type, got[1].confidence) == ("activity", "high")
-    assert got[1].matched_keywords == ["team", "calls"]
-    assert (got[2].report_type, got[2].metric, got[2].matched_keywords) == ("executive", "win_rate", ["win rate"])
-    assert (got[3].report_type, got[3].confidence, got[3].matched_keywords) == (None, "low", [])
-    assert got[4].report_type is None
-    assert (got[5].report_type, got[5].score) == ("forecast", 3)
-    assert got[6].report_type == "pipeline"
-    rows = spark.createDataFrame(
-        [("activity", "activity_summary", "calls", "", "activity_count", 3.0, "3")],
-        "report string, section string, label string, currency string, metric string, value double, display string",
-    )
-    answers = {r.question_id: r for r in answer_questions(classify_questions(q), rows).collect()}
-    assert answers[1].section == "activity_summary" and answers[3].section == "fallback"
-    assert 2 not in answers or answers[2].section != "fallback"
+# Made-up questions typed by users, with the report and metric that each should lead to.
+ASKED = [
+    ("How many PHONE calls last week?", "activity", None),
+    ("why did we lose these", "closed_lost", None),
+    ("numbers for the board", "executive", None),
+    ("  Commit vs best case  ", "forecast", None),
+    ("which source brings subscribers", "funnel", None),
+    ("demo count", "meetings", None),
+    ("what is still open per stage", "pipeline", None),
+    ("Umsatz im Juni", "revenue", None),
+    ("top performer", "team", None),
+    ("Gewinnquote?", "executive", "win_rate"),
+    ("office party", None, None),
+    (None, None, None),
+    ("revenue per stage", "pipeline", None),
+]
+TERMS = {
+    "report": {"activity": ["Phone"], "closed_lost": ["lose"], "executive": ["board"], "forecast": ["commit", "Best Case"], "funnel": ["source"],
+               "meetings": ["demo"], "pipeline": ["stage", "still open"], "revenue": ["revenue", "Umsatz"], "team": ["performer", " ", None]},
+    "metric": {"win_rate": ["gewinnquote"]},
+}
+
+
+def test_questions_get_a_report_and_one_answer(spark):
+    questions = raw(spark, "questions", [{"question_id": i, "text": text} for i, (text, _, _) in enumerate(ASKED)])
+    terms = raw(spark, "question_terms", [{"kind": k, "name": n, "term": t} for k, names in TERMS.items() for n, ts in names.items() for t in ts])
+    classified = classify_questions(questions, terms)
+    got = {r.question_id: r for r in classified.collect()}
+    assert [(got[i].report_type, got[i].metric) for i in range(len(ASKED))] == [(r, m) for _, r, m in ASKED]
+    assert got[3].matched_keywords == ["best case", "commit"] and got[3].score == 2 and got[10].confidence == "low"
+    figures = [("team", "rep_scorecard", "Ann", "USD", "closed_won_revenue", 5.0, "$5"), ("team", "rep_scorecard", "Bo", "USD", "closed_won_revenue", 9.0, "$9"),
+               ("pipeline", "win_rate", "", "", "win_rate", 40.0, "40.0%")]
+    answers = {r.question_id: r for r in answer_questions(classified, spark.createDataFrame(figures, REPORT_SCHEMA)).collect()}
+    assert len(answers) == len(ASKED)
+    assert (answers[8].label, answers[8].display) == ("Bo", "$9")
+    assert (answers[9].metric, answers[9].value) == ("win_rate", 40.0)
+    assert answers[10].display.startswith("No report") and answers[0].display.startswith("No data")
+
+
+def test_tokens_ignore_case_beyond_ascii(spark):
+    rows = spark.createDataFrame([("Grande ÉCOLE",), ("écoles",)], "v string")
+    assert rows.where(search_predicate([[Filter("v", "CONTAINS_TOKEN", "école")]], rows.schema)).count() == 1
