@@ -76,23 +76,27 @@ def fair_mix(
     never taken.  Reruns agree; repeated rows count as separate documents.
     """
     hashed = F.xxhash64(F.lit("mix"), F.col(key))
+    # Never null, so that windows and the join below share one shuffle of the texts.
+    queue = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     rows = docs.select(
         F.col(key).alias("key"),
         F.col(source).alias("source"),
+        queue.alias("queue"),
         F.struct(*[F.col(c) for c in keep] or [F.lit(None).alias("nothing")]).alias("kept"),
         word_count(F.col(text)).alias("size"),
         hashed.alias("hash"),
         F.pmod(hashed, F.lit(BUCKETS)).cast("int").alias("bucket"),
     )
-    buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "mix_buckets")
+    buckets = stored(rows.groupBy("source", "queue", "bucket").agg(F.sum("size").alias("words")), "mix_buckets")
     targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share)
     starts = buckets.select(
         F.col("source").alias("of"),
-        F.col("bucket").alias("part"),
-        (F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")).alias("start"),
+        "queue",
+        "bucket",
+        (F.sum("words").over(Window.partitionBy("queue").orderBy("bucket")) - F.col("words")).alias("start"),
     )
-    places = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
-    inside = Window.partitionBy("source", "bucket").orderBy("hash", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    places = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source", "of")
+    inside = Window.partitionBy("queue", "bucket").orderBy("hash", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
     quota = F.round("target").cast("long")
 
     def served(turn: int) -> Column:
@@ -102,7 +106,7 @@ def fair_mix(
 
     return (
         rows.withColumn("inside", F.sum("size").over(inside))
-        .join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("part")))
+        .join(places, ["queue", "bucket"])
         .withColumn("end", F.col("start") + F.col("inside"))
         .select("key", "kept", "size", "source_size", "target", F.array_compact(F.array(*[served(i) for i in range(PASSES)])).alias("served"))
     )
