@@ -67,7 +67,7 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes from each document, in mix order."""
     plan = fair_mix(_documents(spark, source_dir), MIX_WEIGHTS, MIX_SHARE)
     taken = F.aggregate("served", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    return plan.orderBy(F.get("served", F.lit(0))["finish"].asc_nulls_last()).select(
+    return plan.orderBy(F.get("served", F.lit(0))["finish"].asc_nulls_last(), "key").select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), F.get("served", F.lit(0))["finish"].alias("finish")
     )
 
