@@ -340,12 +340,12 @@ def lead_source_breakdown(spark: SparkSession, source: str) -> DataFrame:
 # ---- activity and meetings --------------------------------------------------------------------
 
 def activity_summary(spark: SparkSession, source: str) -> DataFrame:
-    return activity.activity_summary(activities_in_period(spark, source))
+    return activity.activity_summary(activity.activity_counts(tables(spark, source).engagements, STANDARD_SCOPE))
 
 
 def activities_by_owner(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
-    return activity.activities_by_owner(flt.activities_in_period(t.engagements, STANDARD_SCOPE), t.owners)
+    return activity.activities_by_owner(activity.activity_counts(t.engagements, STANDARD_SCOPE), t.owners)
 
 
 def activity_pivot(spark: SparkSession, source: str) -> DataFrame:

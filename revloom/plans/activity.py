@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.operators.enrich import with_owner_name
+from revloom.operators.filters import main_activity_date
+from revloom.operators.scope import Scope
 from revloom.sources.raw import ACTIVITY_TYPES
 
 
-def activity_summary(activities: DataFrame) -> DataFrame:
+def activity_counts(engagements: DataFrame, scope: Scope) -> DataFrame:
+    """Activities of the period per owner and type, ``n``, null owners included.
+
+    Same rule as ``activities_in_period``: a type without any main date in the period is counted by its
+    modified date.  Both are counted in one pass, and the choice per type is made on the counts.
+    """
+    counts = (
+        engagements.where(F.col("activity_type").isin(ACTIVITY_TYPES))
+        .groupBy("hs_owner_id", "activity_type")
+        .agg(
+            F.count_if(scope.contains(main_activity_date())).alias("dated"),
+            F.count_if(scope.contains("hs_lastmodifieddate")).alias("modified"),
+        )
+    )
+    # At this point a type has one row per owner, so the window stays small however many activities there are.
+    dated = F.sum("dated").over(Window.partitionBy("activity_type"))
+    chosen = F.when(dated > 0, F.col("dated")).otherwise(F.col("modified"))
+    return counts.select("hs_owner_id", "activity_type", chosen.alias("n")).where("n > 0")
+
+
+def activity_summary(counts: DataFrame) -> DataFrame:
     """Count per activity type present, plus a 'total' row that is always there (0 on empty input).
 
-    ``rollup`` gives the per-type rows and the grand total in one aggregation.
+    ``counts`` comes from ``activity_counts``.  ``rollup`` gives the per-type rows and the grand total in one aggregation.
     On empty input it gives no rows, so its result is outer-joined to a
     one-row 'total' literal; the join touches only the aggregated rows.
     """
-    rolled = activities.rollup("activity_type").agg(
-        F.count("*").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
+    rolled = counts.rollup("activity_type").agg(
+        F.sum("n").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
     ).select(
         F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("activity_type")).alias("activity_type"),
         "activity_count",
     )
-    total = activities.sparkSession.createDataFrame([("total",)], "activity_type string")
+    total = counts.sparkSession.createDataFrame([("total",)], "activity_type string")
     joined = rolled.join(total.withColumn("_t", F.lit(True)), "activity_type", "full_outer")
     return joined.select("activity_type", F.coalesce(F.col("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
 
 
-def activities_by_owner(activities: DataFrame, owners: DataFrame) -> DataFrame:
+def activities_by_owner(counts: DataFrame, owners: DataFrame) -> DataFrame:
     """Count per (owner, type) with the owner's name, else the raw owner text; null owners dropped."""
-    agg = (
-        activities.where(F.col("hs_owner_id").isNotNull())
-        .groupBy("hs_owner_id", "activity_type")
-        .agg(F.count("*").cast("bigint").alias("activity_count"))
+    agg = counts.where(F.col("hs_owner_id").isNotNull()).select(
+        "hs_owner_id", "activity_type", F.col("n").cast("bigint").alias("activity_count")
     )
     return with_owner_name(agg, owners, "raw").select("hs_owner_id", "activity_type", "activity_count", "owner_name")
 
@@ -64,29 +84,3 @@ def deal_activity_counts(deals: DataFrame, associations: DataFrame) -> DataFrame
     cols = [F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in ACTIVITY_TYPES]
     total = sum((F.coalesce(F.col(t), F.lit(0)) for t in ACTIVITY_TYPES), F.lit(0)).cast("bigint")
     return joined.select("id", *cols, total.alias("total_activities"))
-
-
-def activity_counts(activities: DataFrame) -> DataFrame:
-    """Activities per (owner, type), null owners included: the shared input of the activity sections."""
-    return activities.groupBy("hs_owner_id", "activity_type").agg(F.count("*").alias("n"))
-
-
-def activity_summary_from_counts(counts: DataFrame) -> DataFrame:
-    """``activity_summary`` from per-(owner, type) counts."""
-    rolled = counts.rollup("activity_type").agg(
-        F.sum("n").cast("bigint").alias("activity_count"), F.grouping("activity_type").alias("_g")
-    ).select(
-        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("activity_type")).alias("activity_type"),
-        "activity_count",
-    )
-    total = counts.sparkSession.createDataFrame([("total",)], "activity_type string")
-    joined = rolled.join(total.withColumn("_t", F.lit(True)), "activity_type", "full_outer")
-    return joined.select("activity_type", F.coalesce(F.col("activity_count"), F.lit(0)).cast("bigint").alias("activity_count"))
-
-
-def activities_by_owner_from_counts(counts: DataFrame, owners: DataFrame) -> DataFrame:
-    """``activities_by_owner`` from per-(owner, type) counts."""
-    agg = counts.where(F.col("hs_owner_id").isNotNull()).select(
-        "hs_owner_id", "activity_type", F.col("n").cast("bigint").alias("activity_count")
-    )
-    return with_owner_name(agg, owners, "raw").select("hs_owner_id", "activity_type", "activity_count", "owner_name")

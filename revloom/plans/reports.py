@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revloom.functions.money import format_money
-from revloom.operators.filters import activities_in_period
 from revloom.operators.scope import Scope
 from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, team
 from revloom.session import run_dir
@@ -169,10 +168,10 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
             Section("effort_sinks", meetings.effort_sinks_from_frame(frame, t.owners), ["id"]),
         ]
     if report == "activity":
-        counts = _written_once(activity.activity_counts(activities_in_period(t.engagements, scope)), "activity_counts")
+        counts = _written_once(activity.activity_counts(t.engagements, scope), "activity_counts")
         return [
-            Section("activity_summary", activity.activity_summary_from_counts(counts), ["activity_type"]),
-            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner_from_counts(counts, t.owners)),
+            Section("activity_summary", activity.activity_summary(counts), ["activity_type"]),
+            Section("activity_pivot", activity.activity_pivot(activity.activities_by_owner(counts, t.owners)),
                     ["owner_name"]),
         ]
     raise ValueError(f"unknown report: {report}")

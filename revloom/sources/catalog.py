@@ -1,13 +1,12 @@
 """The CRM catalog: profiling properties found in records, and a per-type summary.
 
-Profiling unpivots every property of every current record into
-(object_type, name, value) rows and aggregates them with partial (map-side)
-aggregation, so the shuffle carries one small row per task and property.
+Profiling counts the filled values of all properties of a table in one aggregation over its current
+records, and turns the few resulting rows into one row per property.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.sources.raw import (
@@ -24,49 +23,59 @@ def _filled(value: F.Column) -> F.Column:
     return value.isNotNull() & (value != "")
 
 
-def _profile_columns(current: DataFrame, object_type: F.Column, names: list[str]) -> DataFrame:
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), _filled(F.col(n)).alias("filled")) for n in names
-    ]))
-    return current.select(object_type.alias("object_type"), cells.alias("c")).select("object_type", "c.name", "c.filled")
+def _type_profile(current: DataFrame, object_type: F.Column, properties: dict[str, list[str]]) -> DataFrame:
+    """Record and fill counts of the properties that each type has, from one aggregation over the records.
 
-
-def property_profile(
-    deals: DataFrame, contacts: DataFrame, companies: DataFrame, engagements: DataFrame, custom_records: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(per-property fill counts, per-type record counts) over current raw records."""
-    parts = [
-        _profile_columns(latest_version(deals, ["id"]), F.lit("deals"), DEAL_PROPERTIES),
-        _profile_columns(latest_version(contacts, ["id"]), F.lit("contacts"), CONTACT_PROPERTIES),
-        _profile_columns(latest_version(companies, ["id"]), F.lit("companies"), COMPANY_PROPERTIES),
-    ]
-    acts = latest_version(engagements, ["activity_type", "id"])
-    for activity_type, own in ACTIVITY_TYPE_PROPERTIES.items():
-        names = COMMON_ACTIVITY_PROPERTIES + own
-        parts.append(_profile_columns(acts.where(F.col("activity_type") == activity_type), F.lit(activity_type), names))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    column_stats = cells.groupBy("object_type", "name").agg(
-        F.count("*").alias("record_count"), F.count_if("filled").alias("filled_count")
+    ``properties`` maps the types in ``current`` to their property names.
+    """
+    names = list(dict.fromkeys(n for own in properties.values() for n in own))
+    counts = current.groupBy(object_type.alias("object_type")).agg(
+        F.count("*").alias("_records"), *[F.count_if(_filled(F.col(n))).alias(n) for n in names]
     )
-    live = latest_version(custom_records, ["id"]).where(~F.col("archived"))
-    custom_cells = (
-        live.select("object_type", "id", F.explode("properties").alias("p"))
-        .groupBy("object_type", "id", F.col("p.name").alias("name"))
-        .agg(F.bool_or(_filled(F.col("p.value"))).alias("filled"))
+    cells = [
+        F.when(
+            F.col("object_type").isin([t for t, own in properties.items() if n in own]),
+            F.struct(F.lit(n).alias("name"), F.col(n).alias("filled_count")),
+        )
+        for n in names
+    ]
+    return counts.select("object_type", F.col("_records").alias("record_count"), F.inline(F.array_compact(F.array(*cells))))
+
+
+def _custom_profile(live: DataFrame) -> DataFrame:
+    """The same for records whose properties are name-value pairs; a record counts once per name."""
+    pairs = F.coalesce("properties", F.array().cast(live.schema["properties"].dataType))
+    filled = F.transform(F.filter(pairs, lambda p: _filled(p["value"])), lambda p: p["name"])
+    # Besides its properties, each record gives one cell that counts the record itself.
+    cells = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(False).alias("filled"), F.lit(True).alias("is_record"))),
+        F.transform(
+            F.array_distinct(F.transform(pairs, lambda p: p["name"])),
+            lambda n: F.struct(n.alias("name"), F.array_contains(filled, n).alias("filled"), F.lit(False).alias("is_record")),
+        ),
     )
-    custom_counts = live.groupBy("object_type").agg(F.count("*").alias("record_count"))
-    custom_stats = (
-        custom_cells.groupBy("object_type", "name").agg(F.count_if("filled").alias("filled_count"))
-        .join(custom_counts, "object_type", "inner")
-        .select("object_type", "name", "record_count", "filled_count")
+    counts = live.select("object_type", F.inline(cells)).groupBy("object_type", "is_record", "name").agg(
+        F.count("*").alias("_cells"), F.count_if("filled").alias("filled_count")
     )
-    type_counts = (
-        column_stats.groupBy("object_type").agg(F.max("record_count").alias("record_count"))
-        .unionByName(custom_counts)
+    records = F.max(F.when(F.col("is_record"), F.col("_cells"))).over(Window.partitionBy("object_type"))
+    return counts.select("object_type", records.alias("record_count"), "name", "filled_count")
+
+
+def property_profile(
+    deals: DataFrame, contacts: DataFrame, companies: DataFrame, engagements: DataFrame, custom_records: DataFrame
+) -> DataFrame:
+    """Record and fill counts per type and property over current raw records, each table scanned once.
+
+    Custom types also have a row without a name, so that a type whose records have no properties is known.
+    """
+    activities = {t: COMMON_ACTIVITY_PROPERTIES + own for t, own in ACTIVITY_TYPE_PROPERTIES.items()}
+    return (
+        _type_profile(latest_version(deals, ["id"]), F.lit("deals"), {"deals": DEAL_PROPERTIES})
+        .unionByName(_type_profile(latest_version(contacts, ["id"]), F.lit("contacts"), {"contacts": CONTACT_PROPERTIES}))
+        .unionByName(_type_profile(latest_version(companies, ["id"]), F.lit("companies"), {"companies": COMPANY_PROPERTIES}))
+        .unionByName(_type_profile(latest_version(engagements, ["activity_type", "id"]), F.col("activity_type"), activities))
+        .unionByName(_custom_profile(latest_version(custom_records, ["id"]).where(~F.col("archived"))))
     )
-    return column_stats.unionByName(custom_stats), type_counts
 
 
 def discover_properties(
@@ -74,23 +83,21 @@ def discover_properties(
     custom_records: DataFrame, property_defs: DataFrame,
 ) -> DataFrame:
     """One row per (object_type, name) found in records or declared, with fill counts and metadata."""
-    stats, type_counts = property_profile(deals, contacts, companies, engagements, custom_records)
+    found = property_profile(deals, contacts, companies, engagements, custom_records).withColumn("present", F.lit(True))
     declared = property_defs.select("object_type", "name", "label", "type").dropDuplicates(["object_type", "name"])
-    found = stats.withColumn("present", F.lit(True))
     both = found.join(declared.withColumn("declared", F.lit(True)), ["object_type", "name"], "full_outer")
-    both = both.join(
-        type_counts.withColumnRenamed("record_count", "_type_count"), "object_type", "left"
-    )
+    # A declared property that no record has still tells how many records its type has.
+    type_count = F.max("record_count").over(Window.partitionBy("object_type"))
     return both.select(
         "object_type",
         "name",
-        F.coalesce(F.col("record_count"), F.col("_type_count"), F.lit(0)).cast("bigint").alias("record_count"),
+        F.coalesce(type_count, F.lit(0)).cast("bigint").alias("record_count"),
         F.coalesce(F.col("filled_count"), F.lit(0)).cast("bigint").alias("filled_count"),
         F.coalesce(F.col("present"), F.lit(False)).alias("present"),
         F.coalesce(F.col("declared"), F.lit(False)).alias("declared"),
         "label",
         "type",
-    )
+    ).where(F.col("name").isNotNull())
 
 
 def catalog_summary(

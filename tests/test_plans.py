@@ -31,6 +31,10 @@ def test_no_python_udf(spark, source, name):
     ("rep_scorecard", "deals.parquet", 1),
     ("funnel_stage_counts", "contacts.parquet", 1),
     ("win_rate", "deals.parquet", 1),
+    ("activity_summary", "engagements.parquet", 1),
+    ("activities_by_owner", "engagements.parquet", 1),
+    ("discover_properties", "engagements.parquet", 1),
+    ("discover_properties", "custom_records.parquet", 1),
 ])
 def test_one_fact_scan(spark, source, name, table, scans):
     plan = executed(getattr(jobs, name)(spark, source))

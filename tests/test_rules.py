@@ -97,13 +97,13 @@ def test_activity_fallback_is_per_type_all_or_nothing(spark):
     ]))
     got = {(r.activity_type, r.id): r.used_fallback for r in filters.activities_in_period(e, YEAR).collect()}
     assert got == {("calls", 1): False, ("notes", 3): True}
-    summary = {r.activity_type: r.activity_count for r in activity.activity_summary(filters.activities_in_period(e, YEAR)).collect()}
+    summary = {r.activity_type: r.activity_count for r in activity.activity_summary(activity.activity_counts(e, YEAR)).collect()}
     assert summary == {"calls": 1, "notes": 1, "total": 2}
 
 
 def test_activity_summary_total_row_on_empty_input(spark):
     e = conform_engagements(raw(spark, "engagements", []))
-    rows = activity.activity_summary(filters.activities_in_period(e, YEAR)).collect()
+    rows = activity.activity_summary(activity.activity_counts(e, YEAR)).collect()
     assert [(r.activity_type, r.activity_count) for r in rows] == [("total", 0)]
 
 
