@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from revloom.llm.wordforms import FEATURES, WordTable, text_groups, word_feature
 
 WINDOW, STRIDE = 64, 48
 #: Most labelled texts per class that training takes, and words of each.
-SAMPLE_PER_CLASS, SAMPLE_WORDS = 2500, 384
+SAMPLE_PER_CLASS, SAMPLE_WORDS = 2500, 1200
 #: Training rounds, and steps of each.
 ROUNDS, STEPS, BATCH, RATE = 3, 120, 128, 0.05
 #: Words and n-grams learn more slowly than the network, since most are rare.
@@ -112,8 +113,9 @@ def fit_scorer(texts: list[tuple[int, list[str]]], seed: int = 11) -> WindowScor
     }
     scorer = WindowScorer(weights)
     if texts:
-        features = [np.unique(word_features(words, GRAMS)[1]) for _, words in texts]
-        held = np.stack([np.bincount(np.concatenate([f for (l, _), f in zip(texts, features, strict=True) if l == label] or [[]]).astype(int), minlength=FEATURES) for label in (0, 1)])
+        held = np.zeros((2, FEATURES))
+        for label, words in texts:
+            held[label, np.unique(word_features(words, GRAMS)[1])] += 1
         known = np.bincount([label for label, _ in texts], minlength=2)
         # Each feature counts as seen PRIOR times more, in both labels alike, so that rare ones start near 0.
         share = (held + PRIOR * (known / known.sum())[:, None]) / np.maximum(known, 1)[:, None]
@@ -123,9 +125,7 @@ def fit_scorer(texts: list[tuple[int, list[str]]], seed: int = 11) -> WindowScor
         starts = np.array([draw.integers(max(1, len(words) - WINDOW + 1)) for _, words in texts])
         for step in range(ROUNDS * STEPS):
             if step and step % STEPS == 0:
-                scores, text_of, at = score_windows(scorer, WordTable(scorer.word_units), [words for _, words in texts])
-                order = np.lexsort((scores, text_of))
-                starts = at[order[np.cumsum(np.bincount(text_of)) - 1]]
+                starts = best_windows(scorer, [words for _, words in texts])
             batch = [(texts[i][0], texts[i][1][starts[i] : starts[i] + WINDOW]) for i in draw.integers(len(texts), size=BATCH)]
             for name, (at, slope) in slopes(scorer, batch).items():
                 seen[name][at] += slope**2
@@ -196,7 +196,7 @@ def sampled_windows(docs: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[
     for label in (0, 1):
         sample = known.filter(F.col("label") == label).orderBy(mixed, "key").limit(per_class)
         rows = sample.select("key", words.alias("words")).select(F.slice("words", place, SAMPLE_WORDS).alias("words")).collect()
-        found += [(label, [w for w in row.words if w]) for row in rows]
+        found += [(label, [intern(w) for w in row.words if w]) for row in rows]
     return found
 
 
@@ -222,6 +222,16 @@ def score_windows(scorer: WindowScorer, table: WordTable, split: list[list[str]]
     return scores, text_of, starts
 
 
+def best_windows(scorer: WindowScorer, split: list[list[str]], group: int = 256) -> np.ndarray:
+    """First word of the highest-scoring window of each text, taking ``group`` texts at a time."""
+    table, starts = WordTable(scorer.word_units, REMEMBERED), []
+    for first in range(0, len(split), group):
+        scores, text_of, at = score_windows(scorer, table, split[first : first + group])
+        order = np.lexsort((scores, text_of))
+        starts.append(at[order[np.cumsum(np.bincount(text_of)) - 1]])
+    return np.concatenate(starts)
+
+
 def score_texts(scorer: WindowScorer, table: WordTable, texts: list[str | None]) -> np.ndarray:
     """The highest window score of each text."""
     scores, text_of, _ = score_windows(scorer, table, [(text or "").split() for text in texts])
