@@ -24,7 +24,7 @@ OPEN_WINDOWS = 64
 #: A window with this many free places or fewer counts as full.
 NEARLY_FULL = 16
 #: Partitions whose leftovers one task merges.
-MERGED_PARTITIONS = 64
+MERGED_PARTITIONS = 16
 
 PIECE = "key {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
