@@ -34,7 +34,7 @@ def _sql_list(values: list[str]) -> str:
 
 
 def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> DataFrame:
-    """A table (period_name, period_start, period_end) for the given names.
+    """A table (period_name, period_start, period_end) for the given names, each once.
 
     Rules: month-to-date names run from the 1st 00:00 to ``as_of``; last-month
     names cover the previous calendar month to 23:59:59 on its last day; a
@@ -46,7 +46,7 @@ def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> Dat
     job with an error naming it.  The rules are one SQL projection over the
     table of names.
     """
-    names_df = spark.createDataFrame([(n,) for n in names], "period_name string")
+    names_df = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "period_name string")
     now = ts(as_of)
     base = names_df.select(
         "period_name",

@@ -29,11 +29,14 @@ def closed_revenue(deals: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def revenue_by_owner(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFrame:
-    """Won revenue per (owner, currency); null owners dropped, '' kept; raw-id name fallback."""
+def revenue_by_owner(deals: DataFrame, owners: DataFrame, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
+    """Won revenue per (owner, currency), '' kept; raw-id name fallback.
+
+    Deals without an owner are left out unless ``keep_null_keys``, which makes the rows add up to all won revenue.
+    """
     agg = (
         won_deals(deals, scope)
-        .where(F.col("hs_owner_id").isNotNull())
+        .where(F.col("hs_owner_id").isNotNull() | F.lit(keep_null_keys))
         .groupBy("hs_owner_id", "currency")
         .agg(money_sum("amount").alias("total_revenue"), F.count("*").alias("deal_count"))
         .withColumn("avg_deal_size", F.col("total_revenue") / F.col("deal_count"))
@@ -43,11 +46,11 @@ def revenue_by_owner(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataF
     )
 
 
-def revenue_by_pipeline(deals: DataFrame, scope: Scope) -> DataFrame:
-    """Won revenue per (pipeline, currency); a null pipeline is dropped, '' kept."""
+def revenue_by_pipeline(deals: DataFrame, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
+    """Won revenue per (pipeline, currency), '' kept; a null pipeline only with ``keep_null_keys``."""
     return (
         won_deals(deals, scope)
-        .where(F.col("pipeline").isNotNull())
+        .where(F.col("pipeline").isNotNull() | F.lit(keep_null_keys))
         .groupBy("pipeline", "currency")
         .agg(money_sum("amount").alias("total_revenue"), F.count("*").alias("deal_count"))
     )
