@@ -34,6 +34,21 @@ BLOCKS = frozenset(
 REGIONS = frozenset("article main".split())
 CONTAINERS = REGIONS | frozenset("div section td body".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: What a start tag ends without an end tag: pairs of the elements ended and those that they are not looked for beyond.
+_CELLS, _TABLES = frozenset("table td th caption template object button".split()), frozenset("table template".split())
+_LISTS = _CELLS | frozenset("ul ol dl menu section article blockquote aside nav main form fieldset details figure header footer".split())
+ENDED_BY: dict[str, list[tuple[frozenset[str], frozenset[str]]]] = {
+    tag: [(frozenset(["p"]), _CELLS)]
+    for tag in "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr main menu nav ol p pre search section summary table ul".split()
+}
+ENDED_BY["li"] = [(frozenset(["li"]), _LISTS), *ENDED_BY["p"]]
+ENDED_BY["dd"] = ENDED_BY["dt"] = [(frozenset(["dd", "dt"]), _LISTS), *ENDED_BY["p"]]
+ENDED_BY["td"] = ENDED_BY["th"] = [(frozenset("td th caption".split()), _TABLES)]
+ENDED_BY["tr"] = [(frozenset("tr td th caption colgroup".split()), _TABLES)]
+ENDED_BY["tbody"] = ENDED_BY["thead"] = ENDED_BY["tfoot"] = [(frozenset("tbody thead tfoot tr td th caption colgroup".split()), _TABLES)]
+#: Elements that a head can hold; any other ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 #: Width of the smoothing, in lines.
 SIGMA = 1.5
 _NAME = re.compile(r"[^a-z0-9]+")
@@ -50,7 +65,45 @@ class PageLines(HTMLParser):
         self._containers: list[tuple[str, int]] = [("", 0)]
         self._made = 0
         self._regions = 0
-        self._skipping, self._depth = "", 0
+        #: Open elements, and where each name stands among them.
+        self._open: list[str] = []
+        self._places: dict[str, list[int]] = {}
+        #: Place of the skipped element.
+        self._skipped: int | None = None
+
+    def _last(self, tags: frozenset[str]) -> int:
+        """Place of the innermost open element with one of these names; -1 if there is none."""
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=-1)
+
+    def _close_from(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self._open.pop()].pop()
+        if self._skipped is not None and place <= self._skipped:
+            self._skipped = None
+
+    def _end_implied(self, tag: str) -> None:
+        """Close what HTML lets end at this start tag."""
+        if self._open and self._open[-1] == "head" and tag not in IN_HEAD:
+            self._close_from(len(self._open) - 1)
+        for ended, limits in ENDED_BY.get(tag, ()):
+            while (place := self._last(ended)) >= 0 and place > self._last(limits - ended):
+                self._close_from(place)
+
+    def _end_open(self, tag: str) -> None:
+        """Close the innermost element of this name with all inside, unless the end tag is a stray one in a skipped element."""
+        place = self._last(frozenset([tag]))
+        if place < 0:
+            return
+        if self._skipped is None or place >= self._skipped or tag in ("html", "body"):
+            limits = frozenset()
+        elif tag not in BLOCKS | SKIPPED:
+            limits = BLOCKS | SKIPPED
+        elif tag in ("table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"):
+            limits = _TABLES
+        else:
+            limits = _CELLS | {"ul", "ol"} if tag == "li" else _CELLS
+        if place > self._last(limits - {tag}):
+            self._close_from(place)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -72,13 +125,16 @@ class PageLines(HTMLParser):
         return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipping:
-            self._depth += tag == self._skipping
+        self._end_implied(tag)
+        if tag not in VOID:
+            self._places.setdefault(tag, []).append(len(self._open))
+            self._open.append(tag)
+        if self._skipped is not None:
             return
         if tag in BLOCKS:
             self._end_line()
         if tag not in VOID and self._is_skipped(tag, attrs):
-            self._skipping, self._depth = tag, 1
+            self._skipped = len(self._open) - 1
             return
         self._tags += 1
         if tag == "br":
@@ -92,14 +148,14 @@ class PageLines(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
-        elif tag in BLOCKS and not self._skipping:
+        elif tag in BLOCKS and self._skipped is None:
             self._end_line()
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipping:
-            self._depth -= tag == self._skipping
-            if not self._depth:
-                self._skipping = ""
+        skipped = self._skipped
+        own = skipped is not None and self._places.get(tag, [-1])[-1:] == [skipped]
+        self._end_open(tag)
+        if own or self._skipped is not None:
             return
         if tag in BLOCKS:
             self._end_line()
@@ -111,7 +167,9 @@ class PageLines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self._skipping:
+        if self._open and self._open[-1] == "head" and data.strip():
+            self._close_from(len(self._open) - 1)
+        if self._skipped is None:
             self._text.append(data)
 
     def close(self) -> None:

@@ -25,6 +25,23 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert main_text("</div></article>" * 50 + "<div>" * 5000 + "deep text") == "deep text"
 
 
+def test_skipped_elements_end_without_end_tags():
+    text = sentence(4, 40)
+    for page in (
+        f'<p class="notice">Note<p>{text}</p>',
+        f'<p class="notice">Note<div>{text}</div>',
+        f'<ul><li class="share">Share<li>{text}</ul>',
+        f'<table><tr><td class="ad">Buy<td>{text}</table>',
+        f'<table><tr class="ad"><td>Buy<tr><td>{text}</table>',
+        f'<div><span class="ad">Buy</div><p>{text}</p>',
+        f"<div><nav><a>Home</a></div><p>{text}</p>",
+        f"<head><title>Title</title><body><p>{text}</p>",
+    ):
+        assert main_text(page) == text, page
+    nested = f'<div><li class="menu"><ul><li>One<li>Two</ul>Three</li></div><div class="ad"><p>Buy</p><b>now</b></span></div><p>{text}</p>'
+    assert main_text(nested) == text
+
+
 def test_edits_are_found_and_likened(spark):
     texts = [(i, "\n".join(sentence(10 * i + j, 30) for j in range(6))) for i in range(1, 30)] + [(40, None), (41, ""), (42, "x")]
     rows = {r.key: r for r in fingerprint_edits(documents(spark, texts)).collect()}
