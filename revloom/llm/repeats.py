@@ -192,16 +192,16 @@ def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows that start in the ``asked`` ranges and do not lie in the ``known`` ones."""
+    """Hashes of the windows that start in the ``asked`` ranges and do not lie in one of the ``known`` ones."""
     hashes = WordHashes()
     for batch in batches:
         keys, prints = batch.column(0), batch.column(1)
         for row, (text, asked, known) in enumerate(zip(*(batch.column(i) for i in (2, 3, 4)), strict=True)):
             words = hashes.of(split_words(text.as_py()))
             found = window_hashes(words)
-            inside = np.concatenate([[0], np.cumsum(covered(known.as_py(), len(words)))])
-            # A window whose words are all repeats already needs no comparison.
-            at = np.flatnonzero(covered(asked.as_py(), len(found)) & (inside[WINDOW:] - inside[:-WINDOW] < WINDOW))
+            # A window inside one repeat needs no comparison.  One across two that adjoin can be new here.
+            inside = covered([{"start": r["start"], "end": r["end"] - WINDOW + 1} for r in known.as_py()], len(found))
+            at = np.flatnonzero(covered(asked.as_py(), len(found)) & ~inside)
             rows = pa.array(np.full(len(at), row))
             yield pa.record_batch(
                 [keys.take(rows), prints.take(rows), pa.array(found[at].view(np.int64)), pa.array(at, pa.int32())], names=["key", "print", "name", "start"]
