@@ -12,18 +12,21 @@ that the transitions learn how languages alternate.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.llm.wordforms import FEATURES, WordTable, summed_features, text_groups, word_features
 
 #: Most labelled rows that training takes, and words of each.
 SAMPLE_ROWS, SAMPLE_WORDS = 4000, 48
+#: Rows that each language has in training, if there are so many, however rare it is.
+LEAST_ROWS = 50
 SPAN, LENGTH, EPOCHS, BATCH, RATE = 16, 48, 4, 128, 0.5
 #: Words that one worker labels at a time; a longer text is labelled alone.
 BATCH_WORDS = 1_000_000
@@ -117,13 +120,28 @@ def fit_tagger(texts: list[tuple[str, list[str]]], seed: int = 7) -> WordTagger:
 
 
 def labelled_words(docs: DataFrame, rows: int = SAMPLE_ROWS, words: int = SAMPLE_WORDS) -> list[tuple[str, list[str]]]:
-    """A bounded sample of ``key``, ``text``, ``label``: up to ``rows`` texts by hash of the key, ``words`` words from a hashed place of each."""
+    """A bounded sample of ``key``, ``text``, ``label``: up to ``rows`` texts by hash of the key, ``words`` words from a hashed place of each.
+
+    Languages with fewer than ``LEAST_ROWS`` texts among them get up to that many, so that every language can be learned.
+    """
     mixed = F.xxhash64("key", F.lit("sample"))
     letters = F.split(F.trim(F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ")), " ")
     place = F.pmod(mixed, F.greatest(F.lit(1), F.size("words") - words + 1)).cast("int") + 1
-    sample = docs.filter(F.col("label").isNotNull() & F.col("text").isNotNull()).orderBy(mixed, "key").limit(rows)
-    found = sample.select("label", F.transform(letters, lambda w: w).alias("words"), "key").select("label", F.slice("words", place, words).alias("words"))
-    return [(row.label, [w for w in row.words if w]) for row in found.collect()]
+    known = docs.filter(F.col("label").isNotNull() & F.col("text").isNotNull())
+
+    def taken(sample: DataFrame) -> list[tuple[str, list[str]]]:
+        found = sample.select("label", F.transform(letters, lambda w: w).alias("words"), "key").select("label", F.slice("words", place, words).alias("words"))
+        return [(row.label, [w for w in row.words if w]) for row in found.collect()]
+
+    found = taken(known.orderBy(mixed, "key").limit(rows))
+    counts = Counter(label for label, _ in found)
+    labels = docs.filter("label is not null").select("label").distinct().collect()
+    rare = sorted(row.label for row in labels if counts[row.label] < LEAST_ROWS)
+    if rare and len(found) == rows:
+        turn = F.row_number().over(Window.partitionBy("label").orderBy(mixed, "key"))
+        more = known.filter(F.col("label").isin(rare)).select("key", "text", "label", turn.alias("turn")).filter(F.col("turn") <= LEAST_ROWS)
+        found = [row for row in found if counts[row[0]] >= LEAST_ROWS] + taken(more.orderBy("label", "turn"))
+    return found
 
 
 def tag_texts(tagger: WordTagger, table: WordTable, texts: list[str | None]) -> list[tuple[str, float]]:

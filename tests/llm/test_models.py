@@ -25,6 +25,13 @@ def test_language_of_unseen_texts(spark):
     assert all(0 <= r.lang_score <= 1 for r in got)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = _labelled(spark, SOUNDS).unionByName(spark.createDataFrame([(9100, sentence(1, 60, "qua xi zy"), "dd")], "key long, text string, label string"))
+    sample = labelled_words(rows, rows=20)
+    assert {label for label, _ in sample} == {*SOUNDS, "dd"}
+    assert sum(label == "aa" for label, _ in sample) >= 40
+
+
 def test_language_without_training_rows(spark):
     tagger = fit_tagger([])
     assert [r.lang_pred for r in with_language(documents(spark, [(1, "some text")]), tagger).collect()] == ["und"]
