@@ -9,8 +9,10 @@ from revloom.functions.parse import (
     currency_code,
 )
 from revloom.functions.numeric import (
-    MONEY,
+    merged_money,
+    money_parts,
     money_sum,
+    money_total,
     round_half_even,
     ratio_percent,
     elapsed_days,
@@ -25,8 +27,10 @@ __all__ = [
     "parse_time",
     "parse_tristate_flag",
     "currency_code",
-    "MONEY",
+    "merged_money",
+    "money_parts",
     "money_sum",
+    "money_total",
     "round_half_even",
     "ratio_percent",
     "elapsed_days",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.numeric import floor_days, money_sum, ratio_percent
+from revloom.functions.numeric import floor_days, money_parts, money_sum, money_total, ratio_percent
 from revloom.operators.currency import mark_primary
 from revloom.operators.enrich import with_stage_label
 from revloom.operators.filters import closed_deals, open_deals, won_deals
@@ -101,7 +101,7 @@ def sales_velocity(deals: DataFrame, scope: Scope) -> DataFrame:
         F.count_if(is_open).alias("open_n"),
         F.count_if(closed).alias("closed_n"),
         F.count_if(won).alias("won_n"),
-        F.sum(F.when(won, F.col("amount").cast("decimal(28,6)"))).alias("won_sum"),
+        money_parts(F.when(won, F.col("amount"))).alias("won_sum"),
         F.sum(F.when(has_cycle, floor_days("closedate", "createdate"))).alias("cycle_sum"),
         F.count_if(has_cycle).alias("cycle_n"),
     )
@@ -158,41 +158,36 @@ def currency_summary(deals: DataFrame, stages: DataFrame, scope: Scope, default_
     closed = (F.col("is_closed") == F.lit(True)) & scope.contains("closedate")
     won = closed & F.col("is_won")
     has_cycle = won & F.col("createdate").isNotNull() & F.col("closedate").isNotNull()
-    money = F.col("amount").cast("decimal(28,6)")
     relevant = deals.where(is_open | closed).select(
         "currency", "amount", "dealstage", "is_closed", "is_won", "closedate", "createdate", "hs_mrr", "hs_arr"
     )
     probs = with_stage_probability(relevant, stages, default_probability)
     return probs.groupBy("currency").agg(
         F.count_if(is_open).alias("open_n"),
-        F.sum(F.when(is_open, money)).alias("open_sum"),
-        F.sum(F.when(is_open, money * F.col("probability").cast("decimal(10,4)"))).alias("open_weighted"),
+        money_parts(F.when(is_open, F.col("amount"))).alias("open_sum"),
+        money_parts(F.when(is_open, F.col("amount") * F.col("probability"))).alias("open_weighted"),
         F.count_if(closed).alias("closed_n"),
         F.count_if(won).alias("won_n"),
-        F.sum(F.when(won, money)).alias("won_sum"),
+        money_parts(F.when(won, F.col("amount"))).alias("won_sum"),
         F.max(F.when(won, F.col("amount"))).alias("won_max"),
         F.min(F.when(won, F.col("amount"))).alias("won_min"),
-        F.sum(F.when(won, F.col("hs_mrr").cast("decimal(28,6)"))).alias("won_mrr"),
-        F.sum(F.when(won, F.col("hs_arr").cast("decimal(28,6)"))).alias("won_arr"),
+        money_parts(F.when(won, F.col("hs_mrr"))).alias("won_mrr"),
+        money_parts(F.when(won, F.col("hs_arr"))).alias("won_arr"),
         F.sum(F.when(has_cycle, floor_days("closedate", "createdate"))).alias("cycle_sum"),
         F.count_if(has_cycle).alias("cycle_n"),
     )
 
 
-def _money(c: str):
-    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-
-
 def open_value_from_summary(summary: DataFrame) -> DataFrame:
     rows = summary.where(F.col("open_n") > 0).select(
-        "currency", _money("open_sum").alias("total_value"), F.col("open_n").alias("deal_count")
+        "currency", money_total("open_sum").alias("total_value"), F.col("open_n").alias("deal_count")
     ).withColumn("avg_deal_size", F.col("total_value") / F.col("deal_count"))
     return mark_primary(rows).select("currency", "total_value", "deal_count", "avg_deal_size", "is_primary", "total_deals")
 
 
 def weighted_from_summary(summary: DataFrame) -> DataFrame:
     rows = summary.where(F.col("open_n") > 0).select(
-        "currency", _money("open_weighted").alias("weighted_value"), _money("open_sum").alias("unweighted_value"),
+        "currency", money_total("open_weighted").alias("weighted_value"), money_total("open_sum").alias("unweighted_value"),
         F.col("open_n").alias("deal_count"),
     )
     return mark_primary(rows).select("currency", "weighted_value", "unweighted_value", "deal_count", "is_primary", "total_deals")
@@ -200,14 +195,14 @@ def weighted_from_summary(summary: DataFrame) -> DataFrame:
 
 def won_size_from_summary(summary: DataFrame) -> DataFrame:
     rows = summary.where(F.col("won_n") > 0).select(
-        "currency", _money("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count")
+        "currency", money_total("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count")
     ).withColumn("avg_deal_size", F.col("total_revenue") / F.col("deal_count"))
     return mark_primary(rows).select("currency", "avg_deal_size", "total_revenue", "deal_count", "is_primary", "total_deals")
 
 
 def closed_revenue_from_summary(summary: DataFrame) -> DataFrame:
     rows = summary.where(F.col("won_n") > 0).select(
-        "currency", _money("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count"),
+        "currency", money_total("won_sum").alias("total_revenue"), F.col("won_n").alias("deal_count"),
         F.col("won_max").alias("max_deal"), F.col("won_min").alias("min_deal"),
     ).withColumn("avg_deal_size", F.col("total_revenue") / F.col("deal_count"))
     return mark_primary(rows).select(
@@ -217,7 +212,7 @@ def closed_revenue_from_summary(summary: DataFrame) -> DataFrame:
 
 def recurring_from_summary(summary: DataFrame) -> DataFrame:
     rows = summary.where(F.col("won_n") > 0).select(
-        "currency", _money("won_mrr").alias("mrr"), _money("won_arr").alias("arr"), F.col("won_n").alias("deal_count")
+        "currency", money_total("won_mrr").alias("mrr"), money_total("won_arr").alias("arr"), F.col("won_n").alias("deal_count")
     )
     return mark_primary(rows).select("currency", "mrr", "arr", "deal_count", "is_primary", "total_deals")
 
@@ -238,7 +233,7 @@ def velocity_from_summary(summary: DataFrame) -> DataFrame:
         F.sum("closed_n").alias("closed_n"),
         F.sum("won_n").alias("won_n"),
         F.max_by(
-            F.struct(F.col("currency"), (F.col("won_sum").cast("double") / F.col("won_n")).alias("mean")),
+            F.struct(F.col("currency"), (money_total("won_sum") / F.col("won_n")).alias("mean")),
             F.when(F.col("won_n") > 0, F.struct(F.col("won_n"), F.col("currency"))),
         ).alias("primary"),
         F.sum("cycle_sum").alias("cycle_sum"),

@@ -16,9 +16,8 @@ def weighted_open_value(deals: DataFrame, stages: DataFrame, default_probability
     """Open pipeline per currency weighted by stage probability (unknown stages at the default)."""
     opened = with_stage_probability(open_deals(deals).select("id", "dealstage", "amount", "currency"), stages,
                                     default_probability)
-    weighted = F.col("amount").cast("decimal(28,6)") * F.col("probability").cast("decimal(10,4)")
     agg = opened.groupBy("currency").agg(
-        F.coalesce(F.sum(weighted).cast("double"), F.lit(0.0)).alias("weighted_value"),
+        money_sum(F.col("amount") * F.col("probability")).alias("weighted_value"),
         money_sum("amount").alias("unweighted_value"),
         F.count("*").alias("deal_count"),
     )

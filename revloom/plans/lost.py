@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.numeric import money_sum
+from revloom.functions.numeric import merged_money, money_parts, money_sum, money_total
 from revloom.operators.currency import mark_primary
 from revloom.operators.enrich import with_owner_name
 from revloom.operators.filters import lost_deals
@@ -85,19 +85,15 @@ def lost_summary(deals: DataFrame, associations: DataFrame, scope: Scope) -> Dat
     lost = with_ghost_flag(lost_deals(deals, scope).select("id", "currency", "hs_owner_id", "closed_lost_reason", "amount"),
                            associations)
     return lost.groupBy("currency", "hs_owner_id", "closed_lost_reason", "is_ghost").agg(
-        F.count("*").alias("n"), F.sum(F.col("amount").cast("decimal(28,6)")).alias("value")
+        F.count("*").alias("n"), money_parts("amount").alias("value")
     )
 
 
-def _value() -> F.Column:
-    return F.coalesce(F.sum("value").cast("double"), F.lit(0.0))
-
-
 def lost_by_rep_from_summary(summary: DataFrame, owners: DataFrame) -> DataFrame:
     agg = (
         summary.where(F.col("hs_owner_id").isNotNull())
         .groupBy("currency", "hs_owner_id")
-        .agg(F.sum("n").cast("bigint").alias("deals_lost"), _value().alias("lost_value"))
+        .agg(F.sum("n").cast("bigint").alias("deals_lost"), money_total(merged_money("value")).alias("lost_value"))
         .withColumn("avg_lost_deal", F.col("lost_value") / F.col("deals_lost"))
     )
     return with_owner_name(agg, owners, "unassigned", name_col="rep_name").select(
@@ -108,13 +104,13 @@ def lost_by_rep_from_summary(summary: DataFrame, owners: DataFrame) -> DataFrame
 def lost_by_reason_from_summary(summary: DataFrame) -> DataFrame:
     reason = F.coalesce(F.nullif(F.col("closed_lost_reason"), F.lit("")), F.lit(NO_REASON))
     return summary.groupBy("currency", reason.alias("reason")).agg(
-        F.sum("n").cast("bigint").alias("deals_lost"), _value().alias("lost_value")
+        F.sum("n").cast("bigint").alias("deals_lost"), money_total(merged_money("value")).alias("lost_value")
     )
 
 
 def lost_totals_from_summary(summary: DataFrame) -> DataFrame:
     agg = summary.groupBy("currency").agg(
-        F.sum("n").cast("bigint").alias("total_lost_deals"), _value().alias("total_lost_value")
+        F.sum("n").cast("bigint").alias("total_lost_deals"), money_total(merged_money("value")).alias("total_lost_value")
     )
     return mark_primary(agg, count_col="total_lost_deals", total_col=None).select(
         "currency", "total_lost_deals", "total_lost_value", "is_primary"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revloom.functions.numeric import merged_money, money_parts, money_sum, money_total
 from revloom.functions.parse import parse_amount
 from revloom.operators.enrich import with_owner_name
 from revloom.operators.filters import is_open
@@ -21,15 +22,14 @@ def quota_attainment(quotas: DataFrame, deals: DataFrame, owners: DataFrame) ->
     """
     latest = quotas.withColumn("_rank", F.row_number().over(Window.partitionBy(*QUOTA).orderBy(F.desc_nulls_last("updated_at"), F.desc("amount"))))
     latest = latest.where("_rank = 1").select(*QUOTA, parse_amount("amount").alias("quota"), F.col("owner_id").cast("string").alias("_owner"))
-    money = F.col("amount").cast("decimal(28,6)")
     own = [F.col("hs_owner_id").alias("_by"), F.col("currency").alias("_in")]
-    won = deals.where("is_closed AND is_won AND closedate IS NOT NULL").groupBy(*own, "closedate").agg(F.sum(money).alias("_won"), F.count("*").alias("_deals"))
+    won = deals.where("is_closed AND is_won AND closedate IS NOT NULL").groupBy(*own, "closedate").agg(money_parts("amount").alias("_won"), F.count("*").alias("_deals"))
     same = (F.col("_owner") == F.col("_by")) & (F.col("currency") == F.col("_in"))
     within = F.col("closedate").between(F.col("period_start"), F.col("period_end"))
     reached = latest.join(won, same & within, "left").groupBy(*QUOTA, "_owner", "quota").agg(
-        F.coalesce(F.sum("_won"), F.lit(0)).cast("double").alias("won_revenue"), F.coalesce(F.sum("_deals"), F.lit(0)).cast("long").alias("deals_won")
+        money_total(merged_money("_won")).alias("won_revenue"), F.coalesce(F.sum("_deals"), F.lit(0)).cast("long").alias("deals_won")
     )
-    opened = deals.where(is_open()).groupBy(*own).agg(F.sum(money).cast("double").alias("_open"))
+    opened = deals.where(is_open()).groupBy(*own).agg(money_sum("amount").alias("_open"))
     named = with_owner_name(reached.join(opened, same, "left"), owners, owner_col="_owner", name_col="rep_name")
     above = F.when(F.col("quota") > 0, F.col("quota"))
     return named.withColumn("open_pipeline", F.coalesce("_open", F.lit(0.0))).select(
@@ -54,18 +54,16 @@ def net_revenue_retention(readings: DataFrame, year: int) -> DataFrame:
     account = ["company_id", "currency"]
     inside = readings.where((F.col("taken_at") >= ts(utc(year - 1, 12, 1))) & (F.col("taken_at") < ts(utc(year + 1, 1, 1))))
     monthly = inside.groupBy(*account, month.alias("month")).agg(F.max_by("mrr", F.struct("taken_at", "mrr")).alias("mrr"))
-    amount = parse_amount("mrr").cast("decimal(28,6)")
-    by_month = monthly.groupBy(*account).agg(*[F.coalesce(F.max(F.when(F.col("month") == m, amount)), F.lit(0)).alias(f"m{m}") for m in range(13)])
+    amount = parse_amount("mrr")
+    by_month = monthly.groupBy(*account).agg(*[F.coalesce(F.max(F.when(F.col("month") == m, amount)), F.lit(0.0)).alias(f"m{m}") for m in range(13)])
     changes = F.array(*[F.col(f"m{m}") - F.col(f"m{m - 1}") for m in range(1, 13)])
-    zero = F.lit(0).cast("decimal(38,6)")
 
     def total(sign: int) -> Column:
-        return F.aggregate(changes, zero, lambda s, x: (s + F.greatest(x * sign, F.lit(0))).cast("decimal(38,6)"))
+        return F.aggregate(changes, F.lit(0.0), lambda s, x: s + F.greatest(x * sign, F.lit(0.0)))
 
     accounts = by_month.where("m0 > 0").select(
         *account, F.col("m0").alias("starting_mrr"), total(1).alias("expansion_mrr"), total(-1).alias("churn_mrr"), F.col("m12").alias("ending_mrr")
     )
     amounts = ["starting_mrr", "expansion_mrr", "churn_mrr", "ending_mrr"]
-    totals = accounts.groupBy("currency").agg(*[F.sum(c).alias(c) for c in amounts]).withColumn("company_id", F.lit(None).cast("long"))
-    figures = [F.col(c).cast("double").alias(c) for c in amounts]
-    return accounts.unionByName(totals).select(*account, *figures).withColumn("nrr_pct", F.col("ending_mrr") / F.col("starting_mrr") * 100)
+    totals = accounts.groupBy("currency").agg(*[money_sum(c).alias(c) for c in amounts]).withColumn("company_id", F.lit(None).cast("long"))
+    return accounts.unionByName(totals).select(*account, *amounts).withColumn("nrr_pct", F.col("ending_mrr") / F.col("starting_mrr") * 100)

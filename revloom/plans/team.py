@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.functions.numeric import MONEY, ratio_percent
+from revloom.functions.numeric import money_sum, ratio_percent
 from revloom.operators.enrich import with_owner_name
 from revloom.operators.periods import period_bounds
 from revloom.operators.scope import Scope
@@ -21,30 +21,27 @@ SCORECARD_COLUMNS = [
 def _partial(df: DataFrame, keys: list[str], is_open: Column, in_period: Column) -> DataFrame:
     """Exact partial sums and counts per (keys, owner, currency); null owners count nowhere."""
     counted = F.col("hs_owner_id").isNotNull()
-    money = F.col("amount").cast(MONEY)
+    amount = F.col("amount")
     o, w, lo = is_open & counted, in_period & F.col("is_won") & counted, in_period & ~F.col("is_won") & counted
     return df.groupBy(*keys, "hs_owner_id", "currency").agg(
-        F.sum(F.when(o, money)).alias("open_sum"),
+        money_sum(F.when(o, amount)).alias("open_pipeline"),
         F.count_if(o).alias("open_n"),
-        F.sum(F.when(w, money)).alias("won_sum"),
-        F.sum(F.when(lo, money)).alias("lost_sum"),
+        money_sum(F.when(w, amount)).alias("closed_won_revenue"),
+        money_sum(F.when(lo, amount)).alias("lost_revenue"),
         F.count_if(w).alias("won_n"),
         F.count_if(lo).alias("lost_n"),
     )
 
 
 def _finish(parts: DataFrame, keys: list[str], owners: DataFrame) -> DataFrame:
-    def money(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-
     out = parts.select(
         *keys,
         "hs_owner_id",
         "currency",
-        money("open_sum").alias("open_pipeline"),
+        "open_pipeline",
         F.col("open_n").cast("bigint").alias("open_deals"),
-        money("won_sum").alias("closed_won_revenue"),
-        money("lost_sum").alias("lost_revenue"),
+        "closed_won_revenue",
+        "lost_revenue",
         F.col("won_n").cast("bigint").alias("deals_won"),
         F.col("lost_n").cast("bigint").alias("deals_lost"),
     )
