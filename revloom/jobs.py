@@ -19,7 +19,7 @@ from revloom.operators import filters as flt
 from revloom.operators import enrich, links, search
 from revloom.operators import periods
 from revloom.operators.scope import Scope, utc
-from revloom.plans import activity, deal_metrics, forecast, funnel, lost, meetings, revenue, targets, team
+from revloom.plans import activity, deal_metrics, forecast, funnel, history, lost, meetings, responses, revenue, targets, team
 from revloom.sources.tables import CrmTables
 
 STANDARD_SCOPE = Scope.calendar_year(2025, as_of=utc(2025, 12, 15))
@@ -31,6 +31,8 @@ EXAMPLE_LIFECYCLE_STAGE = "lead"
 EXAMPLE_SOURCE = "ORGANIC_SEARCH"
 EXAMPLE_INDUSTRY = "COMPUTER_SOFTWARE"
 EXAMPLE_PIPELINE_TEXT = "partner "
+EXAMPLE_PIPELINE = "renewals"
+EXAMPLE_QUARTERS = ["q1-2025", "q2-2025", "q3-2025"]
 EXAMPLE_LINK_TARGET = "contacts"
 EXAMPLE_CUSTOM_TYPE = "2-4410001"
 # Declared properties of the example custom type, in output column order.
@@ -456,19 +458,22 @@ def data_quality_audit(spark: SparkSession, source: str) -> DataFrame:
 # ---- change feed and streams ------------------------------------------------------------------
 
 def merge_deal_updates(spark: SparkSession, source: str) -> DataFrame:
+    """The current deals table, written after the feed was merged."""
     from revloom.session import run_dir
     from revloom.streaming.deal_updates import merge_deal_updates as merge
 
     t = tables(spark, source)
-    return merge(spark, t.raw("deals"), t.raw("deal_updates"), f"{run_dir(spark, 'merge_deal_updates')}/deals")
+    return _written(spark, "current_deals", merge(spark, t.raw("deals"), t.raw("deal_updates"), run_dir(spark, "merge_deal_updates")))
 
 
 def stream_deal_updates(spark: SparkSession, source: str) -> DataFrame:
+    """The current deals table, written after the stream has caught up."""
     from revloom.session import run_dir
     from revloom.streaming.deal_updates import stream_deal_updates as stream
 
     t = tables(spark, source)
-    return stream(spark, t.raw("deals"), f"{t.path}/deal_updates.parquet", f"{run_dir(spark, 'stream_deal_updates')}/deals")
+    current = stream(spark, t.raw("deals"), f"{t.path}/deal_updates.parquet", run_dir(spark, "stream_deal_updates"))
+    return _written(spark, "current_deals", current)
 
 
 def streaming_activity_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -481,19 +486,22 @@ def streaming_activity_counts(spark: SparkSession, source: str) -> DataFrame:
 
 # ---- reports and questions --------------------------------------------------------------------
 
-def report_table_path(spark: SparkSession, source: str, scope: Scope = STANDARD_SCOPE, pipeline: str | None = None) -> str:
+def report_table_path(spark: SparkSession, source: str, scope: Scope = STANDARD_SCOPE, pipeline: str | None = None,
+                      keep_null_keys: bool = False) -> str:
     """The shared report table of one source, period and pipeline, partitioned by report."""
     from revloom.session import shared_dir
 
-    named = hashlib.sha256(repr((source.rstrip("/"), scope, pipeline)).encode()).hexdigest()[:16]
+    named = hashlib.sha256(repr((source.rstrip("/"), scope, pipeline, keep_null_keys)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/revloom/report_table/{named}"
 
 
 def run_reports(spark: SparkSession, source: str, reports: list[str] | None = None, scope: Scope = STANDARD_SCOPE,
-                pipeline: str | None = None) -> DataFrame:
+                pipeline: str | None = None, keep_null_keys: bool = False) -> DataFrame:
     """Compute the given reports (all nine by default), write them to the report table and read them back.
 
-    ``pipeline`` limits all deals to one sales process by its name; a name that none has is an error.
+    ``pipeline`` limits all deals to one sales process by its name; a name that none has is an error, raised before anything
+    is written.  ``keep_null_keys`` gives records without an owner, stage or source groups of their own.  The result reads
+    the table as this run left it: read it before the same reports run again for the same scope, which replaces the files.
     """
     from revloom.plans.reports import REPORTS, all_report_rows
     from revloom.session import run_dir
@@ -505,11 +513,25 @@ def run_reports(spark: SparkSession, source: str, reports: list[str] | None = No
     if pipeline:
         t.deals = flt.scope_to_pipeline(t.deals, t.stages, pipeline, strict=True)
     typed = materialize(t, run_dir(spark, "report_inputs"), tables_to_write(reports))
-    path = report_table_path(spark, source, scope, pipeline)
-    write_reports(all_report_rows(typed, scope, reports), path, reports)
+    path = report_table_path(spark, source, scope, pipeline, keep_null_keys)
+    write_reports(all_report_rows(typed, scope, reports, keep_null_keys), path, reports)
     return read_reports(spark, path, reports)
 
 
+def scoped_reports(spark: SparkSession, source: str) -> DataFrame:
+    """All nine reports for one named pipeline and quarter, with groups that add up to the totals."""
+    scope = periods.named_scope(spark, EXAMPLE_QUARTERS[-1], STANDARD_SCOPE.as_of)
+    return run_reports(spark, source, scope=scope, pipeline=EXAMPLE_PIPELINE, keep_null_keys=True)
+
+
+def compare_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Every figure of all nine reports in two quarters, side by side."""
+    from revloom.plans.reports import compare_reports
+
+    before, after = (run_reports(spark, source, scope=periods.named_scope(spark, name, STANDARD_SCOPE.as_of)) for name in EXAMPLE_QUARTERS[:2])
+    return compare_reports(before, after)
+
+
 def executive_report(spark: SparkSession, source: str) -> DataFrame:
     return run_reports(spark, source, ["executive"])
 
@@ -558,14 +580,17 @@ def classify_questions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, source: str) -> DataFrame:
-    """One answer per question.  Only the reports that some question needs are computed (at most nine names are collected)."""
+    """One answer per question.  Only the reports that some question needs are computed (at most ten names are collected)."""
+    from revloom.plans.questions import RETENTION, retention_rows, with_headline
     from revloom.plans.questions import answer_questions as answer
-    from revloom.plans.questions import with_headline
     from revloom.sources.sinks import REPORT_SCHEMA
 
     classified = classify_questions(spark, source)
-    needed = with_headline(classified).select("headline.report").na.drop().distinct().collect()
-    rows = run_reports(spark, source, sorted(r.report for r in needed)) if needed else spark.createDataFrame([], REPORT_SCHEMA)
+    needed = {r.report for r in with_headline(classified).select("headline.report").na.drop().distinct().collect()}
+    reports = sorted(needed - {RETENTION})
+    rows = run_reports(spark, source, reports) if reports else spark.createDataFrame([], REPORT_SCHEMA)
+    if RETENTION in needed:
+        rows = rows.unionByName(retention_rows(net_revenue_retention(spark, source)))
     return answer(classified, rows)
 
 
@@ -601,3 +626,34 @@ def quota_attainment(spark: SparkSession, source: str) -> DataFrame:
 
 def net_revenue_retention(spark: SparkSession, source: str) -> DataFrame:
     return targets.net_revenue_retention(tables(spark, source).raw("account_mrr"), 2025)
+
+
+# ---- stage history and response times ---------------------------------------------------------
+
+def deal_stage_history(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return history.stage_progress(t.raw("deal_stage_history"), t.stages)
+
+
+def forecast_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return history.forecast_accuracy(t.raw("deal_stage_history"), t.deals, t.stages, 2025)
+
+
+def open_value_movement(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return history.open_value_movement(t.raw("deal_stage_history"), t.deals, t.stages, 2025)
+
+
+def stage_age_risks(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return history.stage_age_risks(t.raw("deal_stage_history"), t.deals, t.stages, t.owners, STANDARD_SCOPE.as_of)
+
+
+def email_response_times(spark: SparkSession, source: str) -> DataFrame:
+    """The replies are written once, since the exact medians read them several times."""
+    from revloom.operators.stats import exact_median
+
+    t = tables(spark, source)
+    replies = _written(spark, "email_response_times", responses.email_replies(t.engagements, t.associations, STANDARD_SCOPE))
+    return responses.response_times(replies, exact_median(replies, "hours", ["hs_owner_id"], 1.0), t.owners)

@@ -18,6 +18,8 @@ from revloom.operators.filters import activities_in_period
 from revloom.operators.scope import Scope
 
 ENGAGING_TYPES = ["meetings", "calls", "emails", "notes"]
+#: Span of the ids that are gathered together.
+RUN = 100_000
 
 
 def link_pairs(associations: DataFrame, from_type: str, to_types: list[str]) -> DataFrame:
@@ -29,10 +31,22 @@ def link_pairs(associations: DataFrame, from_type: str, to_types: list[str]) ->
     )
 
 
+def linked_pairs(records: DataFrame, associations: DataFrame, to_type: str, from_type: str = "deals") -> DataFrame:
+    """Distinct (from_id, to_id) pairs of the given records and what they link to, spread by both ids."""
+    pairs = link_pairs(associations, from_type, [to_type])
+    return pairs.join(records.select(F.col("id").alias("from_id")), "from_id", "left_semi")
+
+
 def associated_ids(records: DataFrame, associations: DataFrame, to_type: str, from_type: str = "deals") -> DataFrame:
-    """For each record, the sorted distinct ids it links to of one target type ([] if none)."""
+    """For each record, the sorted distinct ids it links to of one target type ([] if none).
+
+    The links of a busy record are first gathered and sorted in runs of neighbouring ids, over many tasks; its array is
+    then made of whole runs.
+    """
     pairs = link_pairs(associations, from_type, [to_type])
-    per_record = pairs.groupBy("from_id").agg(F.sort_array(F.collect_list("to_id")).alias("to_ids"))
+    runs = pairs.groupBy("from_id", F.floor(F.col("to_id") / F.lit(RUN)).alias("run")).agg(F.sort_array(F.collect_list("to_id")).alias("ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("run", "ids")))
+    per_record = runs.groupBy("from_id").agg(F.flatten(F.transform(in_order, lambda r: r["ids"])).alias("to_ids"))
     return (
         records.select("id")
         .join(per_record, F.col("id") == F.col("from_id"), "left")

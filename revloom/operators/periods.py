@@ -8,12 +8,12 @@ bounds on each fact row: one pass over the facts, no join and no shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.operators.scope import ts
+from revloom.operators.scope import UTC, Scope, ts
 
 # Period names in the order they are tried, after lower-casing, trimming and
 # replacing '_' with '-'.
@@ -101,6 +101,13 @@ def period_bounds(spark: SparkSession, names: list[str], as_of: datetime) -> Dat
     )
 
 
+def named_scope(spark: SparkSession, name: str, as_of: datetime) -> Scope:
+    """The reporting scope of one named period."""
+    row = period_bounds(spark, [name], as_of).select(F.unix_micros("period_start"), F.unix_micros("period_end")).first()
+    start, end = (datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros) for micros in row)
+    return Scope(start, end, as_of)
+
+
 def tag_periods(facts: DataFrame, periods: DataFrame, date_col: str = "closedate") -> DataFrame:
     """Pair each fact with every period whose inclusive bounds contain ``date_col``.
 

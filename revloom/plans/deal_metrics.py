@@ -28,15 +28,15 @@ def open_deal_value(deals: DataFrame) -> DataFrame:
     )
 
 
-def open_value_by_stage(deals: DataFrame, stages: DataFrame) -> DataFrame:
+def open_value_by_stage(deals: DataFrame, stages: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     """Open pipeline per (pipeline, stage, currency) with 'Stage (Pipeline)' labels.
 
-    Deals with a null pipeline or stage are dropped; labels are attached to
+    Deals with a null pipeline or stage are left out unless ``keep_null_keys``; labels are attached to
     the aggregated rows, not to every deal.
     """
     agg = (
         open_deals(deals)
-        .where(F.col("pipeline").isNotNull() & F.col("dealstage").isNotNull())
+        .where(F.col("pipeline").isNotNull() & F.col("dealstage").isNotNull() | F.lit(keep_null_keys))
         .groupBy("pipeline", "dealstage", "currency")
         .agg(F.count("*").alias("deal_count"), money_sum("amount").alias("total_value"))
         .withColumn("avg_value", F.col("total_value") / F.col("deal_count"))

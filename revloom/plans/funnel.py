@@ -70,11 +70,11 @@ def funnel_shape(stage_counts: DataFrame) -> DataFrame:
     )
 
 
-def lead_source_breakdown(contacts: DataFrame, scope: Scope) -> DataFrame:
-    """New contacts per original source as written; null sources dropped."""
+def lead_source_breakdown(contacts: DataFrame, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
+    """New contacts per original source as written; those without a source only with ``keep_null_keys``."""
     return (
         new_contacts(contacts, scope)
-        .where(F.col("hs_analytics_source").isNotNull())
+        .where(F.col("hs_analytics_source").isNotNull() | F.lit(keep_null_keys))
         .groupBy("hs_analytics_source")
         .agg(F.count("*").alias("contact_count"))
     )

@@ -22,11 +22,14 @@ def ghost_deals(deals: DataFrame, associations: DataFrame, scope: Scope) -> Data
     return _ghosts(lost, associations)
 
 
-def lost_by_rep(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFrame:
-    """Lost deals per (currency, owner): count, value and mean; null owners dropped."""
+def lost_by_rep(deals: DataFrame, owners: DataFrame, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
+    """Lost deals per (currency, owner): count, value and mean.
+
+    Deals without an owner are left out unless ``keep_null_keys``, which makes the rows add up to all lost deals.
+    """
     agg = (
         lost_deals(deals, scope)
-        .where(F.col("hs_owner_id").isNotNull())
+        .where(F.col("hs_owner_id").isNotNull() | F.lit(keep_null_keys))
         .groupBy("currency", "hs_owner_id")
         .agg(F.count("*").alias("deals_lost"), money_sum("amount").alias("lost_value"))
         .withColumn("avg_lost_deal", F.col("lost_value") / F.col("deals_lost"))
@@ -89,9 +92,9 @@ def lost_summary(deals: DataFrame, associations: DataFrame, scope: Scope) -> Dat
     )
 
 
-def lost_by_rep_from_summary(summary: DataFrame, owners: DataFrame) -> DataFrame:
+def lost_by_rep_from_summary(summary: DataFrame, owners: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     agg = (
-        summary.where(F.col("hs_owner_id").isNotNull())
+        summary.where(F.col("hs_owner_id").isNotNull() | F.lit(keep_null_keys))
         .groupBy("currency", "hs_owner_id")
         .agg(F.sum("n").cast("bigint").alias("deals_lost"), money_total(merged_money("value")).alias("lost_value"))
         .withColumn("avg_lost_deal", F.col("lost_value") / F.col("deals_lost"))

@@ -23,11 +23,14 @@ REPORT_HEADLINES = {
     "revenue": ("closed_revenue", "total_revenue"),
     "team": ("rep_scorecard", "closed_won_revenue"),
 }
+#: Retention of recurring revenue is no part of the nine reports; its totals come from their own query.
+RETENTION = "retention"
 #: The report, section and figure that answer a question about a metric.
 METRIC_HEADLINES = {
     "churn": ("closed_lost", "lost_totals", "total_lost_value"),
     "cycle_length": ("pipeline", "sales_cycle_length", "avg_days"),
     "deal_size": ("executive", "avg_deal_size", "avg_deal_size"),
+    "nrr": (RETENTION, "net_revenue_retention", "nrr_pct"),
     "pipeline_value": ("pipeline", "open_deal_value", "total_value"),
     "velocity": ("pipeline", "sales_velocity", "velocity_per_day"),
     "win_rate": ("pipeline", "win_rate", "win_rate"),
@@ -81,6 +84,13 @@ def with_headline(classified: DataFrame) -> DataFrame:
     return classified.withColumn("headline", found)
 
 
+def retention_rows(retention: DataFrame) -> DataFrame:
+    """The totals per currency of net revenue retention as report rows."""
+    from revloom.plans.reports import Section, long_rows
+
+    return long_rows(RETENTION, Section("net_revenue_retention", retention.where("company_id IS NULL").drop("company_id"), ["currency"]))
+
+
 def answer_questions(classified: DataFrame, report_rows: DataFrame) -> DataFrame:
     """One row per question: its report and metric, and the headline figure that answers it.
 

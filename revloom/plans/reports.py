@@ -11,6 +11,7 @@ none), ``value`` is the figure as a double (booleans as 1 or 0) and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ MONEY_METRICS = {
     "lost_value", "avg_lost_deal", "total_lost_value", "value", "commit_amount", "highly_likely_amount",
     "best_case_amount", "total_amount", "amount", "velocity_per_day", "velocity_per_month",
 }
-PERCENT_METRICS = {"win_rate", "loss_rate", "conversion_rate"}
+PERCENT_METRICS = {"win_rate", "loss_rate", "conversion_rate", "nrr_pct"}
 
 
 @dataclass(frozen=True)
@@ -97,15 +98,18 @@ def _written_once(df: DataFrame, name: str) -> DataFrame:
 
 
 def _shared_summary(t: CrmTables, scope: Scope) -> DataFrame:
-    """The per-currency deal summary shared by the deal sections (one row per currency)."""
-    return _written_once(deal_metrics.currency_summary(t.deals, t.stages, scope), "deal_summary")
+    """The per-currency deal summary shared by the deal sections (one row per currency), written once per run of reports."""
+    if "deal_summary" not in t.shared:
+        t.shared["deal_summary"] = _written_once(deal_metrics.currency_summary(t.deals, t.stages, scope), "deal_summary")
+    return t.shared["deal_summary"]
 
 
-def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
+def report_sections(report: str, t: CrmTables, scope: Scope, keep_null_keys: bool = False) -> list[Section]:
     """The sections of one report, each a metric query over the same tables.
 
     Where several sections share an input, that input is aggregated once and
-    written, so each report scans each fact table once.
+    written, so each report scans each fact table once.  With ``keep_null_keys``, deals and contacts without an owner,
+    stage or source have groups of their own, and so groups add up to the totals.
     """
     if report == "executive":
         # All six sections come from one per-currency aggregation of the deals.
@@ -122,7 +126,7 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
         summary = _shared_summary(t, scope)
         return [
             Section("open_deal_value", deal_metrics.open_value_from_summary(summary), ["currency"]),
-            Section("open_value_by_stage", deal_metrics.open_value_by_stage(t.deals, t.stages), ["pipeline", "dealstage", "currency"]),
+            Section("open_value_by_stage", deal_metrics.open_value_by_stage(t.deals, t.stages, keep_null_keys), ["pipeline", "dealstage", "currency"]),
             Section("win_rate", deal_metrics.win_rate_from_summary(summary), []),
             Section("sales_cycle_length", deal_metrics.sales_cycle_length(t.deals, scope), []),
             Section("sales_velocity", deal_metrics.velocity_from_summary(summary), []),
@@ -133,7 +137,7 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
         any_recurring = recurring.agg(F.max(F.greatest(F.col("mrr"), F.col("arr"))).alias("_m")).scalar()
         return [
             Section("closed_revenue", deal_metrics.closed_revenue_from_summary(summary), ["currency"]),
-            Section("revenue_by_owner", revenue.revenue_by_owner(t.deals, t.owners, scope), ["hs_owner_id", "currency"]),
+            Section("revenue_by_owner", revenue.revenue_by_owner(t.deals, t.owners, scope, keep_null_keys), ["hs_owner_id", "currency"]),
             Section("recurring_revenue", recurring.where(F.coalesce(any_recurring > 0, F.lit(False))), ["currency"]),
         ]
     if report == "funnel":
@@ -141,14 +145,14 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
         return [
             Section("funnel_stage_counts", counts, ["stage"]),
             Section("funnel_conversion_rates", funnel.funnel_conversion_rates(counts), ["step"]),
-            Section("lead_source_breakdown", funnel.lead_source_breakdown(t.contacts, scope), ["hs_analytics_source"]),
+            Section("lead_source_breakdown", funnel.lead_source_breakdown(t.contacts, scope, keep_null_keys), ["hs_analytics_source"]),
         ]
     if report == "team":
-        return [Section("rep_scorecard", team.rep_scorecard(t.deals, t.owners, scope), ["hs_owner_id", "currency"])]
+        return [Section("rep_scorecard", team.rep_scorecard(t.deals, t.owners, scope, keep_null_keys), ["hs_owner_id", "currency"])]
     if report == "closed_lost":
         summary = _written_once(lost.lost_summary(t.deals, t.associations, scope), "lost_summary")
         return [
-            Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, t.owners), ["currency", "hs_owner_id"]),
+            Section("lost_by_rep", lost.lost_by_rep_from_summary(summary, t.owners, keep_null_keys), ["currency", "hs_owner_id"]),
             Section("lost_by_reason", lost.lost_by_reason_from_summary(summary), ["currency", "reason"]),
             Section("lost_totals", lost.lost_totals_from_summary(summary), ["currency"]),
             Section("lost_data_quality", lost.lost_data_quality_from_summary(summary), []),
@@ -177,19 +181,27 @@ def report_sections(report: str, t: CrmTables, scope: Scope) -> list[Section]:
     raise ValueError(f"unknown report: {report}")
 
 
-def report_rows(report: str, t: CrmTables, scope: Scope) -> DataFrame:
+def report_rows(report: str, t: CrmTables, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
     """All rows of one report."""
-    parts = [long_rows(report, sec) for sec in report_sections(report, t, scope)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    parts = [long_rows(report, sec) for sec in report_sections(report, t, scope, keep_null_keys)]
+    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
-def all_report_rows(t: CrmTables, scope: Scope, reports: list[str] | None = None) -> DataFrame:
+def all_report_rows(t: CrmTables, scope: Scope, reports: list[str] | None = None, keep_null_keys: bool = False) -> DataFrame:
     """The rows of several reports (all nine by default) in one frame."""
-    parts = [report_rows(r, t, scope) for r in (reports or REPORTS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t.shared.clear()  # what reports share holds for one scope
+    return reduce(DataFrame.unionByName, [report_rows(r, t, scope, keep_null_keys) for r in (reports or REPORTS)])
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every figure of two runs of reports side by side, and the second in percent of the first.
+
+    A figure that only one run has is null in the other; the ratio is null then, and when the first is 0.
+    """
+    keys = ["report", "section", "label", "currency", "metric"]
+    both = before.select(*keys, F.col("value").alias("value_before"), F.lit(None).cast("double").alias("value_after")).unionByName(
+        after.select(*keys, F.lit(None).cast("double").alias("value_before"), F.col("value").alias("value_after"))
+    )
+    # Keys are unique in a run, so each group holds one value of either side at most; null keys match.
+    found = both.groupBy(*keys).agg(F.max("value_before").alias("value_before"), F.max("value_after").alias("value_after"))
+    return found.withColumn("ratio_pct", F.when(F.col("value_before") != 0, F.col("value_after") / F.col("value_before") * 100))

@@ -18,9 +18,9 @@ SCORECARD_COLUMNS = [
 ]
 
 
-def _partial(df: DataFrame, keys: list[str], is_open: Column, in_period: Column) -> DataFrame:
-    """Exact partial sums and counts per (keys, owner, currency); null owners count nowhere."""
-    counted = F.col("hs_owner_id").isNotNull()
+def _partial(df: DataFrame, keys: list[str], is_open: Column, in_period: Column, keep_null_keys: bool = False) -> DataFrame:
+    """Exact partial sums and counts per (keys, owner, currency); null owners count nowhere unless ``keep_null_keys``."""
+    counted = F.col("hs_owner_id").isNotNull() | F.lit(keep_null_keys)
     amount = F.col("amount")
     o, w, lo = is_open & counted, in_period & F.col("is_won") & counted, in_period & ~F.col("is_won") & counted
     return df.groupBy(*keys, "hs_owner_id", "currency").agg(
@@ -58,17 +58,17 @@ def _finish(parts: DataFrame, keys: list[str], owners: DataFrame) -> DataFrame:
     return named.select(*keys, *SCORECARD_COLUMNS)
 
 
-def rep_scorecard(deals: DataFrame, owners: DataFrame, scope: Scope) -> DataFrame:
+def rep_scorecard(deals: DataFrame, owners: DataFrame, scope: Scope, keep_null_keys: bool = False) -> DataFrame:
     """Per (owner, currency) with an open deal or one closed in the period: the scorecard figures.
 
     One aggregation over the deals computes every figure.  Deals with a null
     owner are counted nowhere; their (null, currency) rows carry zeros and the
-    name 'Unassigned'.
+    name 'Unassigned'.  With ``keep_null_keys`` these rows have the real figures, so all rows add up to the totals.
     """
     is_open = F.col("is_closed") == F.lit(False)
     in_period = (F.col("is_closed") == F.lit(True)) & scope.contains("closedate")
     relevant = deals.where(is_open | in_period)
-    return _finish(_partial(relevant, [], is_open, in_period), [], owners)
+    return _finish(_partial(relevant, [], is_open, in_period, keep_null_keys), [], owners)
 
 
 def period_scorecard(

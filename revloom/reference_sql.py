@@ -4,7 +4,7 @@ Each ``<query>.sql`` file beside the query's code is a SELECT over the raw
 tables (registered as DuckDB views under their own names).  It may refer to
 the conformed tables ``current_deals``, ``current_contacts``,
 ``current_engagements``, ``current_owners`` and ``stages``, and to the 2025
-``period_activities`` and ``closed_meetings``, whose definitions
+``period_activities`` and ``closed_meetings``, and to ``stage_changes``, whose definitions
 live in ``revloom/sources/*.sql`` and are prepended as common table
 expressions.
 """
@@ -16,7 +16,7 @@ from pathlib import Path
 PACKAGE = Path(__file__).resolve().parent
 SHARED = [
     "current_deals", "current_contacts", "current_engagements", "current_owners", "stages",
-    "period_activities", "closed_meetings",
+    "period_activities", "closed_meetings", "stage_changes",
 ]
 QUERY_FOLDERS = ["operators", "plans", "sources", "streaming"]
 

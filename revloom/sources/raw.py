@@ -135,6 +135,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("name", T.StringType()),
         T.StructField("term", T.StringType()),
     ]),
+    "deal_stage_history": T.StructType([
+        T.StructField("deal_id", T.LongType()),
+        T.StructField("entered_at", T.TimestampType()),
+        T.StructField("pipeline", T.StringType()),
+        T.StructField("stage_id", T.StringType()),
+        T.StructField("closedate", T.StringType()),
+    ]),
     "quotas": T.StructType([
         T.StructField("owner_id", T.LongType()),
         T.StructField("period_start", T.TimestampType()),

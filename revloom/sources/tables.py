@@ -30,7 +30,8 @@ class CrmTables:
     path: str
     typed: bool = False
     fmt: str = "parquet"
-    _cache: dict = field(default_factory=dict, repr=False)
+    #: Intermediate tables that several reports of one run read.
+    shared: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_exports(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "CrmTables":

@@ -1,97 +1,39 @@
 """Daily activity counts per type, maintained from the activity export read as a stream.
 
-The state table holds every activity's current version (greatest
-``updated_at`` per (activity_type, id)), bucketed by key.  Each micro-batch
-rewrites only the state buckets its keys fall in, and moves the counts by the
-difference between those buckets' counts after and before the batch.  So a
-later version that moves an activity's date moves its count, repeated rows
-count once and late rows are included.  Both tables are versioned, and a
-batch id already committed is skipped after a restart.
+Arriving rows are appended to a table of versions, reduced to what the counts need.  The counts come from each activity's
+current version, so a later version that moves an activity's date moves its count, repeated rows count once and late rows
+are included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.parse import parse_time
-from revloom.sources.raw import SCHEMAS
-from revloom.streaming.source import FILES_PER_BATCH, read_as_stream
-from revloom.streaming.versioned import VersionedTable
+from revloom.sources.conform import latest_version
+from revloom.sources.sinks import write_table
+from revloom.streaming.source import FILES_PER_BATCH, append_arrivals, read_as_stream
 
-STATE_COLUMNS = ["activity_type", "id", "updated_at", "hs_timestamp", "hs_meeting_start_time"]
-COUNT_KEYS = ["activity_type", "activity_day"]
+VERSION_COLUMNS = ["activity_type", "id", "updated_at", "hs_timestamp", "hs_meeting_start_time"]
 
 
-def merge_activity_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch.select(*STATE_COLUMNS)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
-    w = Window.partitionBy("activity_type", "id").orderBy(F.col("updated_at").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def daily_counts(state: DataFrame) -> DataFrame:
-    """(activity_type, activity_day, activity_count) from current activity versions."""
-    main = F.when(F.col("activity_type") == "meetings", parse_time("hs_meeting_start_time")).otherwise(
-        parse_time("hs_timestamp")
-    )
+def daily_counts(versions: DataFrame) -> DataFrame:
+    """(activity_type, activity_day, activity_count) from all versions of activities; those without a date are left out."""
+    main = F.when(F.col("activity_type") == "meetings", parse_time("hs_meeting_start_time")).otherwise(parse_time("hs_timestamp"))
     return (
-        state.select("activity_type", main.alias("_at"))
+        latest_version(versions, ["activity_type", "id"])
+        .select("activity_type", main.alias("_at"))
         .where(F.col("_at").isNotNull())
         .groupBy("activity_type", F.to_date("_at").alias("activity_day"))
         .agg(F.count("*").cast("bigint").alias("activity_count"))
     )
 
 
-def moved_counts(counts: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """``counts`` plus the counts of ``after`` minus those of ``before``; zero rows dropped."""
-    parts = [daily_counts(after)]
-    if before is not None:
-        parts.append(daily_counts(before).withColumn("activity_count", -F.col("activity_count")))
-    if counts is not None:
-        parts.append(counts)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (
-        out.groupBy(*COUNT_KEYS)
-        .agg(F.sum("activity_count").cast("bigint").alias("activity_count"))
-        .where(F.col("activity_count") != 0)
-    )
-
-
-def streaming_activity_counts(spark: SparkSession, export: str, root: str, fmt: str = "parquet",
-                              buckets: int = 64, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Run the stream over the activity export until it is caught up; returns the counts table.
+def streaming_activity_counts(spark: SparkSession, export: str, root: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read the activity export as a stream until it is caught up, then renew the counts table ``root/counts`` and return it.
 
     ``export`` is the path of a file, or of a folder of files, of which each micro-batch takes up to ``files_per_batch``.
     """
-    state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], buckets)
-    counts = VersionedTable(spark, f"{root}/counts", COUNT_KEYS, 1)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if counts.progress().get("batch_id", -1) >= batch_id:
-            return
-        progress = {"batch_id": batch_id}
-        if state.progress().get("batch_id", -1) >= batch_id:
-            # The state took this batch before a stop; the counts are rebuilt from it.
-            counts.commit(daily_counts(state.current()), None, progress)
-            return
-        touched = state.touched_buckets(batch)
-        before = state.rows_in(touched)
-        state.commit(merge_activity_state(before, batch), touched, progress)
-        counts.commit(moved_counts(counts.current(), before, state.rows_in(touched)), None, progress)
-
-    stream = read_as_stream(spark, export, "engagements", fmt, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    current = counts.current()
-    if current is None:
-        return daily_counts(spark.createDataFrame([], SCHEMAS["engagements"]))
-    return current
+    stream = read_as_stream(spark, export, "engagements", fmt, files_per_batch).select(*VERSION_COLUMNS)
+    return write_table(daily_counts(append_arrivals(stream, root)), f"{root}/counts")

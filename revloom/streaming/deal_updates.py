@@ -1,122 +1,59 @@
-"""Apply the deal change feed to the current deals table, in batch or as a stream.
+"""Apply the deal change feed to the deals snapshot, in batch or as a stream.
 
-The current version of a deal is the candidate with the greatest
-``updated_at``; on a tie a feed row beats a stored row.  A deal whose current
-version is archived is deleted.  The table keeps that version, so an older one that arrives later
-does not bring the deal back.  The merge is idempotent and order-free: re-applying rows,
-receiving them late or in any batch order gives the same table, so a
-restarted job can never double-apply a row.
+Rows of the feed are only ever appended to a table of versions.  Reading picks each deal's current version: the one with the
+greatest ``updated_at``, where a feed row beats a snapshot row on a tie.  A deal whose current version is archived is
+deleted.  So it does not matter in which order rows arrive, how late, or whether they arrive twice, and a batch costs only
+its own rows, however many deals it touches.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from revloom.sources.raw import DEAL_PROPERTIES
-from revloom.streaming.source import FILES_PER_BATCH, read_as_stream
-from revloom.streaming.versioned import VersionedTable
+from revloom.sources.raw import DEAL_PROPERTIES, SCHEMAS
+from revloom.streaming.source import FILES_PER_BATCH, append_arrivals, read_as_stream
 
 CURRENT_COLUMNS = ["id", "updated_at"] + DEAL_PROPERTIES
 
 
-def newest_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The newest version per id of both, archived ones included; a feed row wins a tie.
-
-    One shuffle by id; the window keeps the best candidate per id.
-    """
-    columns = [*CURRENT_COLUMNS, F.coalesce("archived", F.lit(False)).alias("archived")]
-    candidates = stored.select(*columns, F.lit(0).alias("_source")).unionByName(feed.select(*columns, F.lit(1).alias("_source")))
-    w = Window.partitionBy("id").orderBy(F.col("updated_at").desc(), F.col("_source").desc())
-    return candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_source")
-
-
-def without_deleted(versions: DataFrame) -> DataFrame:
-    """The current deals among the newest versions."""
-    return versions.where(~F.col("archived")).select(*CURRENT_COLUMNS)
-
+def current_deals(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
+    """The current version of every deal that is not deleted, as raw text; one shuffle by id."""
+    stored = snapshot.select(*CURRENT_COLUMNS, F.lit(False).alias("archived"), F.lit(0).alias("_source"))
+    arrived = versions.select(*CURRENT_COLUMNS, F.coalesce("archived", F.lit(False)).alias("archived"), F.lit(1).alias("_source"))
+    newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc(), F.col("_source").desc())
+    ranked = stored.unionByName(arrived).withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1 AND NOT archived").select(*CURRENT_COLUMNS)
 
-def snapshot_current(deals_raw: DataFrame) -> DataFrame:
-    """The snapshot's current version per deal, as raw text."""
-    w = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
-    return deals_raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(
-        *CURRENT_COLUMNS, F.lit(False).alias("archived")
-    )
 
+def _stored_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(SCHEMAS["deal_updates"]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def _apply(table: VersionedTable, feed: DataFrame, progress: dict) -> None:
-    """Merge ``feed`` into the buckets it touches and commit them."""
-    touched = table.touched_buckets(feed)
-    table.commit(newest_versions(table.rows_in(touched), feed), touched, progress)
 
+def merge_deal_updates(spark: SparkSession, snapshot: DataFrame, feed: DataFrame, root: str) -> DataFrame:
+    """Add the feed's new rows to the table of versions at ``root`` and return the current deals.
 
-def merge_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: DataFrame, root: str,
-                       batches: int = 1, buckets: int = 64) -> DataFrame:
-    """Merge the change feed into the deals table kept at ``root``; returns the current table.
-
-    A new table starts from the snapshot.  The feed is applied in
-    ``batches`` slices of ``synced_at``; each slice rewrites only the id
-    buckets it touches and is one committed version recording the last
-    ``synced_at`` applied, so a rerun after a stop goes on from there.  Rows of that very time are applied again, which
-    changes nothing, since more of them may have arrived meanwhile; so are rows without a time.
+    The latest ``synced_at`` stored tells how far earlier runs came.  Rows of that very time are added again, since more of
+    them may have arrived meanwhile, and so are rows without a time; neither changes the result.
     """
-    table = VersionedTable(spark, root, ["id"], buckets)
-    if table.last_commit() is None:
-        table.commit(snapshot_current(deals_raw), None, {"synced_through": None})
-    done = table.progress().get("synced_through")
-    pending = feed if done is None else feed.where(F.coalesce(F.col("synced_at") >= F.lit(done).cast("timestamp"), F.lit(True)))
-    bounds = ([] if batches <= 1 else _slice_bounds(pending, batches)) + [None]
-    lower = None
-    for upper in bounds:
-        part = pending
-        if lower is not None:
-            part = part.where(F.col("synced_at") > F.lit(lower).cast("timestamp"))
-        if upper is not None:
-            part = part.where(F.coalesce(F.col("synced_at") <= F.lit(upper).cast("timestamp"), F.lit(lower is None)))
-        through = upper or pending.agg(F.max("synced_at").cast("string")).collect()[0][0] or done
-        _apply(table, part, {"synced_through": through})
-        lower = upper
-    return without_deleted(table.current())
-
-
-def _slice_bounds(feed: DataFrame, batches: int) -> list[str]:
-    """``batches - 1`` increasing ``synced_at`` cut points, from approximate quantiles."""
-    micros = feed.select(F.unix_micros("synced_at").cast("double").alias("u"))
-    cuts = micros.approxQuantile("u", [i / batches for i in range(1, batches)], 0.001)
-    return [
-        datetime.fromtimestamp(c / 1e6, tz=timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        for c in sorted(set(cuts))
-    ]
+    path = f"{root}/versions"
+    known = _stored_versions(spark, path)
+    last = None if known is None else known.agg(F.max("synced_at").cast("string")).first()[0]
+    pending = feed if last is None else feed.where(F.coalesce(F.col("synced_at") >= F.lit(last).cast("timestamp"), F.lit(True)))
+    pending.select(*SCHEMAS["deal_updates"].fieldNames()).write.mode("append").parquet(path)
+    return current_deals(snapshot, spark.read.schema(SCHEMAS["deal_updates"]).parquet(path))
 
 
-def stream_deal_updates(spark: SparkSession, deals_raw: DataFrame, feed: str, root: str,
-                        fmt: str = "parquet", buckets: int = 64, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep the deals table at ``root`` current from the change feed read as a stream.
+def stream_deal_updates(spark: SparkSession, snapshot: DataFrame, feed: str, root: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read the feed as a stream until it is caught up and return the current deals.
 
-    ``feed`` is the path of a file, or of a folder of files, of which each micro-batch takes up to ``files_per_batch``.
-    Stream progress lives in ``root/_checkpoint``; each micro-batch is merged
-    into the id buckets it touches and committed with its batch id, and a
-    batch id already committed is skipped, so a restart at any point neither
-    loses nor re-applies rows.  Late rows are never dropped: there is no
-    watermark, and a row takes effect only when its ``updated_at`` is newer.
+    ``feed`` is the path of a file, or of a folder of files, of which each micro-batch takes up to ``files_per_batch``.  There
+    is no watermark: a late row counts whenever it arrives, if its ``updated_at`` is newer.
     """
-    table = VersionedTable(spark, f"{root}/table", ["id"], buckets)
-    if table.last_commit() is None:
-        table.commit(snapshot_current(deals_raw), None, {"batch_id": -1})
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.progress().get("batch_id", -1) >= batch_id:
-            return
-        _apply(table, batch, {"batch_id": batch_id})
-
-    stream = read_as_stream(spark, feed, "deal_updates", fmt, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return without_deleted(table.current())
+    return current_deals(snapshot, append_arrivals(read_as_stream(spark, feed, "deal_updates", fmt, files_per_batch), root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from revloom.operators.scope import Scope
 from revloom.plans.reports import Section, long_rows
 from revloom.session import run_dir
 from revloom.sources.custom import custom_objects
-from revloom.streaming.activity_counts import daily_counts, merge_activity_state, streaming_activity_counts
-from revloom.streaming.deal_updates import merge_deal_updates, newest_versions, snapshot_current, stream_deal_updates, without_deleted
+from revloom.streaming.activity_counts import daily_counts, streaming_activity_counts
+from revloom.streaming.deal_updates import merge_deal_updates, stream_deal_updates
 from tests.rows import T0, deal, raw
 
 
@@ -33,9 +34,10 @@ def test_merge_rules(spark):
     root = f"{run_dir(spark, 'test_merge')}/deals"
     got = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, root).collect()}
     assert got == {1: "10", 3: "30", 4: "4", 5: "50"}
-    again = {r.id: r.amount for r in without_deleted(newest_versions(newest_versions(snapshot_current(snap), feed), feed)).collect()}
-    assert again == got
-    batched = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, f"{root}-b", batches=3).collect()}
+    # In two batches by the time of arrival, the second of which also holds the first.
+    late = F.col("synced_at") > F.lit(T0 + timedelta(days=60))
+    merge_deal_updates(spark, snap, feed.where(~late), f"{root}-b")
+    batched = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, f"{root}-b").collect()}
     assert batched == got
     rerun = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, root).collect()}
     assert rerun == got
@@ -60,13 +62,12 @@ def test_deleted_deals_stay_deleted(spark):
     late = _feed(spark, [deal(1, amount="5", updated_at=T0 + timedelta(days=3), synced_at=T0 + timedelta(days=60)),
                          deal(2, amount="7", updated_at=T0 + timedelta(days=1))])
     root = run_dir(spark, "test_deleted")
-    assert [r.id for r in merge_deal_updates(spark, snap, gone, f"{root}/a", buckets=4).collect()] == [2]
-    # The table keeps its own number of buckets.
-    again = merge_deal_updates(spark, snap, gone.unionByName(late), f"{root}/a", buckets=16)
+    assert [r.id for r in merge_deal_updates(spark, snap, gone, f"{root}/a").collect()] == [2]
+    again = merge_deal_updates(spark, snap, gone.unionByName(late), f"{root}/a")
     assert [(r.id, r.amount) for r in again.collect()] == [(2, "7")]
     for part in (gone, late):
         part.coalesce(1).write.mode("append").parquet(f"{root}/feed.parquet")
-        streamed = stream_deal_updates(spark, snap, f"{root}/feed.parquet", f"{root}/s", buckets=4)
+        streamed = stream_deal_updates(spark, snap, f"{root}/feed.parquet", f"{root}/s")
     assert [(r.id, r.amount) for r in streamed.collect()] == [(2, "7")]
 
 
@@ -74,10 +75,9 @@ def test_streams_read_folders_many_files_at_a_time(spark):
     root = run_dir(spark, "test_folders")
     rows = raw(spark, "engagements", [{"id": i, "activity_type": "calls", "hs_timestamp": "2025-01-01"} for i in range(12)])
     rows.repartition(6).write.parquet(f"{root}/engagements.parquet")
-    counts = streaming_activity_counts(spark, f"{root}/engagements.parquet", f"{root}/out", buckets=2).collect()
+    counts = streaming_activity_counts(spark, f"{root}/engagements.parquet", f"{root}/out").collect()
     assert [(r.activity_type, r.activity_count) for r in counts] == [("calls", 12)]
-    commits = spark.read.option("recursiveFileLookup", "true").json(f"{root}/out/counts/_commits")
-    assert commits.count() == 1
+    assert spark.read.text(f"{root}/out/_checkpoint/commits").where("value LIKE '{%'").count() == 1
 
 
 def test_activity_state_moves_counts(spark):
@@ -86,8 +86,7 @@ def test_activity_state_moves_counts(spark):
     later = raw(spark, "engagements", [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-01-02T10:00:00Z",
                                         "updated_at": T0 + timedelta(days=1)},
                                        {"id": 2, "activity_type": "meetings", "hs_meeting_start_time": "2025-01-01"}])
-    state = merge_activity_state(merge_activity_state(None, first), later)
-    got = sorted((r.activity_type, str(r.activity_day), r.activity_count) for r in daily_counts(state).collect())
+    got = sorted((r.activity_type, str(r.activity_day), r.activity_count) for r in daily_counts(first.unionByName(later)).collect())
     assert got == [("calls", "2025-01-02", 1), ("meetings", "2025-01-01", 1)]
 
 
@@ -118,28 +117,12 @@ def test_long_layout_labels_and_values(spark):
     assert [(r.label, r.currency) for r in keyless] == [("", "")]
 
 
-def test_commits_rewrite_only_touched_buckets(spark):
-    from revloom.streaming.versioned import VersionedTable
-
-    snap = raw(spark, "deals", [deal(i) for i in range(200)])
-    root = f"{run_dir(spark, 'test_buckets')}/deals"
-    feed = _feed(spark, [deal(7, amount="77", updated_at=T0 + timedelta(days=1))])
-    merged = {r.id: r.amount for r in merge_deal_updates(spark, snap, feed, root, buckets=16).collect()}
-    assert len(merged) == 200 and merged[7] == "77"
-    table = VersionedTable(spark, root, ["id"], 16)
-    manifest = table.last_commit()["manifest"]
-    assert sorted(set(manifest.values())) == [1, 2]
-    assert list(manifest.values()).count(2) == 1
-
-
 def _write_batches(spark, folder, batches):
     for i, rows in enumerate(batches):
         raw(spark, "engagements", rows).coalesce(1).write.parquet(f"{folder}/part{i}")
 
 
 def test_activity_stream_moves_counts_across_batches(spark):
-    from revloom.streaming.activity_counts import streaming_activity_counts
-
     folder = run_dir(spark, "test_activity_stream_input")
     _write_batches(spark, folder, [
         [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-01-01T10:00:00Z"},
@@ -153,17 +136,15 @@ def test_activity_stream_moves_counts_across_batches(spark):
     assert got == [("calls", "2025-01-01", 1), ("calls", "2025-01-03", 1), ("meetings", "2025-01-01", 1)]
 
 
-def test_counts_rebuilt_when_stopped_between_commits(spark):
-    from revloom.streaming.activity_counts import daily_counts, merge_activity_state, streaming_activity_counts
-    from revloom.streaming.versioned import VersionedTable
-
-    folder = run_dir(spark, "test_restart_input")
-    rows = [{"id": 1, "activity_type": "calls", "hs_timestamp": "2025-02-01T00:00:00Z"}]
-    _write_batches(spark, folder, [rows])
-    root = run_dir(spark, "test_restart")
-    # The state took batch 0 but the counts were never written: a stop between the two commits.
-    state = VersionedTable(spark, f"{root}/state", ["activity_type", "id"], 64)
-    state.commit(merge_activity_state(None, raw(spark, "engagements", rows)), None, {"batch_id": 0})
-    out = streaming_activity_counts(spark, folder, root)
-    assert [(r.activity_type, str(r.activity_day), r.activity_count) for r in out.collect()] == [("calls", "2025-02-01", 1)]
-    assert daily_counts(state.current()).count() == 1
+def test_restart_after_a_stop_within_a_batch(spark):
+    folder, root = run_dir(spark, "test_restart_input"), run_dir(spark, "test_restart")
+    calls = [[{"id": i, "activity_type": "calls", "hs_timestamp": "2025-02-01T00:00:00Z"}] for i in range(4)]
+    _write_batches(spark, folder, calls[:3])
+    streaming_activity_counts(spark, folder, root, files_per_batch=1)
+    # As if the run had stopped after the third batch was written and before the checkpoint said so.
+    (Path(root) / "_checkpoint/commits/2").unlink()
+    (Path(root) / "_checkpoint/commits/.2.crc").unlink()
+    raw(spark, "engagements", calls[3]).coalesce(1).write.parquet(f"{folder}/late")
+    again = streaming_activity_counts(spark, folder, root)
+    assert [(r.activity_type, str(r.activity_day), r.activity_count) for r in again.collect()] == [("calls", "2025-02-01", 4)]
+    assert spark.read.parquet(f"{root}/versions").count() == 4

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from revloom import jobs
 from revloom.operators.scope import Scope, utc
-from revloom.plans.reports import REPORTS
+from revloom.plans.reports import REPORTS, compare_reports
 from revloom.session import run_dir
 from revloom.sources.sinks import read_reports
 from tests.rows import deal, raw
@@ -100,6 +101,36 @@ def test_reports_of_one_pipeline_and_quarter(spark):
     assert jobs.team_report(spark, source).count() == 0
 
 
+def test_groups_add_up_when_null_keys_are_kept(spark):
+    source = run_dir(spark, "test_null_keys")
+    raw(spark, "stage_defs", [{"object_type": "deals", "pipeline_id": "a", "pipeline_label": "A", "stage_id": "won", "pipeline_order": 1}]).write.parquet(f"{source}/stage_defs.parquet")
+    raw(spark, "owners", []).write.parquet(f"{source}/owners.parquet")
+    raw(spark, "associations", []).write.parquet(f"{source}/associations.parquet")
+    lost, opened = {"hs_is_closed_won": "false"}, {"hs_is_closed": "false", "hs_is_closed_won": "false"}
+    raw(spark, "deals", [
+        deal(1, amount="10"), deal(2, amount="20", hs_owner_id=None), deal(3, amount="5", hs_owner_id=None, **lost), deal(4, amount="7", **lost),
+        deal(5, amount="3", pipeline=None, hs_owner_id=None, **opened),
+    ]).write.parquet(f"{source}/deals.parquet")
+    rows = jobs.run_reports(spark, source, ["pipeline", "revenue", "team", "closed_lost"], keep_null_keys=True).collect()
+    got = {(r.section, r.label, r.metric): r.value for r in rows if r.report != "pipeline" or r.section == "open_value_by_stage"}
+    assert (got["revenue_by_owner", "1", "total_revenue"], got["revenue_by_owner", "(none)", "total_revenue"]) == (10.0, 20.0)
+    assert (got["lost_by_rep", "1", "lost_value"], got["lost_by_rep", "(none)", "lost_value"]) == (7.0, 5.0)
+    assert (got["rep_scorecard", "(none)", "closed_won_revenue"], got["rep_scorecard", "(none)", "open_pipeline"]) == (20.0, 3.0)
+    assert got["open_value_by_stage", "(none) / closedwon", "total_value"] == 3.0
+    assert (got["closed_revenue", "", "total_revenue"], got["lost_totals", "", "total_lost_value"]) == (30.0, 12.0)
+    with pytest.raises(ValueError, match="no pipeline"):
+        jobs.run_reports(spark, source, ["team"], pipeline="unknown")
+    assert not Path(jobs.report_table_path(spark, source, pipeline="unknown")).exists()
+
+
+def test_periods_side_by_side(spark):
+    schema = "report string, section string, label string, currency string, metric string, value double"
+    before = spark.createDataFrame([("r", "s", None, "USD", "m", 4.0), ("r", "s", "gone", "USD", "m", 1.0), ("r", "s", "zero", "USD", "m", 0.0)], schema)
+    after = spark.createDataFrame([("r", "s", None, "USD", "m", 5.0), ("r", "s", "new", "USD", "m", 2.0), ("r", "s", "zero", "USD", "m", 2.0)], schema)
+    got = {r.label: tuple(r)[5:] for r in compare_reports(before, after).collect()}
+    assert got == {None: (4.0, 5.0, 125.0), "gone": (1.0, None, None), "new": (None, 2.0, None), "zero": (0.0, 2.0, None)}
+
+
 def test_approximate_median_within_rank_bound(spark, source):
     exact = jobs.first_meeting_to_close(spark, source).where(F.col("days_to_close").isNotNull()).collect()
     approx = jobs.approx_meeting_to_close_median(spark, source).collect()[0]
