@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.llm.byte_pairs import encoded_texts
 from revloom.llm.html_text import with_main_text
+from revloom.llm.infill import framed_texts, infilled
 from revloom.llm.language import fit_tagger, labelled_words, with_language
 from revloom.llm.merkle import fingerprint_edits
 from revloom.llm.mixing import fair_mix
@@ -17,6 +19,7 @@ from revloom.llm.repeats import without_repeats
 from revloom.llm.sharding import shard_texts
 from revloom.llm.similar import near_duplicates
 from revloom.llm.toxicity import fit_scorer, sampled_windows, with_toxicity
+from revloom.llm.whitening import whitened
 
 #: Relative weights of the sources, in turn, and the size of the mix as a share of all words.
 MIX_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
@@ -113,3 +116,19 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "virtual_slot",
         "map_version",
     )
+
+
+def infill_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fill-in-middle example of every document, as digests of it and of the text that it gives back."""
+    return infilled(framed_texts(_documents(spark, source_dir))).withColumnRenamed("key", "doc_id")
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading principal components, each scaled to a variance of 1."""
+    return whitened(spark.read.parquet(f"{source_dir}/embeddings.parquet")).withColumnRenamed("key", "vec_id")
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document in the multilingual 50k vocabulary, and the text decoded from them, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return encoded_texts(_documents(spark, source_dir), ranks).withColumnRenamed("key", "doc_id")

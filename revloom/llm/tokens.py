@@ -28,6 +28,7 @@ class TextEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._vocabulary = tiktoken.Encoding("byte_bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._words: dict[str, bytes] = {}
+        self._bytes = {rank: token for token, rank in ranks.items()}
         self._loose_space = re.compile(r" (?:\s|$)").search
 
     def _whole(self, text: str) -> bytes:
@@ -45,3 +46,7 @@ class TextEncoder:
                     if len(self._words) < CACHED_WORDS:
                         self._words[rest[i]] = ids[i]
         return self._whole(first) + b"".join(ids)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that the ids stand for, one after another."""
+        return b"".join(map(self._bytes.__getitem__, array("I", ids)))
