@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revloom.llm.tokens import WIDTH, TextEncoder
 
 #: Characters of a chunk without its overlap.
-CHUNK = 1 << 16
+CHUNK = 1 << 13
 #: The character before a place where all readings have a boundary.
 MEETING = re.compile(r"\S(?=\s)|[^\W\d_](?=[,.;:!?()，。、；：！？（）])")
 OUT = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
