@@ -2,7 +2,8 @@
 
 The standard-library parser streams a page's tags and texts.  Elements that are never content (menus,
 footers, forms, adverts and so on) are skipped.  The other text forms lines, one per block element,
-each with its ratio of text to tags.  The ratios are smoothed along the page with a Gaussian, and
+each with its ratio of text to tags.  Blocks whose class names only hint at such an element are left out too, unless they
+hold the article itself.  The ratios are smoothed along the page with a Gaussian, and
 lines over a threshold mark the content regions: the containers these lines stand in, taken whole, so
 that short paragraphs between long ones stay.
 """
@@ -10,6 +11,7 @@ that short paragraphs between long ones stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,12 +23,16 @@ from pyspark.sql import functions as F
 SKIPPED = frozenset(
     "head script style noscript template title nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Words in class, id or role that mark the same.
+#: Names in class, id or role that mark the same.  As a part of a name, like ``site-footer``, they do so too, but for a block only
+#: if it does not hold most of the text with its main heading.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice notification alert popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo comment comments disqus replies "
     "share sharing social related newsletter subscribe subscription login search hidden".split()
 )
+#: First and last parts of names that tell how an element looks or what it goes with, not what it is.
+STATE_FIRST = frozenset("has with without no not can js overflow wp".split())
+STATE_LAST = frozenset("open closed enabled disabled active visible on off".split())
 BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
@@ -52,14 +58,15 @@ IN_HEAD = frozenset("base link meta title style script noscript template".split(
 #: Width of the smoothing, in lines.
 SIGMA = 1.5
 _NAME = re.compile(r"[^a-z0-9]+")
+_TAG_BEGINS = re.compile(r"<[a-zA-Z/!?]")
 
 
 class PageLines(HTMLParser):
-    """Collects lines as ``(text, tags, container, whether inside an article or main element)``."""
+    """Collects lines as ``(text, tags, container, whether inside an article or main element, doubtful blocks around it)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, tuple[int, ...]]] = []
         self._text: list[str] = []
         self._tags = 0
         self._containers: list[tuple[str, int]] = [("", 0)]
@@ -70,12 +77,20 @@ class PageLines(HTMLParser):
         self._places: dict[str, list[int]] = {}
         #: Place of the skipped element.
         self._skipped: int | None = None
+        #: Places and numbers of open blocks whose names hint at furniture, and numbers of those with a main heading.
+        self._doubtful: list[tuple[int, int]] = []
+        self._doubts = 0
+        self.headed: set[int] = set()
 
     def _last(self, tags: frozenset[str]) -> int:
         """Place of the innermost open element with one of these names; -1 if there is none."""
         return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=-1)
 
     def _close_from(self, place: int) -> None:
+        if self._doubtful and self._doubtful[-1][0] >= place:
+            self._end_line()
+            while self._doubtful and self._doubtful[-1][0] >= place:
+                self._doubtful.pop()
         while len(self._open) > place:
             self._places[self._open.pop()].pop()
         if self._skipped is not None and place <= self._skipped:
@@ -108,21 +123,27 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._containers[-1][1], self._regions > 0))
+            self.lines.append((text, self._tags, self._containers[-1][1], self._regions > 0, tuple(i for _, i in self._doubtful)))
             self._tags = 0
         self._text.clear()
 
-    def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """Whether to leave the element out; None if its names only hint at it."""
         if tag in SKIPPED or tag == "header" and not self._regions:
             return True
         if tag in ("html", "body", "main"):
             return False
+        hinted = False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(_NAME.split(value.lower())):
-                return True
-        return False
+            if name in ("class", "id", "role") and value:
+                names = value.lower().split()
+                if not SKIPPED_NAMES.isdisjoint(names):
+                    return True
+                parts = [_NAME.split(n) for n in names]
+                hinted |= any(not SKIPPED_NAMES.isdisjoint(p) for p in parts if p[0] not in STATE_FIRST and p[-1] not in STATE_LAST)
+        return hinted and (None if tag in BLOCKS else True)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_implied(tag)
@@ -133,9 +154,15 @@ class PageLines(HTMLParser):
             return
         if tag in BLOCKS:
             self._end_line()
-        if tag not in VOID and self._is_skipped(tag, attrs):
+        if tag in ("h1", "main"):
+            self.headed.update(i for _, i in self._doubtful)
+        skipped = tag not in VOID and self._is_skipped(tag, attrs)
+        if skipped:
             self._skipped = len(self._open) - 1
             return
+        if skipped is None:
+            self._doubts += 1
+            self._doubtful.append((len(self._open) - 1, self._doubts))
         self._tags += 1
         if tag == "br":
             self._text.append(" ")
@@ -166,6 +193,15 @@ class PageLines(HTMLParser):
                 if name == tag:
                     break
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes the rest of the page, as in browsers."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Sections like ``<![if IE]>`` and ``<![CDATA[`` are comments up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if self._open and self._open[-1] == "head" and data.strip():
             self._close_from(len(self._open) - 1)
@@ -177,9 +213,19 @@ class PageLines(HTMLParser):
         self._end_line()
 
 
+def without_furniture(lines: list[tuple], headed: set[int]) -> list[tuple]:
+    """Lines outside doubtful blocks.  A block that holds most of the text and its main heading is no furniture."""
+    sizes: Counter[int] = Counter()
+    for text, *_, blocks in lines:
+        sizes.update(dict.fromkeys(blocks, len(text)))
+    whole = sum(len(text) for text, *_ in lines)
+    sound = {i for i in headed if 2 * sizes[i] > whole}
+    return [line for line in lines if sound.issuperset(line[4])] or lines
+
+
 def content_lines(lines: list[tuple[str, int, int, bool]], sigma: float = SIGMA) -> list[str]:
     """Texts of the lines in content regions, in page order."""
-    if any(inside for *_, inside in lines):
+    if any(line[3] for line in lines):
         lines = [line for line in lines if line[3]]
     if not lines:
         return []
@@ -189,7 +235,7 @@ def content_lines(lines: list[tuple[str, int, int, bool]], sigma: float = SIGMA)
     smooth = np.convolve(ratios, kernel / kernel.sum())[reach : reach + len(ratios)]
     threshold = smooth.std()
     content = {line[2] for line, ratio in zip(lines, smooth, strict=True) if ratio >= threshold}
-    return [text for text, _, container, _ in lines if container in content]
+    return [line[0] for line in lines if line[2] in content]
 
 
 def main_text(html: str | None) -> str:
@@ -197,9 +243,12 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = PageLines()
-    page.feed(html)
+    # After the last > no tag is whole.  What begins there like one is dropped, as in browsers, since the parser would try each.
+    last = html.rfind(">") + 1
+    page.feed(html[:last])
+    page.feed(_TAG_BEGINS.split(html[last:], maxsplit=1)[0])
     page.close()
-    return "\n".join(content_lines(page.lines))
+    return "\n".join(content_lines(without_furniture(page.lines, page.headed)))
 
 
 def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -11,7 +11,6 @@ that the transitions learn how languages alternate.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +30,6 @@ SPAN, LENGTH, EPOCHS, BATCH, RATE = 16, 48, 4, 128, 0.5
 #: Words that one worker labels at a time; a longer text is labelled alone.
 BATCH_WORDS = 1_000_000
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -47,7 +45,7 @@ class WordTagger:
         if not words:
             return np.empty((0, len(self.languages)), dtype=np.float32)
         scores = summed_features(words, self.weights)
-        scores[[not _LETTERS.search(w) for w in words]] = np.nan
+        scores[[not any(map(str.isalpha, w)) for w in words]] = np.nan
         return scores
 
 

@@ -7,23 +7,26 @@ sections'.  Equal roots mean equal texts; where roots differ, walking down the b
 finds the changed places.
 
 A fingerprint is text: the root's hash, then ``/`` before every paragraph and ``.`` between its pieces,
-each piece as its hash (8 hex digits) and its length in hex.  All inner nodes follow from that.
+each piece as its 128-bit hash (22 characters) and its length in hex.  All inner nodes follow from that.
 """
 
 from __future__ import annotations
 
 import hashlib
+from base64 import urlsafe_b64encode
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 #: Average length of a piece in code points, and how many characters decide on a cut.
-PIECE, LOOKBACK = 32, 6
+PIECE, LOOKBACK = 64, 6
+#: Characters of a piece's hash.
+HASH = 22
 #: Average number of paragraphs in a section.
 SECTION = 8
 
@@ -42,6 +45,10 @@ def pieces(text: str) -> tuple[list[int], set[int]]:
     return (np.flatnonzero(cut) + 1).tolist(), set((np.flatnonzero(lines) + 1).tolist())
 
 
+def _leaf(part: str) -> str:
+    return urlsafe_b64encode(xxh3_128_digest(part.encode("utf-8", "surrogatepass")))[:HASH].decode()
+
+
 def _node(children: list[str]) -> str:
     return hashlib.blake2b("".join(children).encode(), digest_size=16).hexdigest()
 
@@ -64,7 +71,7 @@ def fingerprint(text: str | None) -> str:
     start = 0
     for end in ends:
         part = text[start:end]
-        paragraphs[-1].append(f"{crc32(part.encode('utf-8', 'surrogatepass')):08x}{end - start:x}")
+        paragraphs[-1].append(f"{_leaf(part)}{end - start:x}")
         if end in lines:
             paragraphs.append([])
         start = end
@@ -84,7 +91,7 @@ def likeness(one: str, other: str) -> float:
 def _lengths(mark: str) -> dict[str, int]:
     found: dict[str, int] = {}
     for piece in mark[33:].replace("/", ".").split(".") if len(mark) > 33 else ():
-        found[piece] = found.get(piece, 0) + int(piece[8:], 16)
+        found[piece] = found.get(piece, 0) + int(piece[HASH:], 16)
     return found
 
 
@@ -101,7 +108,7 @@ def changed_spans(old: str, new: str) -> list[tuple[int, int]]:
     at = 0
     for paragraph in new.split("/")[1:]:
         for piece in paragraph.split("."):
-            end = at + int(piece[8:], 16)
+            end = at + int(piece[HASH:], 16)
             if paragraph not in known and piece not in parts:
                 if spans and spans[-1][1] == at:
                     spans[-1] = (spans[-1][0], end)

@@ -91,13 +91,14 @@ def _batch(windows: list[tuple[int, Window, bool]], schema: pa.Schema) -> pa.Rec
 
 
 def pack_texts(
-    docs: DataFrame, rank_file: str, capacity: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False
+    docs: DataFrame, rank_file: str, capacity: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False,
+    special: dict[str, int] | None = None,
 ) -> DataFrame:
     """Pack the tokens of every row of ``docs``, each document ended by id 1, into sequences of ``capacity``.
 
     Returns one row per piece: ``key``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
     ``offset``, and ``ids`` (null unless ``with_ids``).  Pieces of a sequence follow each other from offset 0.
-    A null or empty text is just its end token.  Repeated rows are packed separately; an empty table gives no rows.
+    Strings of ``special`` become their own ids.  A null or empty text is just its end token.  Repeated rows are packed separately; an empty table gives no rows.
     """
     kind = dict(docs.dtypes)[key]
     out = f"{PIECE.format(key=kind)}, part long, open boolean"
@@ -109,7 +110,7 @@ def pack_texts(
     names = [c.split()[0] for c in out.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, sequence = TextEncoder(rank_file), Packer(capacity), 0
+        encoder, packer, sequence = TextEncoder(rank_file, special), Packer(capacity), 0
         schema = part = None
 
         def rows(windows: list[Window], is_open: bool) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ from revloom.llm.packing import pack_texts
 from revloom.llm.repeats import without_repeats
 from revloom.llm.sharding import shard_texts
 from revloom.llm.similar import near_duplicates
-from revloom.llm.toxicity import fit_scorer, sampled_windows, with_toxicity
+from revloom.llm.toxicity import fit_scorer, sampled_texts, with_toxicity
 from revloom.llm.whitening import whitened
 
 #: Relative weights of the sources, in turn, and the size of the mix as a share of all words.
@@ -58,9 +58,9 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document's whole text; one fold in four is held out from training."""
     docs = _documents(spark, source_dir).select("doc_id", "text")
     held_out = _fold(F.col("doc_id"), 4) == 2
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.filter(~held_out).join(labels.na.drop(), "doc_id").withColumnRenamed("doc_id", "key")
-    scored = with_toxicity(docs, fit_scorer(sampled_windows(known)))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out)
+    sample = sampled_texts(docs.withColumnRenamed("doc_id", "key"), labels.select(F.col("doc_id").alias("key"), F.col("toxic").alias("label")))
+    scored = with_toxicity(docs, fit_scorer(sample))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
@@ -93,6 +93,10 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
+#: Strings that the 50k vocabulary gives ids of their own.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 def tokenizer_ranks() -> str:
     """The rank file of the 50k byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -100,7 +104,7 @@ def tokenizer_ranks() -> str:
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
-    return pack_texts(_documents(spark, source_dir), tokenizer_ranks()).drop("ids").withColumnRenamed("key", "doc_id")
+    return pack_texts(_documents(spark, source_dir), tokenizer_ranks(), special=SPECIAL).drop("ids").withColumnRenamed("key", "doc_id")
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:

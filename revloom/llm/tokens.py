@@ -20,21 +20,29 @@ class TextEncoder:
 
     A space before a visible character always starts a new piece, so a text can be cut there and each
     part encoded alone.  Texts with other uses of the space go through the vocabulary as a whole.
-    Strings that look like special tokens are ordinary text.
+    Strings that look like special tokens are ordinary text, unless they are given as ``special``, with their ids.
     """
 
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, special: dict[str, int] | None = None):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._vocabulary = tiktoken.Encoding("byte_bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._words: dict[str, bytes] = {}
         self._bytes = {rank: token for token, rank in ranks.items()}
+        self._special = {text: array("I", [number]).tobytes() for text, number in (special or {}).items()}
+        self._marks = re.compile("|".join(map(re.escape, special))) if special else None
         self._loose_space = re.compile(r" (?:\s|$)").search
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._vocabulary.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self._marks and (found := self._marks.findall(text)):
+            parts = map(self._plain, self._marks.split(text))
+            return b"".join(part + self._special.get(mark, b"") for part, mark in zip(parts, [*found, ""], strict=True))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if self._loose_space(text):
             return self._whole(text)
         first, *rest = text.split(" ")

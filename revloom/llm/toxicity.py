@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from revloom.llm.wordforms import FEATURES, WordTable, text_groups, word_features
 
-WINDOW, STRIDE = 64, 48
-#: Most labelled texts per class that training takes, and words of each.
-SAMPLE_PER_CLASS, SAMPLE_WORDS = 2500, 1200
+WINDOW, STRIDE = 64, 32
+#: Most labelled texts per class that training takes.
+SAMPLE_PER_CLASS = 2000
 #: Training rounds, and steps of each.
 ROUNDS, STEPS, BATCH, RATE = 3, 120, 128, 0.05
 #: Words and n-grams learn more slowly than the network, since most are rare.
@@ -186,18 +186,18 @@ def slopes(scorer: WindowScorer, texts: list[tuple[int, list[str]]]) -> dict[str
     }
 
 
-def sampled_windows(docs: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[tuple[int, list[str]]]:
-    """A bounded sample of ``key``, ``text``, ``label``: texts of each label by hash of the key, ``SAMPLE_WORDS`` words from a hashed place of each."""
+def sampled_texts(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[tuple[int, list[str]]]:
+    """Words of a bounded sample of labelled texts, whole: of each label, up to ``per_class`` keys by hash.
+
+    ``labels`` has ``key`` and ``label``, ``docs`` has ``key`` and ``text``.  Keys are drawn from the labels alone and then
+    sent to the texts, so no text is moved but those of the sample.
+    """
     mixed = F.xxhash64("key", F.lit("sample"))
-    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    place = F.pmod(mixed, F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS + 1)).cast("int") + 1
-    known = docs.filter(F.col("text").isNotNull())
-    found = []
-    for label in (0, 1):
-        sample = known.filter(F.col("label") == label).orderBy(mixed, "key").limit(per_class)
-        rows = sample.select("key", words.alias("words")).select(F.slice("words", place, SAMPLE_WORDS).alias("words")).collect()
-        found += [(label, [intern(w) for w in row.words if w]) for row in rows]
-    return found
+    known = labels.select("key", "label").na.drop()
+    drawn = [known.filter(F.col("label") == label).orderBy(mixed, "key").limit(per_class) for label in (0, 1)]
+    sample = docs.filter(F.col("text").isNotNull()).join(F.broadcast(drawn[0].unionByName(drawn[1])), "key")
+    found = sorted((row.label, row.key, row.text) for row in sample.select("label", "key", "text").collect())
+    return [(label, [intern(w) for w in text.split()]) for label, _, text in found]
 
 
 def score_windows(scorer: WindowScorer, table: WordTable, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

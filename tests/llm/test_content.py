@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from revloom.llm.html_text import main_text, with_main_text
-from revloom.llm.merkle import changed_spans, edited, fingerprint, fingerprint_edits
+from revloom.llm.merkle import changed_spans, edited, fingerprint, fingerprint_edits, likeness
 from revloom.llm.neighbours import nearest
 from tests.llm.texts import documents, sentence
 
@@ -42,6 +43,31 @@ def test_skipped_elements_end_without_end_tags():
     assert main_text(nested) == text
 
 
+def test_names_that_only_sound_like_furniture():
+    text, other = sentence(5, 60), sentence(6, 30)
+    for page in (
+        f'<div class="container overflow-hidden"><h1>Head</h1><p>{text}</p></div>',
+        f'<div class="has-sidebar"><h1>Head</h1><p>{text}</p><div class="sidebar">{other}</div></div>',
+        f'<article class="post comments-open"><h1>Head</h1><p>{text}</p><div class="post-comments">{other}</div></article>',
+        f'<div class="page-search-wrap"><h1>Head</h1><p>{text}</p><div id="site-footer">{other}</div></div>',
+    ):
+        assert main_text(page) == f"Head\n{text}", page
+
+
+def test_malformed_markup_is_read_in_linear_time():
+    text = sentence(7, 40)
+    assert main_text(f"<p>{text}</p><![foo[ x ]]><p>{text}</p>").startswith(text)
+    start = time.perf_counter()
+    for part in ("<!--", "<![foo[", "<div ", "</", "<?"):
+        assert main_text(f"<p>{text}</p>" + part * (1_000_000 // len(part))) == text
+    assert time.perf_counter() - start < 5
+
+
+def test_different_pieces_have_different_hashes():
+    # Two words with one 32-bit checksum.
+    assert fingerprint("plumless") != fingerprint("buckeroo") and likeness(fingerprint("plumless"), fingerprint("buckeroo")) == 0
+
+
 def test_edits_are_found_and_likened(spark):
     texts = [(i, "\n".join(sentence(10 * i + j, 30) for j in range(6))) for i in range(1, 30)] + [(40, None), (41, ""), (42, "x")]
     rows = {r.key: r for r in fingerprint_edits(documents(spark, texts)).collect()}

@@ -80,6 +80,13 @@ def test_packing_round_trip(spark, vocabulary):
     assert pack_texts(documents(spark, []), f"{vocabulary}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_special_strings_have_their_own_ids(spark, vocabulary):
+    text = "one <|endoftext|>two<|endoftext|><|endoftext|> three"
+    tokenizer = Tokenizer.from_file(f"{vocabulary}/byte_bpe_50k.json")
+    piece = pack_texts(documents(spark, [(1, text)]), f"{vocabulary}/byte_bpe_50k.tiktoken", with_ids=True, special={"<|endoftext|>": 50256}).first()
+    assert list(array("I", piece.ids)) == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_shards_are_even_and_positions_gapless(spark):
     texts = [*[(i, sentence(i, 20)) for i in range(2000)], (1, None), (1, ""), (1, ""), (None, "x")]
     rows = shard_texts(documents(spark, texts), shards=4, slots=256).collect()

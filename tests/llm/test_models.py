@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from revloom.llm.language import fit_tagger, labelled_words, with_language
-from revloom.llm.toxicity import fit_scorer, sampled_windows, slopes, with_toxicity
+from revloom.llm.toxicity import fit_scorer, sampled_texts, slopes, with_toxicity
 from tests.llm.texts import documents, sentence
 
 SOUNDS = {"aa": "ba ko lu mi", "bb": "stren dorg vlin ek", "cc": "шу ня ро ты"}
@@ -19,8 +19,8 @@ def _labelled(spark, labels: dict):
 def test_language_of_unseen_texts(spark):
     tagger = fit_tagger(labelled_words(_labelled(spark, SOUNDS)))
     texts = [(i, sentence(5000 + i, 5 + 200 * (i % 5), sounds)) for i, sounds in enumerate(list(SOUNDS.values()) * 10)]
-    want = dict(enumerate(list(SOUNDS) * 10)) | {100: "und", 101: "und", 102: "und"}
-    got = with_language(documents(spark, [*texts, (100, None), (101, ""), (102, "12 !? 3")]), tagger).collect()
+    want = dict(enumerate(list(SOUNDS) * 10)) | {100: "und", 101: "und", 102: "und", 103: "und"}
+    got = with_language(documents(spark, [*texts, (100, None), (101, ""), (102, "12 !? 3"), (103, "½ ²")]), tagger).collect()
     assert {r.doc_id: r.lang_pred for r in got} == want
     assert all(0 <= r.lang_score <= 1 for r in got)
 
@@ -38,7 +38,8 @@ def test_language_without_training_rows(spark):
 
 
 def test_toxic_passage_decides_a_long_text(spark):
-    scorer = fit_scorer(sampled_windows(_labelled(spark, {0: SOUNDS["aa"], 1: SOUNDS["bb"]})))
+    known = _labelled(spark, {0: SOUNDS["aa"], 1: SOUNDS["bb"]})
+    scorer = fit_scorer(sampled_texts(known.select("key", "text"), known))
     clean = [(i, sentence(7000 + i, 1 + 150 * i, SOUNDS["aa"])) for i in range(10)]
     mixed = [(100 + i, f"{sentence(i, 800, SOUNDS['aa'])} {sentence(i, 60, SOUNDS['bb'])} {sentence(i, 90, SOUNDS['aa'])}") for i in range(10)]
     got = {r.doc_id: r.toxicity for r in with_toxicity(documents(spark, [*clean, *mixed, (200, None), (201, "")]), scorer).collect()}
