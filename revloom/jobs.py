@@ -19,7 +19,7 @@ from revloom.operators import filters as flt
 from revloom.operators import enrich, links, search
 from revloom.operators import periods
 from revloom.operators.scope import Scope, utc
-from revloom.plans import activity, deal_metrics, forecast, funnel, history, lost, meetings, responses, revenue, targets, team
+from revloom.plans import accounts, activity, deal_metrics, forecast, funnel, history, lost, meetings, responses, revenue, targets, team
 from revloom.sources.tables import CrmTables
 
 STANDARD_SCOPE = Scope.calendar_year(2025, as_of=utc(2025, 12, 15))
@@ -38,6 +38,7 @@ EXAMPLE_CUSTOM_TYPE = "2-4410001"
 # Declared properties of the example custom type, in output column order.
 EXAMPLE_CUSTOM_PROPERTIES = ["subscription_name", "plan", "seats", "renewal_date", "status"]
 EXAMPLE_PERIOD_NAMES = ["mtd", "last_month", "Jun", "q4", "q1-2024", "45d", "3m", "soon"]
+WIN_SCORES_AS_OF = utc(2025, 7, 1)
 EXAMPLE_SEARCH = [
     [search.Filter("pipeline", "EQ", "default"), search.Filter("amount", "GTE", 10000)],
     [search.Filter("dealstage", "IN", ["closedwon", "7741207"])],
@@ -628,6 +629,21 @@ def net_revenue_retention(spark: SparkSession, source: str) -> DataFrame:
     return targets.net_revenue_retention(tables(spark, source).raw("account_mrr"), 2025)
 
 
+def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    return targets.retention_cohorts(tables(spark, source).raw("account_mrr"))
+
+
+# ---- accounts ---------------------------------------------------------------------------------
+
+def account_engagement(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return accounts.account_engagement(t.companies, t.deals, t.engagements, t.associations, STANDARD_SCOPE.as_of)
+
+
+def duplicate_companies(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.duplicate_companies(tables(spark, source).companies)
+
+
 # ---- stage history and response times ---------------------------------------------------------
 
 def deal_stage_history(spark: SparkSession, source: str) -> DataFrame:
@@ -650,6 +666,14 @@ def stage_age_risks(spark: SparkSession, source: str) -> DataFrame:
     return history.stage_age_risks(t.raw("deal_stage_history"), t.deals, t.stages, t.owners, STANDARD_SCOPE.as_of)
 
 
+def deal_win_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Scores as of mid-2025, so that they can be held against how the deals ended since."""
+    from revloom.plans.win_scores import win_scores
+
+    t = tables(spark, source)
+    return win_scores(t.raw("deal_stage_history"), t.deals, t.stages, WIN_SCORES_AS_OF)
+
+
 def email_response_times(spark: SparkSession, source: str) -> DataFrame:
     """The replies are written once, since the exact medians read them several times."""
     from revloom.operators.stats import exact_median

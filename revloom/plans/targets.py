@@ -44,6 +44,11 @@ def quota_attainment(quotas: DataFrame, deals: DataFrame, owners: DataFrame) ->
     )
 
 
+def monthly_readings(readings: DataFrame, month: Column) -> DataFrame:
+    """The last reading of each account (a company and a currency) in each month."""
+    return readings.groupBy("company_id", "currency", month.alias("month")).agg(F.max_by("mrr", F.struct("taken_at", "mrr")).alias("mrr"))
+
+
 def net_revenue_retention(readings: DataFrame, year: int) -> DataFrame:
     """Expansion, churn and retention over a year of the accounts that paid in the December before it.
 
@@ -53,9 +58,8 @@ def net_revenue_retention(readings: DataFrame, year: int) -> DataFrame:
     month = (F.year("taken_at") - year) * 12 + F.month("taken_at")  # 0: December before the year
     account = ["company_id", "currency"]
     inside = readings.where((F.col("taken_at") >= ts(utc(year - 1, 12, 1))) & (F.col("taken_at") < ts(utc(year + 1, 1, 1))))
-    monthly = inside.groupBy(*account, month.alias("month")).agg(F.max_by("mrr", F.struct("taken_at", "mrr")).alias("mrr"))
     amount = parse_amount("mrr")
-    by_month = monthly.groupBy(*account).agg(*[F.coalesce(F.max(F.when(F.col("month") == m, amount)), F.lit(0.0)).alias(f"m{m}") for m in range(13)])
+    by_month = monthly_readings(inside, month).groupBy(*account).agg(*[F.coalesce(F.max(F.when(F.col("month") == m, amount)), F.lit(0.0)).alias(f"m{m}") for m in range(13)])
     changes = F.array(*[F.col(f"m{m}") - F.col(f"m{m - 1}") for m in range(1, 13)])
 
     def total(sign: int) -> Column:
@@ -67,3 +71,36 @@ def net_revenue_retention(readings: DataFrame, year: int) -> DataFrame:
     amounts = ["starting_mrr", "expansion_mrr", "churn_mrr", "ending_mrr"]
     totals = accounts.groupBy("currency").agg(*[money_sum(c).alias(c) for c in amounts]).withColumn("company_id", F.lit(None).cast("long"))
     return accounts.unionByName(totals).select(*account, *amounts).withColumn("nrr_pct", F.col("ending_mrr") / F.col("starting_mrr") * 100)
+
+
+def retention_cohorts(readings: DataFrame) -> DataFrame:
+    """Accounts, and monthly recurring revenue, left of those that began to pay in one month, for every month since.
+
+    A cohort has one row per month up to the latest month of any reading, also when nobody is left.  An account that
+    pauses and returns counts again.  Accounts that never paid belong to no cohort.
+    """
+    monthly = monthly_readings(readings, F.year("taken_at") * 12 + F.month("taken_at") - 1).select("company_id", "currency", "month", parse_amount("mrr").alias("mrr"))
+    account = Window.partitionBy("company_id", "currency")  # one row per month
+    began = monthly.withColumn("began", F.min(F.when(F.col("mrr") > 0, F.col("month"))).over(account)).where("month >= began")
+    figures = began.groupBy("currency", "began", (F.col("month") - F.col("began")).alias("since")).agg(
+        F.count_if(F.col("mrr") > 0).alias("accounts"), money_sum("mrr").alias("mrr")
+    )
+    # From here on a cohort is one row, with as many entries as it has months.
+    cohorts = figures.groupBy("currency", "began").agg(F.map_from_entries(F.collect_list(F.struct("since", F.struct("accounts", "mrr")))).alias("by_month"))
+    last = readings.agg(F.max(F.year("taken_at") * 12 + F.month("taken_at") - 1)).scalar()
+    rows = cohorts.select("*", F.explode(F.sequence(F.lit(0), last - F.col("began"))).alias("months_since"))
+    first, now = F.col("by_month")[0], F.try_element_at("by_month", F.col("months_since"))
+    named = rows.select(
+        "currency",
+        F.make_timestamp(F.floor(F.col("began") / 12).cast("int"), F.col("began") % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).alias("cohort_month"),
+        "months_since",
+        first["accounts"].alias("accounts"),
+        F.coalesce(now["accounts"], F.lit(0)).alias("retained_accounts"),
+        first["mrr"].alias("starting_mrr"),
+        F.coalesce(now["mrr"], F.lit(0.0)).alias("mrr"),
+    )
+    return named.select(
+        "*",
+        (F.col("retained_accounts") / F.col("accounts") * 100).alias("account_retention_pct"),
+        (F.col("mrr") / F.col("starting_mrr") * 100).alias("revenue_retention_pct"),
+    )

@@ -18,7 +18,7 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, fmt:
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def write_reports(rows: DataFrame, path: str, reports: list[str]) -> None:

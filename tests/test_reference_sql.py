@@ -11,7 +11,7 @@ from tests.conftest import same_rows
 
 TABLES = [
     "deals", "deal_updates", "contacts", "companies", "engagements", "associations",
-    "stage_defs", "owners", "property_defs", "custom_records", "questions", "deal_stage_history",
+    "stage_defs", "owners", "property_defs", "custom_records", "questions", "deal_stage_history", "account_mrr",
 ]
 QUERIES = sorted(all_reference_sql())
 
