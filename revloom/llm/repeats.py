@@ -10,6 +10,9 @@ Each symbol carries the words its making depended on, its reach.
 2. Symbols of 100 words or more that an earlier document has too are repeats as a whole.
 3. The windows left over, mostly at the edges of repeats, are compared by hashes of all their words.
 
+A repeat needs two independent hashes of its words to agree, the 64-bit name and a 32-bit check sum, so passages that
+happen to share a name are not taken for each other.
+
 Together the three steps find exactly the windows that start in an earlier document as well.
 """
 
@@ -34,6 +37,9 @@ WINDOW_ROUNDS, ROUNDS = 7, 40
 BATCH_WORDS = 300_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.uint64(2**64 - 1)
+#: Base of the check sums, and its inverse among 64-bit numbers.
+BASE = np.uint64(0xD6E8FEB86659FD93)
+UNBASE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -104,6 +110,15 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
     return total
 
 
+def word_checks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit check sum of the words of each range, which depends on nothing else and is not related to the names."""
+    powers = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(words), BASE))])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(words, 98) * powers[:-1])])
+    # Dividing by the power of the first place makes equal words equal wherever they stand.
+    back = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(words), UNBASE))])
+    return (scrambled((total[ends] - total[starts]) * back[starts], 97) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def smallest_covering(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """For each place, the smallest value of the ranges (at most 64 long) that cover it; ``NONE`` if none does."""
     levels = [np.full(count, NONE, dtype=np.uint64) for _ in range(7)]
@@ -123,13 +138,13 @@ def smallest_covering(starts: np.ndarray, ends: np.ndarray, values: np.ndarray,
 def parse(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """Recompress texts of ``sizes`` words each, given one after another.
 
-    Returns columns ``text``, ``name``, ``whole``, ``start``, ``end``.  Where ``whole`` is false, windows that start in the range
-    are represented by the named symbol; where it is true, the name stands for just the words of the range.
+    Returns columns ``text``, ``name``, ``check``, ``whole``, ``start``, ``end``.  Where ``whole`` is false, windows that start in the
+    range are represented by the named symbol; where it is true, name and check sum stand for just the words of the range.
     """
     text, places = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(words))
     first_word = np.cumsum(sizes) - sizes
     if len(words) < WINDOW:
-        return [places[:0]] * 5
+        return [places[:0]] * 6
     windows = np.flatnonzero(text[: len(words) - WINDOW + 1] == text[WINDOW - 1 :])
     now = name_runs(Symbols(words, text, places, places + 1, places, places + 1), 0)
     long: list[np.ndarray] = []
@@ -153,6 +168,7 @@ def parse(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return [
         owner,
         np.concatenate([symbol[new].view(np.int64), names]),
+        np.concatenate([np.zeros(len(new), np.int32), word_checks(words, starts, ends)]),
         np.arange(len(owner)) >= len(new),
         np.concatenate([windows[new], starts]) - first_word[owner],
         np.concatenate([windows[last] + 1, ends]) - first_word[owner],
@@ -186,8 +202,8 @@ def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.array(owner + done)
             done += len(group)
             yield pa.record_batch(
-                [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.bool_(), pa.int32(), pa.int32()), strict=True)]],
-                names=["key", "print", "name", "whole", "start", "end"],
+                [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32()), strict=True)]],
+                names=["key", "print", "name", "check", "whole", "start", "end"],
             )
 
 
@@ -204,7 +220,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(covered(asked.as_py(), len(found)) & ~inside)
             rows = pa.array(np.full(len(at), row))
             yield pa.record_batch(
-                [keys.take(rows), prints.take(rows), pa.array(found[at].view(np.int64)), pa.array(at, pa.int32())], names=["key", "print", "name", "start"]
+                [keys.take(rows), prints.take(rows), pa.array(found[at].view(np.int64)), pa.array(word_checks(words, at, at + WINDOW)), pa.array(at, pa.int32())],
+                names=["key", "print", "name", "check", "start"],
             )
 
 
@@ -225,10 +242,10 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _from_earlier(named: DataFrame) -> DataFrame:
-    """The rows whose name also has a smaller key, marked ``repeats``, and the first ones of such names."""
+    """The rows whose name and check sum a smaller key has too, marked ``repeats``, and the first ones of such names."""
     # Written first: a join of two plain shuffles can split a name that very many texts have.
-    shared = stored(named.groupBy("name").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last"), "shared_names")
-    return named.join(shared.select("name", "first"), "name").withColumn("repeats", F.col("first") < F.col("key"))
+    shared = stored(named.groupBy("name", "check").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last"), "shared_names")
+    return named.join(shared.select("name", "check", "first"), ["name", "check"]).withColumn("repeats", F.col("first") < F.col("key"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -246,14 +263,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
         F.col(text).alias("text"),
     )
     place, span = ["key", "print"], F.struct("start", "end")
-    symbols = stored(texts.select(*place, "text").mapInArrow(_symbols, "key long, print long, name long, whole boolean, start int, end int"), "symbols")
+    symbols = stored(texts.select(*place, "text").mapInArrow(_symbols, "key long, print long, name long, check int, whole boolean, start int, end int"), "symbols")
     # What a text repeats as a whole, and where else it may hold repeats.
     marked = _from_earlier(symbols).groupBy(*place).agg(
         F.collect_set(F.when(~F.col("whole"), span)).alias("asked"), F.collect_set(F.when(F.col("whole") & F.col("repeats"), span)).alias("known")
     )
     marked = stored(marked, "marked_texts")
     windows = stored(
-        texts.select(*place, "text").join(marked, place).select(*place, "text", "asked", "known").mapInArrow(_windows, "key long, print long, name long, start int"),
+        texts.select(*place, "text").join(marked, place).select(*place, "text", "asked", "known").mapInArrow(_windows, "key long, print long, name long, check int, start int"),
         "windows",
     )
     single = _from_earlier(windows).filter("repeats").select(*place, F.array(F.struct("start", (F.col("start") + WINDOW).alias("end"))).alias("ranges"))
