@@ -10,8 +10,8 @@ Each symbol carries the words its making depended on, its reach.
 2. Symbols of 100 words or more that an earlier document has too are repeats as a whole.
 3. The windows left over, mostly at the edges of repeats, are compared by hashes of all their words.
 
-A repeat needs two independent hashes of its words to agree, the 64-bit name and a 32-bit check sum, so passages that
-happen to share a name are not taken for each other.
+A repeat needs two independent hashes of its words to agree, the 64-bit name and a 16-bit check sum.  Among the windows of
+100 TB of text, names alone would take some 600,000 for others by chance, and both together about ten.
 
 Together the three steps find exactly the windows that start in an earlier document as well.
 """
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.llm.stored import stored
+from revloom.llm.stored import stored, stored_meanwhile
 from revloom.llm.wordforms import WordHashes, scrambled, text_groups
 
 WINDOW, LONG = 50, 100
@@ -111,12 +111,12 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def word_checks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 32-bit check sum of the words of each range, which depends on nothing else and is not related to the names."""
+    """A 16-bit check sum of the words of each range, which depends on nothing else and is not related to the names."""
     powers = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(words), BASE))])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(words, 98) * powers[:-1])])
     # Dividing by the power of the first place makes equal words equal wherever they stand.
     back = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(words), UNBASE))])
-    return (scrambled((total[ends] - total[starts]) * back[starts], 97) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (scrambled((total[ends] - total[starts]) * back[starts], 97) >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
 def smallest_covering(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -168,7 +168,7 @@ def parse(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return [
         owner,
         np.concatenate([symbol[new].view(np.int64), names]),
-        np.concatenate([np.zeros(len(new), np.int32), word_checks(words, starts, ends)]),
+        np.concatenate([np.zeros(len(new), np.int16), word_checks(words, starts, ends)]),
         np.arange(len(owner)) >= len(new),
         np.concatenate([windows[new], starts]) - first_word[owner],
         np.concatenate([windows[last] + 1, ends]) - first_word[owner],
@@ -202,7 +202,7 @@ def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.array(owner + done)
             done += len(group)
             yield pa.record_batch(
-                [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32()), strict=True)]],
+                [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int16(), pa.bool_(), pa.int32(), pa.int32()), strict=True)]],
                 names=["key", "print", "name", "check", "whole", "start", "end"],
             )
 
@@ -263,14 +263,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
         F.col(text).alias("text"),
     )
     place, span = ["key", "print"], F.struct("start", "end")
-    symbols = stored(texts.select(*place, "text").mapInArrow(_symbols, "key long, print long, name long, check int, whole boolean, start int, end int"), "symbols")
-    # What a text repeats as a whole, and where else it may hold repeats.
-    marked = _from_earlier(symbols).groupBy(*place).agg(
-        F.collect_set(F.when(~F.col("whole"), span)).alias("asked"), F.collect_set(F.when(F.col("whole") & F.col("repeats"), span)).alias("known")
-    )
-    marked = stored(marked, "marked_texts")
+    named = texts.select(*place, "text").mapInArrow(_symbols, "key long, print long, name long, check short, whole boolean, start int, end int")
+    with stored_meanwhile(named, "symbols") as symbols:
+        # What a text repeats as a whole, and where else it may hold repeats.
+        marked = _from_earlier(symbols).groupBy(*place).agg(
+            F.collect_set(F.when(~F.col("whole"), span)).alias("asked"), F.collect_set(F.when(F.col("whole") & F.col("repeats"), span)).alias("known")
+        )
+        marked = stored(marked, "marked_texts")
     windows = stored(
-        texts.select(*place, "text").join(marked, place).select(*place, "text", "asked", "known").mapInArrow(_windows, "key long, print long, name long, check int, start int"),
+        texts.select(*place, "text").join(marked, place).select(*place, "text", "asked", "known").mapInArrow(_windows, "key long, print long, name long, check short, start int"),
         "windows",
     )
     single = _from_earlier(windows).filter("repeats").select(*place, F.array(F.struct("start", (F.col("start") + WINDOW).alias("end"))).alias("ranges"))
