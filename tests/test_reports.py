@@ -131,6 +131,15 @@ def test_periods_side_by_side(spark):
     assert got == {None: (4.0, 5.0, 125.0), "gone": (1.0, None, None), "new": (None, 2.0, None), "zero": (0.0, 2.0, None)}
 
 
+def test_two_periods_share_their_inputs(spark, source):
+    def written() -> set[Path]:
+        return set(Path(run_dir(spark, "report_inputs")).parent.glob("*"))
+
+    before = written()
+    assert jobs.compare_periods(spark, source).count() > 0
+    assert len(written() - before) == 1
+
+
 def test_approximate_median_within_rank_bound(spark, source):
     exact = jobs.first_meeting_to_close(spark, source).where(F.col("days_to_close").isNotNull()).collect()
     approx = jobs.approx_meeting_to_close_median(spark, source).collect()[0]
