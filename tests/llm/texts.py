@@ -19,3 +19,13 @@ def documents(spark: SparkSession, texts: list[tuple[int | None, str | None]], *
     """Rows with the columns of a documents table, and some whose names operators use inside."""
     rows = [(i, t, more.get("lang"), more.get("source", "web"), len(t or "")) for i, t in texts]
     return spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS key", "1 AS size", "2 AS start", "3 AS part", "4 AS bucket")
+
+
+def pairs_of_common_passages(count: int) -> list[tuple[int, str]]:
+    """Pairs of near copies, numbered 2 i and 2 i + 1, that consist of passages which many others have too."""
+    pool = [sentence(9000 + i, 30, "bak dol fim gur hes jov kaz lin mup nor pex quv rit sog tuz") for i in range(40)]
+    texts = []
+    for i in range(count):
+        chosen = random.Random(1000 + i).sample(pool, 10)
+        texts += [(2 * i, " ".join(chosen)), (2 * i + 1, " ".join(chosen[:9]))]
+    return texts
