@@ -7,7 +7,16 @@ import os
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import SCHEMA, sentence
+from revloom.llm import similar
+from tests.llm.texts import SCHEMA, documents, pairs_of_common_passages, sentence
+
+
+def test_one_of_each_pair_is_kept_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BUCKET", 8)
+    monkeypatch.setattr(similar, "SPLITS", 0)
+    texts = pairs_of_common_passages(100)
+    kept = corpus_pipeline.one_of_each_group(spark, documents(spark, texts), "").collect()
+    assert sorted(r.doc_id // 2 for r in kept) == list(range(100))
 
 
 def test_stages_take_effect(spark, tmp_path):
