@@ -98,3 +98,14 @@ def test_encoded_texts(spark, ranks):
         want.append((i, len(ids), hashlib.sha256(data).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest(), data))
     assert sorted(((r.key, r.n_tokens, r.ids_sha256, r.decoded_sha256, bytes(r.ids)) for r in rows), key=str) == sorted(want, key=str)
     assert encoded_texts(documents(spark, []), ranks).count() == 0
+
+
+def test_texts_encoded_together_have_the_same_ids():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no folder with vocabularies")
+    encoder = TextEncoder(f"{folder}/byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256})
+    texts = ["", "one", " two one", "one two\n\n one  two", "naïve 漢字 it's\x1c one", "a <|endoftext|> b", *[sentence(i, 50) for i in range(20)]]
+    assert list(encoder.encode_all(texts)) == [encoder.encode(text) for text in texts]
+    # Each distinct word is encoded once.
+    assert len(encoder._together(["la " * 999 + "la"])[0]) == 1000 * (len(encoder._whole(" la")) // 4)
