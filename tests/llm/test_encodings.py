@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -109,3 +111,16 @@ def test_texts_encoded_together_have_the_same_ids():
     assert list(encoder.encode_all(texts)) == [encoder.encode(text) for text in texts]
     # Each distinct word is encoded once.
     assert len(encoder._together(["la " * 999 + "la"])[0]) == 1000 * (len(encoder._whole(" la")) // 4)
+
+
+def test_encoding_many_texts_takes_bounded_memory(tmp_path):
+    # A made-up vocabulary of single bytes.
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256)))
+    encoder = TextEncoder(str(tmp_path / "ranks"))
+    texts = ["ab " * 499 + "ab"] * 2000
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encoder.encode_all(texts))) == 4 * 1499 * 2000
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
